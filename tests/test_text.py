@@ -18,7 +18,7 @@ CASES = [
     ("see [this](https://x.org/a), ok", "see this ok", (3, 2, 1)),
     ("awww cute www.x.com", "a cute", (2, 1, 0)),
     ("httpss://x y", "y", (1, 0, 0)),
-    ("http://x y", "y", (1, 0, 0)),
+    ("http://x\u00a0y", "y", (1, 0, 0)),
     ("3.14 or 1,000", "3 . 14 or 1 , 000", (5, 2, 1)),
     ("wait...what?!", "wait . . . what ? !", (2, 0, 0)),
     ("well-known - 'x' it’s", "well-known - 'x' it’s", (4, 3, 2)),
