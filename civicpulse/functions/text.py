@@ -152,13 +152,25 @@ def sanitize(text) -> Column:
     )
 
 
-def with_term_bag(df, text_col: str, out_col: str = "terms"):
-    """Add the term bag of `text_col`.
+def with_term_bag(df, text_col: str, out_col: str = "terms", keep_text: bool = False):
+    """Add the term bag of `text_col` (dropping `text_col` unless `keep_text`).
 
-    The bag is computed in its own projection so that later expressions that use it
-    several times (distinct terms, explode) do not re-run the regular expressions.
+    The cleaned text and the joined token string each get their own projection.  Each
+    is used more than once downstream, and Catalyst does not collapse a projection whose
+    expensive expression would be duplicated, so every regular expression runs once per
+    row.
     """
-    return df.withColumn(out_col, term_bag(text_col))
+    staged = df.withColumn("_clean", clean_text(text_col))
+    staged = staged.withColumn("_joined", _joined_tokens(F.col("_clean")))
+    out = staged.withColumn(
+        out_col,
+        F.concat(
+            unigrams_of_clean(F.col("_clean")),
+            bigrams_of_joined(F.col("_joined")),
+            trigrams_of_joined(F.col("_joined")),
+        ),
+    ).drop("_clean", "_joined")
+    return out if keep_text or text_col == out_col else out.drop(text_col)
 
 
 def term_bag_sql(arg: str) -> str:
