@@ -82,7 +82,7 @@ def parse_day_key(c) -> Column:
     """Parse a ``yyyyMMdd`` day key; anything but eight digits forming a real date is NULL."""
     key = _col(c)
     return F.when(
-        key.rlike("^[0-9]{8}$"), F.try_to_date(key, F.lit("yyyyMMdd"))
+        key.rlike("^[0-9]{8}$"), F.try_to_date(key, "yyyyMMdd")
     )
 
 

@@ -12,13 +12,6 @@ from pyspark.sql import functions as F
 
 from civicpulse.functions.scalar import local_day, map_intensity, utc_day
 
-RATE_AGGS = (
-    F.count(F.lit(1)).alias("rows"),
-    F.avg("positive").alias("average_pos"),
-    F.avg("negative").alias("average_neg"),
-)
-
-
 def rates(scored: DataFrame, *keys) -> DataFrame:
     """``keys`` plus rows, average_pos and average_neg; with no key, one row overall."""
     aggs = [

@@ -77,11 +77,24 @@ def learned_state_rates(spark: SparkSession, folder: str) -> DataFrame:
     return R.state_rates(trained_scored(spark, folder))
 
 
-def publish_reports(scored: DataFrame, out_dir: str, overwrite: bool = False) -> DataFrame:
-    """All five reports from one aggregation: a long table plus one CSV folder each."""
-    long = snapshot(R.all_reports(scored), f"{out_dir}/report_table", overwrite=overwrite)
+def publish_reports(scored: DataFrame, out_dir: str, overwrite: bool = False,
+                    resume: bool = False) -> DataFrame:
+    """All five reports from one aggregation: a long table plus one CSV folder each.
+
+    With `resume`, outputs that already exist complete are kept and only missing ones
+    are written (each output is published atomically, so "exists" means complete).
+    """
+    spark = scored.sparkSession
+    table_path = f"{out_dir}/report_table"
+    if resume and storage.exists(spark, table_path):
+        long = spark.read.parquet(table_path)
+    else:
+        long = snapshot(R.all_reports(scored), table_path, overwrite=overwrite)
     for name, report in R.split_reports(long).items():
-        write_report_csv(report, f"{out_dir}/reports/{name}", overwrite=overwrite)
+        path = f"{out_dir}/reports/{name}"
+        if resume and storage.exists(spark, path):
+            continue
+        write_report_csv(report, path, overwrite=overwrite)
     return long
 
 

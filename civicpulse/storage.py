@@ -118,3 +118,49 @@ def publish(spark: SparkSession, write, final_path: str, overwrite: bool = False
         delete_own(spark, final_path)
     rename(spark, tmp, final_path)
     return final_path
+
+
+class VersionedTable:
+    """A table whose every change is one atomic commit of a complete new version.
+
+    Each version is a Parquet folder published by rename; a commit then creates the
+    marker file ``_commits/<version>`` (creation fails if it exists).  Readers use the
+    highest committed version, so they never see a partial merge, and a commit id that
+    is already present makes re-applying the same change a no-op.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def committed(self) -> list[int]:
+        names = list_names(self.spark, f"{self.root}/_commits")
+        return sorted(int(n) for n in names if n.isdigit())
+
+    def has(self, version: int) -> bool:
+        return version in self.committed()
+
+    def current_path(self) -> str | None:
+        versions = self.committed()
+        if not versions:
+            return None
+        return read_text(self.spark, f"{self.root}/_commits/{versions[-1]:012d}").strip()
+
+    def read(self, schema=None):
+        path = self.current_path()
+        if path is None:
+            if schema is None:
+                return None
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(path)
+
+    def commit(self, version: int, df) -> bool:
+        """Write `df` as `version` and commit it; False if that version was committed."""
+        if self.has(version):
+            return False
+        data = f"{self.root}/v{version:012d}"
+        if exists(self.spark, data):
+            delete_own(self.spark, data)
+        publish(self.spark, lambda tmp: df.write.parquet(tmp), data)
+        write_text(self.spark, f"{self.root}/_commits/{version:012d}", data)
+        return True
