@@ -157,12 +157,11 @@ def auc_of_given_models(spark: SparkSession, folder: str) -> DataFrame:
     """Exact ROC AUC of the given models on the labelled comments, one row per model."""
     t = Tables(spark, folder)
     models = given_models(t)
-    training = labelled_training_set(t.labeled_data, t.comments)
-    scored = score_terms(training, "terms", models, ["positive", "negative"]).select(
-        F.col("p_pos"),
-        F.col("p_neg"),
-        F.col("positive").alias("y_pos"),
-        F.col("negative").alias("y_neg"),
+    training = labelled_training_set(t.labeled_data, t.comments).select(
+        "terms", F.col("positive").alias("y_pos"), F.col("negative").alias("y_neg")
+    )
+    scored = score_terms(training, "terms", models, ["y_pos", "y_neg"]).select(
+        "p_pos", "p_neg", "y_pos", "y_neg"
     ).persist()
     rows = []
     for model, p, y in (("positive", "p_pos", "y_pos"), ("negative", "p_neg", "y_neg")):
