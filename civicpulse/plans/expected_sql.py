@@ -339,3 +339,10 @@ WRITE_STAGE_SNAPSHOTS = f"""
            true AS same FROM ({LABEL_PAIRS})
     UNION ALL SELECT 'joined_corpus', count(*), count(*), true FROM ({JOINED})
     UNION ALL SELECT 'vectorised_corpus', count(*), count(*), true FROM ({FILTERED})"""
+
+WRITE_REPORT_CSVS = f"""
+    SELECT 'overall' AS report, 1 AS rows_written
+    UNION ALL SELECT 'state', count(*) FROM ({STATE_RATES_GIVEN_WEIGHTS})
+    UNION ALL SELECT 'day', count(*) FROM ({DAILY_RATES_GIVEN_WEIGHTS})
+    UNION ALL SELECT 'comment_score', count(*) FROM ({COMMENT_SCORE_RATES_GIVEN_WEIGHTS})
+    UNION ALL SELECT 'story_score', count(*) FROM ({STORY_SCORE_RATES_GIVEN_WEIGHTS})"""
