@@ -33,8 +33,9 @@ def tag_comments(comments: DataFrame) -> DataFrame:
 def label_report(labels: DataFrame, comments: DataFrame, target: str = "labeldjt") -> DataFrame:
     """Per Input_id: label rows, usable target rows, distinct usable targets, comment found.
 
-    Labels are aggregated first; the comment ids are reduced to distinct ids before the
-    left join, so the join is keyed on unique ids on both sides.
+    Labels are aggregated per id first.  Comment existence is a semi join of those ids
+    against the comment ids (the label side is the small one and can be broadcast), so
+    the comment ids are never de-duplicated as a whole.
     """
     usable = is_usable_label(target)
     per_id = labels.groupBy("Input_id").agg(
@@ -42,10 +43,12 @@ def label_report(labels: DataFrame, comments: DataFrame, target: str = "labeldjt
         F.count(F.when(usable, 1)).alias("usable_rows"),
         F.count_distinct(F.when(usable, strip_space(target))).alias("target_values"),
     )
-    ids = comments.select(F.col("id").alias("Input_id")).distinct().withColumn(
-        "_found", F.lit(True)
+    found = (
+        per_id.select("Input_id")
+        .join(comments.select(F.col("id").alias("Input_id")), "Input_id", "left_semi")
+        .withColumn("_found", F.lit(True))
     )
-    return per_id.join(ids, "Input_id", "left").select(
+    return per_id.join(found, "Input_id", "left").select(
         "Input_id",
         F.col("label_rows").cast("bigint"),
         F.col("usable_rows").cast("bigint"),

@@ -51,13 +51,19 @@ def score_vectors(bundle, vectors: DataFrame) -> DataFrame:
 
 
 def score_corpus_with_bundle(spark: SparkSession, corpus: DataFrame, bundle_path: str,
-                             out_dir: str, overwrite: bool = False) -> DataFrame:
+                             out_dir: str, resume: bool = False) -> DataFrame:
     """Load the saved bundle, write the vectorised corpus and the scored table snapshots,
-    and return the scored table as stored.  Nothing is retrained."""
+    and return the scored table as stored.  Nothing is retrained.
+
+    With `resume`, a complete vectorised-corpus snapshot already in `out_dir` is reused.
+    """
     bundle = M.load_bundle(bundle_path)
-    vectors = snapshot(vectorise(bundle, corpus_with_terms(corpus)),
-                       f"{out_dir}/vectorised_corpus", overwrite=overwrite)
-    return snapshot(score_vectors(bundle, vectors), f"{out_dir}/scored", overwrite=overwrite)
+    vectors_path = f"{out_dir}/vectorised_corpus"
+    if resume and storage.exists(spark, vectors_path):
+        vectors = spark.read.parquet(vectors_path)
+    else:
+        vectors = snapshot(vectorise(bundle, corpus_with_terms(corpus)), vectors_path)
+    return snapshot(score_vectors(bundle, vectors), f"{out_dir}/scored")
 
 
 def trained_scored(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -17,13 +17,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicpulse import storage
+from civicpulse import schemas, storage
 from civicpulse.operators.prepare import drop_unscorable, story_join
 from civicpulse.plans.scored import publish_reports, score_corpus_with_bundle
 from civicpulse.plans.training import TrainingParams, train_and_save
 from civicpulse.sources.dumps import read_json_dump, read_label_csv
 from civicpulse.sources.snapshots import write_snapshot
-from civicpulse import schemas
 from civicpulse.tables import Tables
 
 STAGES = ("ingest", "train", "join", "score", "report")
@@ -74,7 +73,7 @@ def run_study(spark: SparkSession, inputs: StudyInputs, out_dir: str,
     scored_path = f"{out}/scored"
     if "score" in stages and not storage.exists(spark, scored_path):
         corpus = drop_unscorable(spark.read.parquet(joined))
-        score_corpus_with_bundle(spark, corpus, bundle, out, overwrite=True)
+        score_corpus_with_bundle(spark, corpus, bundle, out, resume=True)
     report_table = f"{out}/report_table"
     if "report" in stages:
         publish_reports(spark.read.parquet(scored_path), out, resume=True)

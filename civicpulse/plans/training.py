@@ -183,18 +183,20 @@ def train_and_save(spark: SparkSession, folder: str, out_dir: str,
                    params: TrainingParams | None = None):
     """Train as the study does, write the training-set snapshot and save the bundle.
 
-    Returns (bundle path, metrics).
+    A complete training-set snapshot already in `out_dir` (from an earlier, interrupted
+    run) is reused.  Returns (bundle path, metrics).
     """
     from civicpulse.sources.snapshots import write_snapshot
 
     params = params or TrainingParams()
-    training = training_rows(spark, folder, params.target)
-    write_snapshot(training, f"{out_dir}/training_set", overwrite=True)
-    snapshot = spark.read.parquet(f"{out_dir}/training_set")
+    snapshot_path = f"{out_dir}/training_set"
+    if not storage.exists(spark, snapshot_path):
+        write_snapshot(training_rows(spark, folder, params.target), snapshot_path)
+    snapshot = spark.read.parquet(snapshot_path)
     prepared = prepare(snapshot, params)
     bundle, metrics = train(prepared, params)
     path = f"{out_dir}/bundle"
-    storage.publish(spark, lambda tmp: M.save_bundle(bundle, tmp), path, overwrite=True)
+    storage.publish(spark, lambda tmp: M.save_bundle(bundle, tmp), path)
     prepared.vectors.unpersist()
     return path, metrics
 

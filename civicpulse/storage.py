@@ -67,13 +67,6 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise IOError(f"could not rename {src} to {dst}")
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Recursively delete a folder this library created itself during the current run."""
-    fs, jpath = _fs(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
@@ -107,15 +100,16 @@ def publish(spark: SparkSession, write, final_path: str, overwrite: bool = False
     """Run ``write(tmp_path)`` and move the finished output to `final_path` in one rename.
 
     A reader therefore sees either no output or a complete one, never a half-written
-    folder.  An existing `final_path` is an error unless `overwrite` is set.
+    folder.  An existing `final_path` is an error unless `overwrite` is set; then the old
+    output is not deleted but kept beside the new one as ``<final_path>.replaced-<id>``.
     """
-    if exists(spark, final_path):
-        if not overwrite:
-            raise FileExistsError(f"{final_path} already exists")
-    tmp = f"{final_path.rstrip('/')}.inprogress-{uuid.uuid4().hex[:8]}"
+    if exists(spark, final_path) and not overwrite:
+        raise FileExistsError(f"{final_path} already exists")
+    tag = uuid.uuid4().hex[:8]
+    tmp = f"{final_path.rstrip('/')}.inprogress-{tag}"
     write(tmp)
     if exists(spark, final_path):
-        delete_own(spark, final_path)
+        rename(spark, final_path, f"{final_path.rstrip('/')}.replaced-{tag}")
     rename(spark, tmp, final_path)
     return final_path
 
@@ -155,12 +149,14 @@ class VersionedTable:
         return self.spark.read.parquet(path)
 
     def commit(self, version: int, df) -> bool:
-        """Write `df` as `version` and commit it; False if that version was committed."""
+        """Write `df` as `version` and commit it; False if that version was committed.
+
+        Each attempt writes to its own folder, so a retry after a failed attempt never
+        needs to touch what the failed attempt left behind.
+        """
         if self.has(version):
             return False
-        data = f"{self.root}/v{version:012d}"
-        if exists(self.spark, data):
-            delete_own(self.spark, data)
+        data = f"{self.root}/v{version:012d}-{uuid.uuid4().hex[:8]}"
         publish(self.spark, lambda tmp: df.write.parquet(tmp), data)
         write_text(self.spark, f"{self.root}/_commits/{version:012d}", data)
         return True
