@@ -199,3 +199,34 @@ def clean_report_dates(report: DataFrame, key_col: str = "day") -> DataFrame:
             F.col("average_neg").alias("Negative"),
         )
     )
+
+
+def week_start(day_col: str = "day"):
+    """Monday of the ISO week holding a date."""
+    d = F.col(day_col)
+    return F.date_sub(d, (F.dayofweek(d) + F.lit(5)) % F.lit(7))
+
+
+def weekly_rates(scored: DataFrame) -> DataFrame:
+    return rates(with_day(scored).withColumn("week", week_start("day")), "week")
+
+
+def wilson_bounds(rate, n, z: float = 1.959963984540054):
+    """Lower and upper Wilson score bounds of a share `rate` observed over `n` rows."""
+    r, n = F.col(rate), F.col(n).cast("double")
+    centre = (r + F.lit(z * z) / (F.lit(2.0) * n)) / (F.lit(1.0) + F.lit(z * z) / n)
+    half = (F.lit(z) / (F.lit(1.0) + F.lit(z * z) / n)) * F.sqrt(
+        r * (F.lit(1.0) - r) / n + F.lit(z * z) / (F.lit(4.0) * n * n)
+    )
+    return centre - half, centre + half
+
+
+def with_intervals(report: DataFrame) -> DataFrame:
+    """Add 95% Wilson intervals for both rates, so small groups are not over-read."""
+    pos_lo, pos_hi = wilson_bounds("average_pos", "rows")
+    neg_lo, neg_hi = wilson_bounds("average_neg", "rows")
+    return report.select(
+        "*",
+        pos_lo.alias("pos_low"), pos_hi.alias("pos_high"),
+        neg_lo.alias("neg_low"), neg_hi.alias("neg_high"),
+    )

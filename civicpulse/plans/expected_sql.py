@@ -346,3 +346,38 @@ WRITE_REPORT_CSVS = f"""
     UNION ALL SELECT 'day', count(*) FROM ({DAILY_RATES_GIVEN_WEIGHTS})
     UNION ALL SELECT 'comment_score', count(*) FROM ({COMMENT_SCORE_RATES_GIVEN_WEIGHTS})
     UNION ALL SELECT 'story_score', count(*) FROM ({STORY_SCORE_RATES_GIVEN_WEIGHTS})"""
+
+WEEKLY_RATES_GIVEN_WEIGHTS = f"""
+    SELECT day - CAST((dayofweek(day) + 6) % 7 AS INTEGER) AS week, {_RATES}
+    FROM (SELECT {_UTC_DAY.format(t='time_created')} AS day, * FROM ({SCORED}))
+    GROUP BY 1"""
+
+_Z = "1.959963984540054"
+
+STATE_RATE_INTERVALS = f"""
+    SELECT *,
+      (average_pos + {_Z}^2 / (2 * rows)) / (1 + {_Z}^2 / rows)
+        - {_Z} / (1 + {_Z}^2 / rows)
+          * sqrt(average_pos * (1 - average_pos) / rows + {_Z}^2 / (4 * rows * rows)) AS pos_low,
+      (average_pos + {_Z}^2 / (2 * rows)) / (1 + {_Z}^2 / rows)
+        + {_Z} / (1 + {_Z}^2 / rows)
+          * sqrt(average_pos * (1 - average_pos) / rows + {_Z}^2 / (4 * rows * rows)) AS pos_high,
+      (average_neg + {_Z}^2 / (2 * rows)) / (1 + {_Z}^2 / rows)
+        - {_Z} / (1 + {_Z}^2 / rows)
+          * sqrt(average_neg * (1 - average_neg) / rows + {_Z}^2 / (4 * rows * rows)) AS neg_low,
+      (average_neg + {_Z}^2 / (2 * rows)) / (1 + {_Z}^2 / rows)
+        + {_Z} / (1 + {_Z}^2 / rows)
+          * sqrt(average_neg * (1 - average_neg) / rows + {_Z}^2 / (4 * rows * rows)) AS neg_high
+    FROM ({STATE_RATES_GIVEN_WEIGHTS})"""
+
+_FILTERED_WITH_AUTHOR = """
+    SELECT c.created_utc AS time_created, s.title, c.score AS comments_score,
+           s.score AS story_score, c.author_flair_text AS state, c.id AS comments_id,
+           c.body AS comments_body, c.author
+    FROM comments c JOIN submissions s ON substr(c.link_id, 4) = s.id
+    WHERE c.body IS NOT NULL AND NOT contains(c.body, '/s')
+      AND NOT starts_with(c.body, '&gt')"""
+
+AUTHOR_RATES_GIVEN_WEIGHTS = f"""
+    SELECT author, {_RATES} FROM ({scored_from(_FILTERED_WITH_AUTHOR, ', c.author')})
+    GROUP BY author"""

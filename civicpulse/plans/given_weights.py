@@ -177,3 +177,39 @@ def auc_of_given_models(spark: SparkSession, folder: str) -> DataFrame:
         ]
     )
     return spark.createDataFrame(rows, schema)
+
+
+def weekly_rates_given_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Rates per ISO week (Monday start, UTC): a smoother series than the daily one."""
+    return R.weekly_rates(scored_with_given_weights(spark, folder))
+
+
+def state_rate_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """The state report with 95% Wilson intervals around both rates."""
+    return R.with_intervals(R.state_rates(scored_with_given_weights(spark, folder)))
+
+
+def author_rates_given_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Rates per comment author, to show whether a few prolific accounts drive the shares."""
+    t = Tables(spark, folder)
+    corpus = drop_unscorable(_story_join_with_author(t.comments, t.submissions))
+    scored = score_corpus(corpus, given_models(t), extra=["author"])
+    return R.rates(scored, "author")
+
+
+def _story_join_with_author(comments: DataFrame, submissions: DataFrame) -> DataFrame:
+    from civicpulse.functions.scalar import strip_id_prefix
+
+    c = comments.select(
+        strip_id_prefix("link_id").alias("_story_id"),
+        F.col("created_utc").alias("time_created"),
+        F.col("score").alias("comments_score"),
+        F.col("author_flair_text").alias("state"),
+        F.col("id").alias("comments_id"),
+        F.col("body").alias("comments_body"),
+        "author",
+    )
+    s = submissions.select(
+        F.col("id").alias("_story_id"), "title", F.col("score").alias("story_score")
+    )
+    return c.join(s, "_story_id", "inner").drop("_story_id")

@@ -196,3 +196,27 @@ def unordered_row_cap_reports(spark: SparkSession, folder: str, cap: int = 2_000
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def learned_term_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """The coefficient of every vocabulary term in each trained model (on standardised
+    features MLlib reports coefficients on the original 0/1 scale), with the intercept.
+
+    The coefficients already live on the driver inside the fitted models and number at
+    most the vocabulary cap, so they are turned into a table there.
+    """
+    out_dir = storage.scratch_dir(spark, "term_weights")
+    bundle_path, _ = train_and_save(spark, folder, out_dir)
+    vec, models = M.bundle_parts(M.load_bundle(bundle_path))
+    terms = vec.vocabulary
+    rows = []
+    for polarity, model in models.items():
+        coefficients = model.coefficients.toArray().tolist()
+        intercept = float(model.intercept)
+        rows.extend(
+            (polarity, term, idx, float(w), intercept)
+            for idx, (term, w) in enumerate(zip(terms, coefficients))
+        )
+    return spark.createDataFrame(
+        rows, "model string, term string, idx int, weight double, intercept double"
+    )

@@ -53,6 +53,9 @@ JOBS = {
     "sql_stage_views": (quality.sql_stage_views, X.SQL_STAGE_VIEWS),
     "write_stage_snapshots": (quality.write_stage_snapshots, X.WRITE_STAGE_SNAPSHOTS),
     "write_report_csvs": (scored.write_report_csvs, X.WRITE_REPORT_CSVS),
+    "weekly_rates": (given_weights.weekly_rates_given_weights, X.WEEKLY_RATES_GIVEN_WEIGHTS),
+    "state_rate_intervals": (given_weights.state_rate_intervals, X.STATE_RATE_INTERVALS),
+    "author_rates": (given_weights.author_rates_given_weights, X.AUTHOR_RATES_GIVEN_WEIGHTS),
 }
 
 
