@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicpulse.functions.scalar import utc_day
-from civicpulse.operators.quality import latest_per_id, merge_latest
-from civicpulse.storage import VersionedTable
+from civicpulse.operators.quality import latest_per_id
+from civicpulse.storage import BlockTable, VersionedTable
 
 DAILY_COUNTS = T.StructType(
     [
@@ -77,21 +77,46 @@ def update_daily_report(spark: SparkSession, root: str, version: int, scored_bat
     return table.commit(version, merged)
 
 
+# Ids are sequential base-36 numbers: dropping the last BLOCK_DIGITS characters groups
+# 36^5 (about 60 million) consecutive ids, i.e. comments written close together in time.
+BLOCK_DIGITS = 5
+BLOCKS = 1 << 20
+
+
+def id_block(key: str = "id", digits: int = BLOCK_DIGITS):
+    """Block number of an id: a hash of its length and its leading characters."""
+    k = F.col(key)
+    lead = F.expr(f"substring({key}, 1, greatest(length({key}) - {digits}, 0))")
+    return F.pmod(
+        F.xxhash64(F.length(k), F.coalesce(lead, F.lit(""))), F.lit(BLOCKS)
+    ).cast("int")
+
+
 def apply_comment_batch(spark: SparkSession, root: str, version: int, batch: DataFrame,
-                        columns: list[str]) -> bool:
+                        columns: list[str], key: str = "id") -> bool:
     """Upsert one crawl batch into the current-comment table as one atomic commit.
 
     An unknown id is inserted; a stored row is replaced only by a strictly later crawl.
+    Only the id blocks the batch touches are read and rewritten: new comments and
+    re-crawls of recent ones fall into the newest blocks, so older blocks are left alone.
     Returns False (a no-op) when this batch was already merged.
     """
-    table = VersionedTable(spark, root)
+    table = BlockTable(spark, root)
     if table.has(version):
         return False
     incoming = batch.select(*columns)
-    stored = table.read()
-    merged = merge_latest(stored, incoming) if stored is not None else latest_per_id(incoming)
-    return table.commit(version, merged)
+    # One entry per touched block; bounded by the number of blocks, not by rows.
+    touched = {r[0] for r in incoming.select(id_block(key)).distinct().collect()}
+    stored = table.read(schema=incoming.schema, blocks=touched)
+    merged = latest_per_id(incoming if stored is None else stored.unionByName(incoming), key)
+    return table.commit(version, merged.withColumn("_block", id_block(key)), "_block")
 
 
 def current_table(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current rows of a table kept by :func:`update_daily_report`."""
     return VersionedTable(spark, root).read()
+
+
+def current_comments(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current rows of a table kept by :func:`apply_comment_batch`."""
+    return BlockTable(spark, root).read()

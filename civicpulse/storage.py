@@ -8,6 +8,7 @@ only a local-mode session without one gets a private temporary folder.
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 
@@ -160,3 +161,55 @@ class VersionedTable:
         publish(self.spark, lambda tmp: df.write.parquet(tmp), data)
         write_text(self.spark, f"{self.root}/_commits/{version:012d}", data)
         return True
+
+
+class BlockTable:
+    """A keyed table stored in blocks, where each commit rewrites only the blocks it touches.
+
+    Every commit writes the new content of some blocks into a fresh folder (one
+    sub-folder per block) and records a manifest naming, for every block, the folder that
+    holds its current rows.  Commits are atomic and named by a version number, as in
+    :class:`VersionedTable`; blocks a commit does not touch are never copied.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def committed(self) -> list[int]:
+        names = list_names(self.spark, f"{self.root}/_commits")
+        return sorted(int(n) for n in names if n.isdigit())
+
+    def has(self, version: int) -> bool:
+        return version in self.committed()
+
+    def manifest(self) -> dict:
+        versions = self.committed()
+        if not versions:
+            return {}
+        text = read_text(self.spark, f"{self.root}/_commits/{versions[-1]:012d}")
+        return {int(k): v for k, v in json.loads(text).items()}
+
+    def read(self, schema=None, blocks=None):
+        """Current rows (of `blocks` only, if given); None when nothing matches."""
+        manifest = self.manifest()
+        paths = [p for b, p in manifest.items() if blocks is None or b in blocks]
+        if not paths:
+            return None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*paths)
+
+    def commit(self, version: int, df, block_col: str) -> bool:
+        """Replace the blocks present in `df` (column `block_col`) as commit `version`."""
+        if self.has(version):
+            return False
+        data = f"{self.root}/v{version:012d}-{uuid.uuid4().hex[:8]}"
+        publish(self.spark, lambda tmp: df.write.partitionBy(block_col).parquet(tmp), data)
+        manifest = self.manifest()
+        prefix = f"{block_col}="
+        for name in list_names(self.spark, data):
+            if name.startswith(prefix):
+                manifest[int(name[len(prefix):])] = f"{data}/{name}"
+        write_text(self.spark, f"{self.root}/_commits/{version:012d}",
+                   json.dumps({str(k): v for k, v in sorted(manifest.items())}))
+        return True

@@ -124,6 +124,6 @@ def stream_comment_snapshot(spark: SparkSession, source: str, root: str, checkpo
         I.apply_comment_batch(spark, root, batch_id, batch, columns)
 
     _run(comment_stream(spark, source).writeStream.foreachBatch(apply), checkpoint)
-    return I.current_table(spark, root)
+    return I.current_comments(spark, root)
 
 

@@ -181,7 +181,7 @@ def test_versioned_merge_is_a_no_op_when_replayed(spark, scratch):
     assert not I.apply_comment_batch(spark, root, 0, batch, cols)
     later = spark.createDataFrame([("x", 1, "stale"), ("z", 9, "c")], "id string, retrieved_on bigint, body string")
     assert I.apply_comment_batch(spark, root, 1, later, cols)
-    got = sorted(tuple(r) for r in I.current_table(spark, root).collect())
+    got = sorted(tuple(r) for r in I.current_comments(spark, root).collect())
     assert got == [("x", 2, "b"), ("z", 9, "c")]
 
 
