@@ -30,8 +30,11 @@ def term_frequencies(bags: DataFrame, terms_col: str = "terms") -> DataFrame:
         F.array_distinct(t),
         lambda x: F.struct(x.alias("term"), F.lit(0).alias("occ"), F.lit(1).alias("doc")),
     )
+    # An outer generator: for an inner one Spark infers a non-empty-array filter and
+    # pushes it below the projections, re-running the whole term-bag computation there.
     return (
-        bags.select(F.inline(F.concat(occurrences, documents)))
+        bags.select(F.inline_outer(F.concat(occurrences, documents)))
+        .where(F.col("term").isNotNull())
         .groupBy("term")
         .agg(F.sum("occ").cast("bigint").alias("tf"), F.sum("doc").cast("bigint").alias("df"))
     )

@@ -24,7 +24,9 @@ DEFAULT_ERROR = 0.001
 
 def approx_distinct_terms(bags: DataFrame, terms_col: str = "terms", rsd: float = 0.005) -> DataFrame:
     """One row: the estimated number of distinct terms over all bags."""
-    return bags.select(F.explode(F.col(terms_col)).alias("term")).agg(
+    # explode_outer: an inner explode would make Spark re-run the term-bag expressions
+    # in an inferred filter; NULL terms are ignored by the count anyway.
+    return bags.select(F.explode_outer(F.col(terms_col)).alias("term")).agg(
         F.approx_count_distinct("term", rsd=rsd).cast("bigint").alias("distinct_terms")
     )
 
