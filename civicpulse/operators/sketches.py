@@ -42,29 +42,19 @@ def _partition_counter(error: float):
                 counts.update(terms.value_counts().to_dict())
         floor = error * rows
         kept = [(t, c) for t, c in counts.items() if c >= floor]
-        out = pd.DataFrame(
-            {
-                "term": [t for t, _ in kept] + [None],
-                "df_local": [c for _, c in kept] + [0],
-                "rows_local": [0] * len(kept) + [rows],
-            }
-        )
-        yield out
+        yield pd.DataFrame({"term": [t for t, _ in kept], "df_local": [c for _, c in kept]})
 
     return run
 
 
 def frequent_terms(bags: DataFrame, terms_col: str = "terms", error: float = DEFAULT_ERROR) -> DataFrame:
     """(term, df_estimate) for the frequent terms of `bags`, within ``error·N``."""
+    # Counting rows needs no term bags, so Catalyst prunes the text work from this job.
+    n = bags.count()
     distinct = bags.select(F.array_distinct(F.col(terms_col)).alias("t"))
-    partial = distinct.mapInPandas(
-        _partition_counter(error), "term string, df_local bigint, rows_local bigint"
+    partial = distinct.mapInPandas(_partition_counter(error), "term string, df_local bigint")
+    return (
+        partial.groupBy("term")
+        .agg(F.sum("df_local").cast("bigint").alias("df_estimate"))
+        .where(F.col("df_estimate") >= F.lit(error * n))
     )
-    totals = partial.groupBy("term").agg(
-        F.sum("df_local").alias("df_estimate"), F.sum("rows_local").alias("rows")
-    ).persist()
-    n_rows = totals.where(F.col("term").isNull()).select("rows").first()
-    n = int(n_rows["rows"]) if n_rows and n_rows["rows"] is not None else 0
-    return totals.where(
-        F.col("term").isNotNull() & (F.col("df_estimate") >= F.lit(error * n))
-    ).select("term", F.col("df_estimate").cast("bigint"))
