@@ -44,6 +44,22 @@ def assign_split(df: DataFrame, id_col: str = "Input_id", seed: int = SPLIT_SEED
     ).withColumn("fold", (F.col("_h") % F.lit(folds)).cast("int")).drop("_h")
 
 
+def train_test_split(df: DataFrame, id_col: str = "Input_id", seed: int = SPLIT_SEED):
+    """(train, test) halves by the id hash; both polarities use the same halves."""
+    split = assign_split(df, id_col, seed)
+    return split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
+
+
+def model_input(df: DataFrame, target: str | None = None,
+                context: tuple = ("id", "time_created", "title", "state", "comments_score",
+                                  "story_score")) -> DataFrame:
+    """The training shape ``(features, label)`` for a target column, or with no target
+    the scoring shape: the context columns plus ``features``."""
+    if target is not None:
+        return df.select("features", F.col(target).cast("double").alias("label"))
+    return df.select(*[c for c in context if c in df.columns], "features")
+
+
 def logistic(reg: float = REG_PARAM, max_iter: int = MAX_ITER, label_col: str = "label",
              features_col: str = "features") -> LogisticRegression:
     """Binary logistic regression with an intercept and an L2 penalty on standardised features."""

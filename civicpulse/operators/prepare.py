@@ -71,6 +71,28 @@ def drop_unscorable(df: DataFrame, body_col: str = "comments_body") -> DataFrame
     return df.where(scorable_body(body_col))
 
 
+def drop_sarcasm(df: DataFrame, body_col: str = "comments_body") -> DataFrame:
+    """Drop rows whose body holds ``/s`` anywhere (case-sensitive); NULL bodies go too."""
+    return df.where(~F.col(body_col).contains(SARCASM_TAG))
+
+
+def drop_quotes(df: DataFrame, body_col: str = "comments_body") -> DataFrame:
+    """Drop rows whose body starts with ``&gt`` (a quoted reply); later quotes are kept."""
+    return df.where(~F.col(body_col).startswith(QUOTE_MARK))
+
+
+def binarize_labels(df: DataFrame, label_col: str = "labeldjt") -> DataFrame:
+    """Add 0/1 ``positive`` (label is 1) and ``negative`` (label is -1) columns.
+
+    Any other value, NULL and dirty text included, gives 0 and 0.
+    """
+    from civicpulse.functions.scalar import negative_target, positive_target
+
+    return df.withColumn("positive", positive_target(label_col)).withColumn(
+        "negative", negative_target(label_col)
+    )
+
+
 def filtered_corpus(comments: DataFrame, submissions: DataFrame) -> DataFrame:
     """Story-joined comments that can be scored, with the seven joined-corpus columns."""
     return drop_unscorable(story_join(comments, submissions))

@@ -168,7 +168,7 @@ def region_map(regions: DataFrame, state_report: DataFrame) -> DataFrame:
     Flairs that name no region drop out; a region without comments keeps rows 0 and NULL
     rates.  Intensities use the map scale 1 - sqrt(rate) with minimum 0 and maximum 1.
     """
-    mapped = regions.where(~F.col("excluded")).select("name")
+    mapped = mapped_regions(regions).select("name")
     r = state_report.select(F.col("state").alias("name"), "rows", "average_pos", "average_neg")
     return mapped.join(r, "name", "left").select(
         "name",
@@ -180,10 +180,30 @@ def region_map(regions: DataFrame, state_report: DataFrame) -> DataFrame:
     )
 
 
+def mapped_regions(regions: DataFrame) -> DataFrame:
+    """Regions drawn on the map: those not flagged as excluded."""
+    return regions.where(~F.col("excluded"))
+
+
+def row_cap(df: DataFrame, n: int, order_by: list[str] | None = None) -> DataFrame:
+    """Keep `n` rows: the first `n` in `order_by` order (repeatable), or any `n` rows.
+
+    Only the sort keys matter for which rows are kept, so callers should project the
+    frame down to the columns they need first.
+    """
+    if order_by:
+        return df.orderBy(*order_by).limit(n)
+    return df.limit(n)
+
+
 def capped_rates(scored: DataFrame, n: int, order_by: list[str]) -> DataFrame:
-    """Overall rates over the first `n` rows in a repeatable order; the cap is applied once."""
-    kept = scored.orderBy(*order_by).limit(n)
-    return rates(kept)
+    """Overall rates over the first `n` rows in a repeatable order; the cap is applied once.
+
+    The rows are narrowed to the sort keys and flags before the top-n, so each task's
+    top-n buffer holds only a few numbers and short ids per row.
+    """
+    narrow = scored.select(*order_by, "positive", "negative")
+    return rates(row_cap(narrow, n, order_by))
 
 
 def clean_report_dates(report: DataFrame, key_col: str = "day") -> DataFrame:

@@ -84,14 +84,18 @@ def learned_state_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_reports(scored: DataFrame, out_dir: str, overwrite: bool = False,
-                    resume: bool = False) -> DataFrame:
+                    resume: bool = False, cap: int | None = None) -> DataFrame:
     """All five reports from one aggregation: a long table plus one CSV folder each.
 
-    With `resume`, outputs that already exist complete are kept and only missing ones
-    are written (each output is published atomically, so "exists" means complete).
+    An optional row `cap` keeps the first `cap` scored rows by id (a repeatable order)
+    and is applied once, so all five reports see the same rows.  With `resume`, outputs
+    that already exist complete are kept and only missing ones are written (each output
+    is published atomically, so "exists" means complete).
     """
     spark = scored.sparkSession
     table_path = f"{out_dir}/report_table"
+    if cap is not None:
+        scored = R.row_cap(scored, cap, ["id", "time_created", "comments_score", "p_pos", "p_neg"])
     if resume and storage.exists(spark, table_path):
         long = spark.read.parquet(table_path)
     else:

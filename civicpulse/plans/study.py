@@ -38,6 +38,7 @@ class StudyInputs:
 @dataclass
 class StudyParams:
     training: TrainingParams = field(default_factory=TrainingParams)
+    row_cap: int | None = None  # None: every scored row enters the reports
 
 
 def _ingest(spark: SparkSession, inputs: StudyInputs, raw: str) -> None:
@@ -76,7 +77,7 @@ def run_study(spark: SparkSession, inputs: StudyInputs, out_dir: str,
         score_corpus_with_bundle(spark, corpus, bundle, out, resume=True)
     report_table = f"{out}/report_table"
     if "report" in stages:
-        publish_reports(spark.read.parquet(scored_path), out, resume=True)
+        publish_reports(spark.read.parquet(scored_path), out, resume=True, cap=params.row_cap)
     if storage.exists(spark, report_table):
         return spark.read.parquet(report_table)
     return None

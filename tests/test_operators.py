@@ -239,3 +239,19 @@ def test_filter_loss_audit_chain(spark):
     got = [tuple(r) for r in P.filter_loss_audit(spark, comments, subs).orderBy("step_order").collect()]
     assert got == [("read", 1, 5, 5), ("story_join", 2, 5, 4), ("null_body", 3, 4, 3),
                    ("sarcasm", 4, 3, 2), ("quote", 5, 2, 1)]
+
+
+def test_named_filters_and_label_binarising(spark):
+    df = spark.createDataFrame([("a /s", "1"), ("&gt; q", "-1"), ("fine", "x"), (None, None)],
+                               "comments_body string, labeldjt string")
+    assert [r[0] for r in P.drop_sarcasm(df).collect()] == ["&gt; q", "fine"]
+    assert [r[0] for r in P.drop_quotes(df).collect()] == ["a /s", "fine"]
+    got = [(r.positive, r.negative) for r in P.binarize_labels(df).collect()]
+    assert got == [(1, 0), (0, 1), (0, 0), (0, 0)]
+
+
+def test_row_cap_is_repeatable(spark):
+    df = spark.createDataFrame([(f"k{i % 7}", i) for i in range(50)], "id string, v int")
+    a = [tuple(r) for r in R.row_cap(df.repartition(5), 10, ["id", "v"]).collect()]
+    b = [tuple(r) for r in R.row_cap(df.repartition(3), 10, ["id", "v"]).collect()]
+    assert a == b and len(a) == 10
