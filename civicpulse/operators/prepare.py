@@ -5,9 +5,10 @@
 * :func:`label_join` pairs hand labels with their comments for training.
 * :func:`filter_loss_audit` and :func:`orphan_stories` make the row losses visible.
 
-Joins are left to Catalyst and adaptive execution: with a small story table the join is
-broadcast at run time, otherwise it is a sort-merge join whose skewed partitions (a
-megathread can hold a large share of all comments) adaptive execution splits.
+Story joins go through :func:`~civicpulse.operators.sizing.skew_safe_join`: the comments
+of a hot story (a megathread can hold a large share of all comments) are joined against a
+broadcast of just those few stories, and the rest take the join Catalyst picks
+(broadcast when the story table is small at run time, otherwise sort-merge).
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from civicpulse.functions.scalar import strip_id_prefix
 from civicpulse.functions.text import term_bag
+from civicpulse.operators.sizing import skew_safe_join
 from civicpulse.schemas import JOINED_CORPUS_COLUMNS
 
 SARCASM_TAG = "/s"
@@ -38,7 +40,7 @@ def story_join(comments: DataFrame, submissions: DataFrame) -> DataFrame:
         F.col("title"),
         F.col("score").alias("story_score"),
     )
-    return c.join(s, "_story_id", "inner").select(*JOINED_CORPUS_COLUMNS)
+    return skew_safe_join(c, s, "_story_id", "inner").select(*JOINED_CORPUS_COLUMNS)
 
 
 def story_join_with_id(comments: DataFrame, submissions: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def story_join_with_id(comments: DataFrame, submissions: DataFrame) -> DataFrame
     s = submissions.select(
         F.col("id").alias("story_id"), "title", F.col("score").alias("story_score")
     )
-    return c.join(s, "story_id", "inner").select("story_id", *JOINED_CORPUS_COLUMNS)
+    return skew_safe_join(c, s, "story_id", "inner").select("story_id", *JOINED_CORPUS_COLUMNS)
 
 
 def scorable_body(body_col: str = "comments_body"):
@@ -101,9 +103,9 @@ def filtered_corpus(comments: DataFrame, submissions: DataFrame) -> DataFrame:
 def label_join(labels: DataFrame, comments: DataFrame) -> DataFrame:
     """Every (label row, comment row) pair with ``Input_id = id``; the comment body as ``body``."""
     c = comments.select(F.col("id").alias("Input_id"), "body")
-    return labels.select("Input_id", "labeldem", "labelgop", "labeldjt").join(
-        c, "Input_id", "inner"
-    )
+    pairs = skew_safe_join(c, labels.select("Input_id", "labeldem", "labelgop", "labeldjt"),
+                           "Input_id", "inner")
+    return pairs.select("Input_id", "labeldem", "labelgop", "labeldjt", "body")
 
 
 def labelled_training_set(
@@ -138,7 +140,7 @@ def filter_loss_audit(
         strip_id_prefix("link_id").alias("_story_id"), F.col("body").alias("_body")
     )
     s = submissions.select(F.col("id").alias("_story_id"), F.lit(True).alias("_has_story"))
-    joined = c.join(s, "_story_id", "left")
+    joined = skew_safe_join(c, s, "_story_id", "left")
     matched = F.col("_has_story").isNotNull()
     b = F.col("_body")
     has_body = matched & b.isNotNull()
@@ -173,7 +175,7 @@ def orphan_stories(comments: DataFrame, submissions: DataFrame) -> DataFrame:
     c = comments.select(strip_id_prefix("link_id").alias("story_id"))
     s = submissions.select(F.col("id").alias("story_id"))
     return (
-        c.join(s, "story_id", "left_anti")
+        skew_safe_join(c, s, "story_id", "left_anti")
         .groupBy("story_id")
         .agg(F.count(F.lit(1)).alias("comment_rows"))
     )

@@ -30,3 +30,50 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+# A join key holding more than this share of the left rows is treated as hot.
+HOT_SHARE = 0.01
+
+
+def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
+    """Keys holding more than `share` of the rows of `df` (at most 1/share of them).
+
+    Counting reads only the key column and aggregates partially on the map side, so a
+    hot key costs no more than any other here.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = df.count()
+    if total == 0:
+        return []
+    rows = counts.where(F.col(key).isNotNull() & (F.col("_n") > F.lit(share * total))).collect()
+    return [r[key] for r in rows]
+
+
+def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
+                   share: float | None = HOT_SHARE, fanout: int | None = None) -> DataFrame:
+    """Equi-join on `key` where a few left keys may carry a large share of the rows.
+
+    Rows of hot keys get a random salt in ``[0, fanout)`` and the (few) right rows of hot
+    keys are copied once per salt; every other row has salt 0.  Joining on (key, salt)
+    spreads each hot key over `fanout` shuffle partitions while the big side is read once.
+    Any salt finds all right rows of its key, so the result is exactly the plain join
+    (inner, left, left semi or left anti) whichever salt a row draws, also on a retry.
+    """
+    if share is None or left.isStreaming:
+        # A stream cannot be counted ahead; each micro-batch is joined as it comes.
+        return left.join(right, key, how)
+    hot = hot_keys(left.select(key), key, share)
+    if not hot:
+        return left.join(right, key, how)
+    if fanout is None:
+        fanout = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    salted_left = left.withColumn(
+        "_salt", F.when(is_hot, F.floor(F.rand(17) * fanout).cast("int")).otherwise(F.lit(0))
+    )
+    salted_right = right.withColumn(
+        "_salt",
+        F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(fanout - 1))).otherwise(F.array(F.lit(0)))),
+    )
+    return salted_left.join(salted_right, [key, "_salt"], how).drop("_salt")

@@ -19,7 +19,7 @@ from civicpulse.operators.prepare import (
     story_join,
     story_join_with_id,
 )
-from civicpulse.operators.sizing import spread
+from civicpulse.operators.sizing import skew_safe_join, spread
 from civicpulse.operators.scoring import LinearModels, linear_models, score_terms
 from civicpulse.schemas import SCORED_COLUMNS
 from civicpulse.tables import Tables
@@ -212,4 +212,4 @@ def _story_join_with_author(comments: DataFrame, submissions: DataFrame) -> Data
     s = submissions.select(
         F.col("id").alias("_story_id"), "title", F.col("score").alias("story_score")
     )
-    return c.join(s, "_story_id", "inner").drop("_story_id")
+    return skew_safe_join(c, s, "_story_id", "inner").drop("_story_id")

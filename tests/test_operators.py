@@ -255,3 +255,19 @@ def test_row_cap_is_repeatable(spark):
     a = [tuple(r) for r in R.row_cap(df.repartition(5), 10, ["id", "v"]).collect()]
     b = [tuple(r) for r in R.row_cap(df.repartition(3), 10, ["id", "v"]).collect()]
     assert a == b and len(a) == 10
+
+
+def test_skew_safe_join_equals_plain_join(spark):
+    from civicpulse.operators.sizing import hot_keys, skew_safe_join
+
+    left = spark.createDataFrame(
+        [("hot", i) for i in range(60)] + [(f"k{i}", i) for i in range(40)] + [(None, 0)],
+        "k string, v int",
+    )
+    right = spark.createDataFrame([("hot", "H"), ("k1", "A"), ("k2", "B"), ("zz", "Z")],
+                                  "k string, w string")
+    assert hot_keys(left, "k", 0.1) == ["hot"]
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        a = sorted(repr(tuple(r)) for r in skew_safe_join(left, right, "k", how, 0.1).collect())
+        b = sorted(repr(tuple(r)) for r in left.join(right, "k", how).collect())
+        assert a == b, how
