@@ -16,7 +16,7 @@ from civicpulse.plans.given_weights import CONTEXT, scored_with_given_weights
 from civicpulse.plans.training import train_and_save
 from civicpulse.schemas import SCORED_COLUMNS
 from civicpulse.sources.reports import write_report_csv
-from civicpulse.sources.snapshots import snapshot, write_snapshot
+from civicpulse.sources.snapshots import snapshot
 from civicpulse.tables import Tables
 
 

@@ -57,11 +57,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when `path` holds a finished Spark output (its _SUCCESS marker is present)."""
-    return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
-
-
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, jsrc = _fs(spark, src)
     if not fs.rename(jsrc, _jvm_path(spark, dst)):

@@ -271,3 +271,24 @@ def test_skew_safe_join_equals_plain_join(spark):
         a = sorted(repr(tuple(r)) for r in skew_safe_join(left, right, "k", how, 0.1).collect())
         b = sorted(repr(tuple(r)) for r in left.join(right, "k", how).collect())
         assert a == b, how
+
+
+def test_block_merge_rewrites_only_touched_blocks(spark, scratch):
+    from civicpulse.storage import BlockTable
+
+    cols = ["id", "retrieved_on", "body"]
+    root = f"{scratch}/blocks"
+    first = spark.createDataFrame(
+        [("aaaaaaa01", 1, "x"), ("aaaaaaa02", 1, "y"), ("zzzzzzz01", 1, "z")],
+        "id string, retrieved_on bigint, body string",
+    )
+    I.apply_comment_batch(spark, root, 0, first, cols)
+    before = BlockTable(spark, root).manifest()
+    assert len(before) == 2  # ids sharing their leading characters share a block
+    later = spark.createDataFrame([("zzzzzzz01", 5, "[deleted]")], "id string, retrieved_on bigint, body string")
+    I.apply_comment_batch(spark, root, 1, later, cols)
+    after = BlockTable(spark, root).manifest()
+    changed = [b for b in after if after[b] != before[b]]
+    assert len(changed) == 1
+    got = sorted(tuple(r) for r in I.current_comments(spark, root).collect())
+    assert got == [("aaaaaaa01", 1, "x"), ("aaaaaaa02", 1, "y"), ("zzzzzzz01", 5, "[deleted]")]
