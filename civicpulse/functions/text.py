@@ -88,26 +88,56 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def lowercase(text) -> Column:
+    """Rule 1: Unicode lower-casing."""
+    return F.lower(_col(text))
+
+
+def flatten_whitespace(text) -> Column:
+    """Rule 2: each newline and tab becomes one space."""
+    return F.translate(_col(text), "\n\t", "  ")
+
+
+def strip_urls(text) -> Column:
+    """Rule 3: delete ``http``, any number of ``s``, ``://`` and the rest up to white space."""
+    return F.regexp_replace(_col(text), F.lit(URL), F.lit(""))
+
+
+def strip_www(text) -> Column:
+    """Rule 4: delete ``www`` and the rest up to white space, even inside a word."""
+    return F.regexp_replace(_col(text), F.lit(WWW), F.lit(""))
+
+
+def blank_symbols(text) -> Column:
+    """Rule 5: every character but letters, digits, separators, - ' and ’ becomes a space."""
+    return F.regexp_replace(_col(text), F.lit(symbol_pattern()), F.lit(" "))
+
+
+def isolate_punctuation(text) -> Column:
+    """Pad every separator with spaces, so each becomes a token of its own."""
+    return F.regexp_replace(_col(text), F.lit(f"([{_SEP_CLASS}])"), F.lit(" $1 "))
+
+
 def clean_text(text) -> Column:
-    """Steps 1-5: lower-case, flatten white space, drop URLs and www links, blank symbols."""
-    c = F.lower(_col(text))
-    c = F.translate(c, "\n\t", "  ")
-    c = F.regexp_replace(c, F.lit(URL), F.lit(""))
-    c = F.regexp_replace(c, F.lit(WWW), F.lit(""))
-    return F.regexp_replace(c, F.lit(symbol_pattern()), F.lit(" "))
+    """Rules 1-5: lower-case, flatten white space, drop URLs and www links, blank symbols."""
+    return blank_symbols(strip_www(strip_urls(flatten_whitespace(lowercase(text)))))
 
 
 def _joined_tokens(cleaned: Column) -> Column:
     """All tokens joined with '_' (a character step 5 always removes)."""
-    padded = F.regexp_replace(cleaned, F.lit(f"([{_SEP_CLASS}])"), F.lit(" $1 "))
-    return F.regexp_replace(F.trim(padded), F.lit(" +"), F.lit("_"))
+    return F.regexp_replace(F.trim(isolate_punctuation(cleaned)), F.lit(" +"), F.lit("_"))
 
 
 def tokens(text) -> Column:
-    """Step 6: separators and word runs, in order."""
+    """Rule 6: separators and word runs, in order (the tokenizer)."""
     return F.regexp_extract_all(clean_text(text), F.lit(TOKEN_IN_TEXT), 0)
 
 
+def parsed_text(text) -> Column:
+    """All tokens, separators included, joined by single spaces."""
+    return F.translate(_joined_tokens(clean_text(text)), "_", " ")
+
+
 def unigrams_of_clean(cleaned: Column) -> Column:
     return F.regexp_extract_all(cleaned, F.lit(UNIGRAM_IN_TEXT), 0)
 

@@ -96,9 +96,19 @@ def binarize_labels(df: DataFrame, label_col: str = "labeldjt") -> DataFrame:
     )
 
 
+def scorable_comments(comments: DataFrame) -> DataFrame:
+    """Raw comment rows whose body may be scored.
+
+    Filtering the comments before the story join (rather than the joined rows after it)
+    keeps the predicate at the Parquet scan: the join salts hot keys with a random
+    number, and Catalyst does not move filters across such a projection.
+    """
+    return comments.where(scorable_body("body"))
+
+
 def filtered_corpus(comments: DataFrame, submissions: DataFrame) -> DataFrame:
     """Story-joined comments that can be scored, with the seven joined-corpus columns."""
-    return drop_unscorable(story_join(comments, submissions))
+    return story_join(scorable_comments(comments), submissions)
 
 
 def label_join(labels: DataFrame, comments: DataFrame) -> DataFrame:

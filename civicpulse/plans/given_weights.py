@@ -14,8 +14,8 @@ from civicpulse.functions.text import with_term_bag
 from civicpulse.operators import reports as R
 from civicpulse.operators.evaluation import class_counts, exact_auc
 from civicpulse.operators.prepare import (
-    drop_unscorable,
     labelled_training_set,
+    scorable_comments,
     story_join,
     story_join_with_id,
 )
@@ -54,7 +54,7 @@ def scored_with_given_weights(
 ) -> DataFrame:
     t = Tables(spark, folder)
     source = comments if comments is not None else t.comments
-    corpus = drop_unscorable(story_join(source, t.submissions))
+    corpus = story_join(scorable_comments(source), t.submissions)
     return score_corpus(corpus, given_models(t))
 
 
@@ -99,7 +99,7 @@ def flag_combination_counts(spark: SparkSession, folder: str) -> DataFrame:
 def story_rates_given_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Rates per story with its title and score; stories sharing a title stay apart."""
     t = Tables(spark, folder)
-    corpus = drop_unscorable(story_join_with_id(t.comments, t.submissions))
+    corpus = story_join_with_id(scorable_comments(t.comments), t.submissions)
     scored = score_corpus(corpus, given_models(t), extra=["story_id"])
     return R.rates(scored, "story_id", "title", "story_score")
 
@@ -192,7 +192,7 @@ def state_rate_intervals(spark: SparkSession, folder: str) -> DataFrame:
 def author_rates_given_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Rates per comment author, to show whether a few prolific accounts drive the shares."""
     t = Tables(spark, folder)
-    corpus = drop_unscorable(_story_join_with_author(t.comments, t.submissions))
+    corpus = _story_join_with_author(scorable_comments(t.comments), t.submissions)
     scored = score_corpus(corpus, given_models(t), extra=["author"])
     return R.rates(scored, "author")
 

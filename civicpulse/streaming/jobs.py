@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from civicpulse import schemas, storage
 from civicpulse.operators import quality as Q
-from civicpulse.operators.prepare import drop_unscorable, story_join
+from civicpulse.operators.prepare import scorable_comments, story_join
 from civicpulse.operators.scoring import LinearModels
 from civicpulse.plans import incremental as I
 
@@ -64,7 +64,7 @@ def stream_quarantine(spark: SparkSession, source: str, out_dir: str,
 def _scored_batch(batch: DataFrame, submissions: DataFrame, models: LinearModels) -> DataFrame:
     from civicpulse.plans.given_weights import score_corpus
 
-    return score_corpus(drop_unscorable(story_join(batch, submissions)), models)
+    return score_corpus(story_join(scorable_comments(batch), submissions), models)
 
 
 def stream_scored_comments(spark: SparkSession, source: str, submissions: DataFrame,

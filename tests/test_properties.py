@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 
 from civicpulse.functions import text as tx
 from civicpulse.operators.model import assign_split
+from civicpulse.operators.prepare import filtered_corpus
 from civicpulse.plans import given_weights, scored
 from tests.textspec import SEPS, ngrams, tokens
 from tests.textspec import term_bag as spec_term_bag
@@ -68,11 +69,9 @@ def test_hot_paths_run_without_python_workers(spark, small_dir):
         given_weights.score_with_given_weights(spark, small_dir),
         given_weights.state_rates_given_weights(spark, small_dir),
         scored.corpus_with_terms(
-            given_weights.drop_unscorable(
-                given_weights.story_join(
-                    spark.read.parquet(f"{small_dir}/comments.parquet"),
-                    spark.read.parquet(f"{small_dir}/submissions.parquet"),
-                )
+            filtered_corpus(
+                spark.read.parquet(f"{small_dir}/comments.parquet"),
+                spark.read.parquet(f"{small_dir}/submissions.parquet"),
             )
         ),
     ):

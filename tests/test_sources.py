@@ -87,3 +87,13 @@ def test_snapshot_refuses_overwrite_and_round_trips_arrays(spark, scratch):
     reordered = spark.createDataFrame([("a", ["y", "x"]), ("a", ["x", "y"]), ("b", [])], "k string, t array<string>")
     assert multiset_fingerprint(reordered) != multiset_fingerprint(df)
     assert storage.exists(spark, path)
+
+
+def test_publish_keeps_a_replaced_output(spark, scratch):
+    target = f"{scratch}/out"
+    storage.publish(spark, lambda tmp: spark.range(3).write.parquet(tmp), target)
+    storage.publish(spark, lambda tmp: spark.range(5).write.parquet(tmp), target, overwrite=True)
+    assert spark.read.parquet(target).count() == 5
+    kept = [n for n in storage.list_names(spark, scratch) if n.startswith("out.replaced-")]
+    assert len(kept) == 1 and spark.read.parquet(f"{scratch}/{kept[0]}").count() == 3
+    assert not [n for n in storage.list_names(spark, scratch) if ".inprogress-" in n]
