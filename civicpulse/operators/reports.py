@@ -250,3 +250,19 @@ def with_intervals(report: DataFrame) -> DataFrame:
         pos_lo.alias("pos_low"), pos_hi.alias("pos_high"),
         neg_lo.alias("neg_low"), neg_hi.alias("neg_high"),
     )
+
+
+def region_map_normalised(regions: DataFrame, scored: DataFrame) -> DataFrame:
+    """As :func:`region_map`, but a flair matches a region after trimming surrounding
+    spaces and lower-casing both, so ``' upper calica '`` counts for ``Upper Calica``."""
+    flair = F.lower(F.trim(F.col("state")))
+    by_flair = rates(scored.withColumn("_flair", flair), "_flair")
+    mapped = mapped_regions(regions).select("name", F.lower(F.col("name")).alias("_flair"))
+    return mapped.join(by_flair, "_flair", "left").select(
+        "name",
+        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
+        "average_pos",
+        "average_neg",
+        map_intensity("average_pos").alias("intensity_pos"),
+        map_intensity("average_neg").alias("intensity_neg"),
+    )

@@ -381,3 +381,11 @@ _FILTERED_WITH_AUTHOR = """
 AUTHOR_RATES_GIVEN_WEIGHTS = f"""
     SELECT author, {_RATES} FROM ({scored_from(_FILTERED_WITH_AUTHOR, ', c.author')})
     GROUP BY author"""
+
+NORMALISED_REGION_RATE_MAP = f"""
+    SELECT r.name, coalesce(s.rows, 0) AS rows, s.average_pos, s.average_neg,
+           1 - sqrt(s.average_pos) AS intensity_pos, 1 - sqrt(s.average_neg) AS intensity_neg
+    FROM regions r
+    LEFT JOIN (SELECT lower(trim(state)) AS flair, {_RATES} FROM ({SCORED}) GROUP BY 1) s
+      ON s.flair = lower(r.name)
+    WHERE NOT r.excluded"""

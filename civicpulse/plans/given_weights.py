@@ -213,3 +213,9 @@ def _story_join_with_author(comments: DataFrame, submissions: DataFrame) -> Data
         F.col("id").alias("_story_id"), "title", F.col("score").alias("story_score")
     )
     return skew_safe_join(c, s, "_story_id", "inner").drop("_story_id")
+
+
+def normalised_region_rate_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Map data with flairs matched to regions after trimming and lower-casing."""
+    t = Tables(spark, folder)
+    return R.region_map_normalised(t.regions, scored_with_given_weights(spark, folder))

@@ -56,6 +56,8 @@ JOBS = {
     "weekly_rates": (given_weights.weekly_rates_given_weights, X.WEEKLY_RATES_GIVEN_WEIGHTS),
     "state_rate_intervals": (given_weights.state_rate_intervals, X.STATE_RATE_INTERVALS),
     "author_rates": (given_weights.author_rates_given_weights, X.AUTHOR_RATES_GIVEN_WEIGHTS),
+    "normalised_region_rate_map": (given_weights.normalised_region_rate_map,
+                                   X.NORMALISED_REGION_RATE_MAP),
 }
 
 
