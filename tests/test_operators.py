@@ -12,7 +12,7 @@ from civicpulse.plans import incremental as I
 
 
 def comments_frame(spark, rows):
-    """Comment rows given as dicts; unspecified columns are NULL."""
+    """Made-up comment rows for the tests, given as dicts; unspecified columns are NULL."""
     names = [f.name for f in schemas.COMMENTS.fields]
     return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], schemas.COMMENTS)
 

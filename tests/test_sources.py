@@ -30,6 +30,7 @@ def test_json_ingest_keeps_every_row(spark, scratch):
     src = f"{scratch}/raw/comments.json"
     write_lines(src, [json.dumps(r, ensure_ascii=False) for r in RECORDS])
     labels = f"{scratch}/raw/labels.csv"
+    # Made-up label rows, with the padding and dirty values real label files carry.
     write_lines(labels, ["Input_id,labeldem,labelgop,labeldjt", "a1,0,0, 1", "a2,,x,-1 ", "a2,,x,-1 "])
     out = dumps.ingest(spark, {"comments": ("json", src), "labeled_data": ("csv", labels)},
                        f"{scratch}/snap")
@@ -46,6 +47,7 @@ def test_json_ingest_keeps_every_row(spark, scratch):
 
 def test_broken_lines_are_quarantined(spark, scratch):
     good = [json.dumps(r, ensure_ascii=False) for r in RECORDS]
+    # Deliberately broken lines, made up for the test: a truncated record and junk.
     lines = [good[0], good[0][: len(good[0]) // 2], "", good[1], good[2], "{not json"]
     write_lines(f"{scratch}/broken.json", lines)
     parts = dumps.read_json_with_quarantine(spark, f"{scratch}/broken.json", schemas.COMMENTS,
