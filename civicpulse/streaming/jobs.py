@@ -15,14 +15,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civicpulse import schemas, storage
+from civicpulse.schemas import SCORED_COLUMNS
 from civicpulse.operators import quality as Q
 from civicpulse.operators.prepare import scorable_comments, story_join
 from civicpulse.operators.scoring import LinearModels
 from civicpulse.plans import incremental as I
 
 
+SCORED_SCHEMA = T.StructType(
+    [T.StructField(c, t) for c, t in zip(SCORED_COLUMNS, [
+        T.StringType(), T.LongType(), T.StringType(), T.StringType(), T.LongType(),
+        T.LongType(), T.DoubleType(), T.DoubleType(), T.IntegerType(), T.IntegerType(),
+    ])]
+)
+
+
 def comment_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
     """Comments arriving as Parquet files in `source`, oldest file first."""
     return (
@@ -80,6 +90,8 @@ def stream_scored_comments(spark: SparkSession, source: str, submissions: DataFr
                         .write.parquet(tmp), target)
 
     _run(comment_stream(spark, source).writeStream.foreachBatch(apply), checkpoint)
+    if not storage.exists(spark, batches):
+        return spark.createDataFrame([], SCORED_SCHEMA)
     return spark.read.parquet(batches).drop("batch")
 
 
@@ -91,6 +103,10 @@ def _stream_counts(spark: SparkSession, source: str, submissions: DataFrame,
 
     _run(comment_stream(spark, source).writeStream.foreachBatch(apply), checkpoint)
     counts = I.current_table(spark, root)
+    if counts is None:
+        key_type = "date" if key == "day" else "string"
+        counts = spark.createDataFrame(
+            [], f"{key} {key_type}, rows bigint, pos_rows bigint, neg_rows bigint")
     return I.rates_from_counts(counts, key)
 
 
@@ -124,6 +140,10 @@ def stream_comment_snapshot(spark: SparkSession, source: str, root: str, checkpo
         I.apply_comment_batch(spark, root, batch_id, batch, columns)
 
     _run(comment_stream(spark, source).writeStream.foreachBatch(apply), checkpoint)
-    return I.current_comments(spark, root)
+    current = I.current_comments(spark, root)
+    if current is None:
+        fields = {f.name: f for f in schemas.COMMENTS.fields}
+        return spark.createDataFrame([], T.StructType([fields[c] for c in columns]))
+    return current
 
 

@@ -73,3 +73,16 @@ def test_restarted_streams_neither_lose_nor_repeat(spark, small_dir, scratch):
 
     states = jobs.stream_state_rates(spark, glob, t.submissions, models, f"{scratch}/st", f"{scratch}/stc")
     same(states, R.state_rates(scored_with_given_weights(spark, small_dir)))
+
+
+def test_empty_stream_gives_empty_results(spark, small_dir, scratch):
+    t = Tables(spark, small_dir)
+    models = given_models(t)
+    src = f"{scratch}/src"
+    t.comments.limit(0).write.parquet(f"{src}/p0")
+    glob = f"{src}/*"
+    assert jobs.stream_scored_comments(spark, glob, t.submissions, models, f"{scratch}/s", f"{scratch}/sc").count() == 0
+    assert jobs.stream_daily_rates(spark, glob, t.submissions, models, f"{scratch}/d", f"{scratch}/dc").count() == 0
+    cols = ["id", "body", "retrieved_on"]
+    snap = jobs.stream_comment_snapshot(spark, glob, f"{scratch}/c", f"{scratch}/cc", cols)
+    assert snap.count() == 0 and snap.columns == cols
