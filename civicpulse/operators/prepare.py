@@ -5,11 +5,11 @@
 * :func:`label_join` pairs hand labels with their comments for training.
 * :func:`filter_loss_audit` and :func:`orphan_stories` make the row losses visible.
 
-Story and label joins go through :func:`~civicpulse.operators.sizing.skew_safe_join`:
-keys holding a large share of the rows (a megathread, a comment crawled many times) are
-salted over many shuffle partitions and only their few matching rows on the other side
-are copied per salt; the join itself is whatever Catalyst picks (broadcast when the other
-side is small at run time, otherwise sort-merge).
+Story and label joins go through :func:`~civicpulse.operators.sizing.skew_safe_join`: a
+small other side (counted first) is broadcast, so no shuffle can skew; otherwise keys
+holding a large share of the rows (a megathread, a comment crawled many times) are salted
+over many shuffle partitions and only their few matching rows on the other side are copied
+per salt.
 """
 
 from __future__ import annotations

@@ -50,11 +50,18 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
     return [r[key] for r in rows]
 
 
+# A join side up to this many rows is broadcast: it is then shipped whole to every task
+# and the join needs no shuffle at all, so no key can skew it.
+JOIN_BROADCAST_ROWS = 500_000
+
+
 def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
-                   share: float | None = HOT_SHARE, fanout: int | None = None) -> DataFrame:
+                   share: float | None = HOT_SHARE, fanout: int | None = None,
+                   broadcast_rows: int = JOIN_BROADCAST_ROWS) -> DataFrame:
     """Equi-join on `key` where a few left keys may carry a large share of the rows.
 
-    Rows of hot keys get a random salt in ``[0, fanout)`` and the (few) right rows of hot
+    A right side of at most `broadcast_rows` rows (counted first) is broadcast.  Beyond
+    that, rows of hot keys get a random salt in ``[0, fanout)`` and the (few) right rows of hot
     keys are copied once per salt; every other row has salt 0.  Joining on (key, salt)
     spreads each hot key over `fanout` shuffle partitions while the big side is read once.
     Any salt finds all right rows of its key, so the result is exactly the plain join
@@ -63,6 +70,8 @@ def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "inne
     if share is None or left.isStreaming:
         # A stream cannot be counted ahead; each micro-batch is joined as it comes.
         return left.join(right, key, how)
+    if right.count() <= broadcast_rows:
+        return left.join(F.broadcast(right), key, how)
     hot = hot_keys(left.select(key), key, share)
     if not hot:
         return left.join(right, key, how)

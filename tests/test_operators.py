@@ -268,7 +268,8 @@ def test_skew_safe_join_equals_plain_join(spark):
                                   "k string, w string")
     assert hot_keys(left, "k", 0.1) == ["hot"]
     for how in ("inner", "left", "left_semi", "left_anti"):
-        a = sorted(repr(tuple(r)) for r in skew_safe_join(left, right, "k", how, 0.1).collect())
+        salted = skew_safe_join(left, right, "k", how, 0.1, broadcast_rows=0)
+        a = sorted(repr(tuple(r)) for r in salted.collect())
         b = sorted(repr(tuple(r)) for r in left.join(right, "k", how).collect())
         assert a == b, how
 
