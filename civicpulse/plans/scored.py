@@ -114,44 +114,44 @@ def publish_sentiment_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_bundle_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Score with the bundle as trained and as reloaded in a fresh session; count
+    """Score with the bundle as trained and as reloaded in a fresh session; count the
     rows whose probability differs by more than 1e-12 or whose flag differs."""
-    out_dir = storage.scratch_dir(spark, "roundtrip")
-    bundle_path, _ = train_and_save(spark, folder, out_dir)
-    fresh = spark.newSession()
     from pyspark.ml import PipelineModel
+    from pyspark.ml.functions import vector_to_array
 
-    reloaded = PipelineModel.read().session(fresh).load(bundle_path)
+    out_dir = storage.scratch_dir(spark, "roundtrip")
+    bundle_path, _ = train_and_save(spark, folder, out_dir)
     original = M.load_bundle(bundle_path)
+    # A fresh session shares nothing with this one but the cluster and the saved files.
+    reloaded = PipelineModel.read().session(spark.newSession()).load(bundle_path)
     t = Tables(spark, folder)
     vectors = snapshot(
         vectorise(original, corpus_with_terms(filtered_corpus(t.comments, t.submissions))),
         f"{out_dir}/vectorised_corpus",
     )
+    a_models = M.bundle_parts(original)[1]
     b_models = M.bundle_parts(reloaded)[1]
-    for polarity, m in b_models.items():
+    both = vectors
+    for polarity in M.TARGETS:
         short = M.SHORT[polarity]
-        m.setRawPredictionCol(f"b_raw_{short}").setProbabilityCol(
-            f"b_probability_{short}").setPredictionCol(f"b_prediction_{short}")
-    from pyspark.ml.functions import vector_to_array
-
-    both = b_models["negative"].transform(b_models["positive"].transform(
-        M.bundle_parts(original)[1]["negative"].transform(
-            M.bundle_parts(original)[1]["positive"].transform(vectors))))
-    rows = []
-    for polarity in ("positive", "negative"):
+        b = b_models[polarity]
+        b.setRawPredictionCol(f"b_raw_{short}").setProbabilityCol(f"b_probability_{short}")
+        b.setPredictionCol(f"b_prediction_{short}")
+        both = b.transform(a_models[polarity].transform(both))
+    parts = []
+    for polarity in M.TARGETS:
         short = M.SHORT[polarity]
         pa = vector_to_array(F.col(f"probability_{short}")).getItem(1)
         pb = vector_to_array(F.col(f"b_probability_{short}")).getItem(1)
-        ta = M.bundle_parts(original)[1][polarity].getThreshold()
-        tb = b_models[polarity].getThreshold()
-        differs = (F.abs(pa - pb) > 1e-12) | ((pa > ta) != (pb > tb))
-        rows.append(both.agg(
+        flag_a = pa > a_models[polarity].getThreshold()
+        flag_b = pb > b_models[polarity].getThreshold()
+        differs = (F.abs(pa - pb) > 1e-12) | (flag_a != flag_b)
+        parts.append(both.agg(
             F.lit(polarity).alias("model"),
             F.count(F.lit(1)).alias("rows_scored"),
             F.count(F.when(differs, 1)).alias("rows_differing"),
         ))
-    return rows[0].unionByName(rows[1])
+    return parts[0].unionByName(parts[1])
 
 
 def write_report_csvs(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
