@@ -26,38 +26,33 @@ SARCASM_TAG = "/s"
 QUOTE_MARK = "&gt"
 
 
-def story_join(comments: DataFrame, submissions: DataFrame) -> DataFrame:
-    """The joined corpus: one row per comment row whose story exists, repeats kept."""
+def story_join(comments: DataFrame, submissions: DataFrame, keep_story_id: bool = False,
+               extra: tuple = ()) -> DataFrame:
+    """The joined corpus: one row per comment row whose story exists, repeats kept.
+
+    With `keep_story_id` the story id is kept as ``story_id`` (first column); `extra`
+    names further comment columns to carry along (after the corpus columns).
+    """
     c = comments.select(
-        strip_id_prefix("link_id").alias("_story_id"),
+        strip_id_prefix("link_id").alias("story_id"),
         F.col("created_utc").alias("time_created"),
         F.col("score").alias("comments_score"),
         F.col("author_flair_text").alias("state"),
         F.col("id").alias("comments_id"),
         F.col("body").alias("comments_body"),
+        *extra,
     )
     s = submissions.select(
-        F.col("id").alias("_story_id"),
-        F.col("title"),
-        F.col("score").alias("story_score"),
+        F.col("id").alias("story_id"), "title", F.col("score").alias("story_score")
     )
-    return skew_safe_join(c, s, "_story_id", "inner").select(*JOINED_CORPUS_COLUMNS)
+    joined = skew_safe_join(c, s, "story_id", "inner")
+    head = ["story_id"] if keep_story_id else []
+    return joined.select(*head, *JOINED_CORPUS_COLUMNS, *extra)
 
 
 def story_join_with_id(comments: DataFrame, submissions: DataFrame) -> DataFrame:
     """As :func:`story_join`, keeping the story id as ``story_id``."""
-    c = comments.select(
-        strip_id_prefix("link_id").alias("story_id"),
-        F.col("created_utc").alias("time_created"),
-        F.col("score").alias("comments_score"),
-        F.col("author_flair_text").alias("state"),
-        F.col("id").alias("comments_id"),
-        F.col("body").alias("comments_body"),
-    )
-    s = submissions.select(
-        F.col("id").alias("story_id"), "title", F.col("score").alias("story_score")
-    )
-    return skew_safe_join(c, s, "story_id", "inner").select("story_id", *JOINED_CORPUS_COLUMNS)
+    return story_join(comments, submissions, keep_story_id=True)
 
 
 def scorable_body(body_col: str = "comments_body"):

@@ -19,7 +19,7 @@ from civicpulse.operators.prepare import (
     story_join,
     story_join_with_id,
 )
-from civicpulse.operators.sizing import skew_safe_join, spread
+from civicpulse.operators.sizing import spread
 from civicpulse.operators.scoring import LinearModels, linear_models, score_terms
 from civicpulse.schemas import SCORED_COLUMNS
 from civicpulse.tables import Tables
@@ -192,29 +192,11 @@ def state_rate_intervals(spark: SparkSession, folder: str) -> DataFrame:
 def author_rates_given_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Rates per comment author, to show whether a few prolific accounts drive the shares."""
     t = Tables(spark, folder)
-    corpus = _story_join_with_author(scorable_comments(t.comments), t.submissions)
+    corpus = story_join(scorable_comments(t.comments), t.submissions, extra=("author",))
     scored = score_corpus(corpus, given_models(t), extra=["author"])
     return R.rates(scored, "author")
 
 
-def _story_join_with_author(comments: DataFrame, submissions: DataFrame) -> DataFrame:
-    from civicpulse.functions.scalar import strip_id_prefix
-
-    c = comments.select(
-        strip_id_prefix("link_id").alias("_story_id"),
-        F.col("created_utc").alias("time_created"),
-        F.col("score").alias("comments_score"),
-        F.col("author_flair_text").alias("state"),
-        F.col("id").alias("comments_id"),
-        F.col("body").alias("comments_body"),
-        "author",
-    )
-    s = submissions.select(
-        F.col("id").alias("_story_id"), "title", F.col("score").alias("story_score")
-    )
-    return skew_safe_join(c, s, "_story_id", "inner").drop("_story_id")
-
-
 def normalised_region_rate_map(spark: SparkSession, folder: str) -> DataFrame:
     """Map data with flairs matched to regions after trimming and lower-casing."""
     t = Tables(spark, folder)
