@@ -41,14 +41,23 @@ def write_report_csv(df: DataFrame, path: str, overwrite: bool = False) -> str:
     return storage.publish(df.sparkSession, write, path, overwrite=overwrite)
 
 
+# Marker for NULL on read that no report value contains.  With it, an empty field reads
+# as NULL while a quoted empty field ("") reads as the empty string, as written.
+_NO_SUCH_VALUE = "\u0000"
+
+
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read every part file of a CSV report folder with a declared schema."""
+    """Read every part file of a CSV report folder with a declared schema.
+
+    NULL (written as an empty field) and the empty string (written as ``""``) stay apart.
+    """
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", _NO_SUCH_VALUE)
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )

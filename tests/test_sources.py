@@ -66,7 +66,8 @@ def test_schema_inference(spark, scratch):
 
 def test_report_csv_round_trip(spark, scratch):
     df = spark.createDataFrame(
-        [(" Spaced ", 2, 0.5, None), (None, 1, 1.0, 0.0), ("a,b\"c", 3, 0.25, 0.75)],
+        [(" Spaced ", 2, 0.5, None), (None, 1, 1.0, 0.0), ("a,b\"c", 3, 0.25, 0.75),
+         ("", 4, 0.0, 1.0)],
         REPORT_SCHEMAS["state"],
     )
     path = f"{scratch}/state"
