@@ -266,3 +266,18 @@ def region_map_normalised(regions: DataFrame, scored: DataFrame) -> DataFrame:
         map_intensity("average_pos").alias("intensity_pos"),
         map_intensity("average_neg").alias("intensity_neg"),
     )
+
+
+def title_term_rates(scored: DataFrame, title_col: str = "title") -> DataFrame:
+    """Rates per word of the story title: each scored comment counts once for every
+    distinct title unigram of its story, so topics can be compared by comment sentiment.
+
+    Words come from the same normaliser as comment text.  The explode is an outer one
+    (see the term-bag notes) and the aggregation is partial on the map side, so a word
+    shared by most titles is no hot spot.
+    """
+    from civicpulse.functions.text import clean_text, unigrams_of_clean
+
+    words = F.array_distinct(unigrams_of_clean(clean_text(title_col)))
+    exploded = scored.select(F.explode_outer(words).alias("term"), "positive", "negative")
+    return rates(exploded.where(F.col("term").isNotNull()), "term")

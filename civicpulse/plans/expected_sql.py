@@ -389,3 +389,9 @@ NORMALISED_REGION_RATE_MAP = f"""
     LEFT JOIN (SELECT lower(trim(state)) AS flair, {_RATES} FROM ({SCORED}) GROUP BY 1) s
       ON s.flair = lower(r.name)
     WHERE NOT r.excluded"""
+
+STORY_TITLE_TERM_RATES = f"""
+    SELECT term, {_RATES}
+    FROM (SELECT unnest(list_distinct(uni)) AS term, positive, negative
+          FROM ({with_bags(f'({SCORED})', 'title')}))
+    GROUP BY term"""

@@ -201,3 +201,8 @@ def normalised_region_rate_map(spark: SparkSession, folder: str) -> DataFrame:
     """Map data with flairs matched to regions after trimming and lower-casing."""
     t = Tables(spark, folder)
     return R.region_map_normalised(t.regions, scored_with_given_weights(spark, folder))
+
+
+def story_title_term_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Positive and negative rates per word of the story title, under the given models."""
+    return R.title_term_rates(scored_with_given_weights(spark, folder))

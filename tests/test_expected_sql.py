@@ -58,6 +58,7 @@ JOBS = {
     "author_rates": (given_weights.author_rates_given_weights, X.AUTHOR_RATES_GIVEN_WEIGHTS),
     "normalised_region_rate_map": (given_weights.normalised_region_rate_map,
                                    X.NORMALISED_REGION_RATE_MAP),
+    "story_title_term_rates": (given_weights.story_title_term_rates, X.STORY_TITLE_TERM_RATES),
 }
 
 
