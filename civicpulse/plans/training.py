@@ -71,28 +71,52 @@ def _metrics_frame(spark: SparkSession, rows: list[tuple], fields: list[tuple])
 
 
 def train(prepared: Prepared, params: TrainingParams):
-    """Choose the penalty by cross-validation when the grid offers a choice, refit on the
-    whole train half and return (bundle, per-model held-out metrics).
-
-    With a single grid value cross-validation cannot change the choice, so its fits are
-    skipped; the refit is the same model either way.
+    """Cross-validate each polarity's model on the train half (folds from the id hash),
+    keep the best penalty, refit on the whole train half and return
+    (bundle, per-model metrics: split sizes, vocabulary size, mean fold AUC, test AUC).
     """
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+
     vectors = prepared.vectors
     train_half = vectors.where(F.col("split") == "train")
     test_half = vectors.where(F.col("split") == "test")
-    chosen = {}
+    fold_rows = {r["fold"]: r["n"] for r in
+                 train_half.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
+    every_fold_used = all(fold_rows.get(k, 0) > 0 for k in range(params.folds))
+    models, cv_auc = {}, {}
     for polarity, target in M.TARGETS.items():
-        if len(params.reg_grid) > 1:
-            grid = M.grid_search(train_half, target, params.reg_grid, params.max_iter, params.folds)
-            chosen[polarity] = next(r["reg"] for r in grid if r["chosen"])
+        data = M.with_label(train_half, target)
+        n1, n0 = class_counts(data, "label")
+        if every_fold_used and n1 > 0 and n0 > 0:
+            lr = M.logistic(max_iter=params.max_iter)
+            grid = ParamGridBuilder().addGrid(
+                lr.regParam, [float(r) for r in params.reg_grid]).build()
+            cv = CrossValidator(
+                estimator=lr,
+                estimatorParamMaps=grid,
+                evaluator=BinaryClassificationEvaluator(labelCol="label", numBins=0),
+                numFolds=params.folds,
+                foldCol="fold",
+                parallelism=params.folds,
+            )
+            cv_model = cv.fit(data)
+            model = cv_model.bestModel
+            cv_auc[polarity] = max(cv_model.avgMetrics)
         else:
-            chosen[polarity] = float(params.reg_grid[0])
-    models = {}
-    for polarity in M.TARGETS:
-        models.update(
-            M.fit_polarity_pair(train_half, chosen[polarity], params.max_iter,
-                                {polarity: M.TARGETS[polarity]})
-        )
+            # Too few labelled rows for every fold (or one class only): the fold loop below
+            # scores empty or one-class folds as missing instead of failing.
+            grid = M.grid_search(train_half, target, params.reg_grid, params.max_iter,
+                                 params.folds)
+            best = next(r for r in grid if r["chosen"])
+            model = M.logistic(best["reg"], params.max_iter).fit(data)
+            cv_auc[polarity] = best["mean_auc"]
+        short = M.SHORT[polarity]
+        model.setRawPredictionCol(f"raw_{short}")
+        model.setProbabilityCol(f"probability_{short}")
+        model.setPredictionCol(f"prediction_{short}")
+        model.setThreshold(M.THRESHOLDS[polarity])
+        models[polarity] = model
     bundle = M.make_bundle(prepared.terms, models)
     train_rows = train_half.count()
     test_rows = test_half.count()
@@ -103,6 +127,7 @@ def train(prepared: Prepared, params: TrainingParams):
         metrics.append({
             "model": polarity, "train_rows": train_rows, "test_rows": test_rows,
             "class1_test_rows": n1, "vocabulary_size": len(prepared.terms),
+            "cv_auc": cv_auc[polarity],
             "test_auc": exact_auc(p, "_p", "label", (n1, n0)),
         })
     return bundle, metrics
