@@ -8,8 +8,6 @@ threshold, so saving and loading it needs no side files.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
@@ -124,27 +122,6 @@ def grid_search(train: DataFrame, target_col: str, grid, max_iter: int = MAX_ITE
     return rows
 
 
-@dataclass
-class TrainResult:
-    bundle: PipelineModel
-    metrics: list = field(default_factory=list)
-
-
-def fit_polarity_pair(train: DataFrame, reg: float = REG_PARAM, max_iter: int = MAX_ITER,
-                      targets=TARGETS) -> dict:
-    """One fitted logistic model per polarity on the vectorised `train` rows."""
-    models = {}
-    for polarity, target_col in targets.items():
-        model = logistic(reg, max_iter).fit(with_label(train, target_col))
-        short = SHORT[polarity]
-        model.setRawPredictionCol(f"raw_{short}")
-        model.setProbabilityCol(f"probability_{short}")
-        model.setPredictionCol(f"prediction_{short}")
-        model.setThreshold(THRESHOLDS[polarity])
-        models[polarity] = model
-    return models
-
-
 def make_bundle(vocab_terms: list[str], models: dict) -> PipelineModel:
     """Vectoriser plus both models, each with its threshold, as one pipeline model."""
     return PipelineModel([
