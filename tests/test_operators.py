@@ -293,3 +293,12 @@ def test_block_merge_rewrites_only_touched_blocks(spark, scratch):
     assert len(changed) == 1
     got = sorted(tuple(r) for r in I.current_comments(spark, root).collect())
     assert got == [("aaaaaaa01", 1, "x"), ("aaaaaaa02", 1, "y"), ("zzzzzzz01", 5, "[deleted]")]
+
+
+def test_local_day_follows_daylight_saving(spark):
+    summer = int(datetime.datetime(2025, 7, 1, 4, 30, tzinfo=datetime.timezone.utc).timestamp())
+    winter = int(datetime.datetime(2025, 12, 1, 4, 30, tzinfo=datetime.timezone.utc).timestamp())
+    df = spark.createDataFrame([(summer,), (winter,)], "t bigint")
+    got = [r[0] for r in df.select(S.local_day("t", "America/New_York")).collect()]
+    # 04:30 UTC is 00:30 under daylight saving (UTC-4) but 23:30 the day before in winter (UTC-5).
+    assert got == [datetime.date(2025, 7, 1), datetime.date(2025, 11, 30)]
