@@ -57,6 +57,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    fs, jpath = _fs(spark, path)
+    if not fs.mkdirs(jpath):
+        raise IOError(f"could not create {path}")
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, jsrc = _fs(spark, src)
     if not fs.rename(jsrc, _jvm_path(spark, dst)):
