@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civicpulse.llm.bloom import BloomFilter
 from civicpulse.llm.components import components
 from civicpulse.llm.tables import row_key, stored, utf8
 from civicpulse.llm.words import mix, seeds, shingle_set
@@ -177,7 +178,10 @@ def _verified(docs: DataFrame, signed: DataFrame, id_col: str, text_col: str, wi
         "cluster", "node", "row", "block",
         F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
     )
+    # Only the texts of clustered documents are shuffled, and a few that pass by chance.
+    clustered = BloomFilter(member.count()).fill(member.select("row"))
     texts = docs.select(row_key(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
+    texts = texts.where(clustered.passes(F.col("row")))
 
     def compare(tile: pa.Table) -> pa.Table:
         nodes = tile["node"].to_numpy()

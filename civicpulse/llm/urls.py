@@ -13,17 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicpulse.llm.bloom import BITS_PER_KEY, MOST_BITS, BloomFilter
 from civicpulse.llm.tables import stored
-from civicpulse.llm.words import mix, seeds
-
-BITS_PER_KEY = 10
-HASHES = 7
-# 128 MB for each filter, enough for 100 million keys.
-MOST_BITS = 1 << 30
 
 
 def host(url: Column) -> Column:
@@ -63,40 +57,6 @@ def candidate_keys(host: Column, path: Column, shape: RuleShape) -> Column:
     return F.flatten(F.transform(hosts, lambda h: F.transform(lengths, lambda n: F.concat(h, path.substr(F.lit(1), n)))))
 
 
-class BloomFilter:
-    """A Bloom filter over 64-bit key hashes."""
-
-    def __init__(self, level: int, keys: int):
-        self.level = level
-        self.size = max(64, -(-keys * BITS_PER_KEY // 64) * 64)
-        if self.size > MOST_BITS:
-            raise ValueError(f"{keys} keys need a filter of {self.size} bits; the most is {MOST_BITS}")
-        self.bits = np.zeros(self.size // 64, np.uint64)
-
-    def places(self, hashes: np.ndarray) -> np.ndarray:
-        salts = seeds(HASHES, start=1 + 100 * (self.level + 1))
-        return mix(hashes[:, None] ^ salts) % np.uint64(self.size)
-
-    def holds(self, hashes: np.ndarray) -> np.ndarray:
-        at = self.places(hashes)
-        return (self.bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).all(axis=1)
-
-    def fill(self, hashes: DataFrame) -> BloomFilter:
-        """Add a table of hashes; only words of the filter reach the driver, one for each at most."""
-
-        def words(batches):
-            for batch in batches:
-                at = self.places(batch.column(0).to_numpy().view(np.uint64)).ravel()
-                word, back = np.unique(at >> np.uint64(6), return_inverse=True)
-                value = np.zeros(len(word), np.uint64)
-                np.bitwise_or.at(value, back, np.uint64(1) << (at & np.uint64(63)))
-                yield pa.RecordBatch.from_pydict({"word": word.view(np.int64), "value": value.view(np.int64)})
-
-        rows = hashes.mapInArrow(words, "word bigint, value bigint").groupBy("word").agg(F.bit_or("value")).toPandas()
-        self.bits[rows.iloc[:, 0].to_numpy(np.int64)] = rows.iloc[:, 1].to_numpy(np.int64).view(np.uint64)
-        return self
-
-
 @dataclass
 class Cascade:
     """Exact membership in a list for all keys it was built over."""
@@ -127,14 +87,15 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     filters: list[BloomFilter] = []
     encoded = inside
     while n := encoded.count():
-        bloom = BloomFilter(len(filters), n).fill(encoded)
+        if n * BITS_PER_KEY > MOST_BITS:
+            raise ValueError(f"{n} keys are too many for a filter that every task holds")
+        bloom = BloomFilter(n, salt=len(filters)).fill(encoded)
         filters.append(bloom)
-        passes = F.pandas_udf(lambda h, b=bloom: pd.Series(b.holds(h.to_numpy().view(np.uint64))), "boolean")
         if outside is None:
             keys = universe.where("key is not null").select(F.xxhash64("key").alias("h"))
-            rest = keys.where(passes("h")).distinct().join(inside, "h", "left_anti")
+            rest = keys.where(bloom.passes(F.col("h"))).distinct().join(inside, "h", "left_anti")
         else:
-            rest = outside.where(passes("h"))
+            rest = outside.where(bloom.passes(F.col("h")))
         outside, encoded = encoded, stored(rest, "passed")
     return Cascade(filters)
 
