@@ -14,8 +14,6 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicpulse.operators.sizing import broadcast_if_bounded
-
 MIN_DF = 10
 MAX_TERMS = 262_144
 
@@ -75,19 +73,22 @@ def non_null_bag(df: DataFrame, terms_col: str = "terms") -> DataFrame:
 
 
 def active_indices(
-    df: DataFrame, terms_col: str, vocab: DataFrame, keep: list[str], out_col: str = "active"
+    df: DataFrame, terms_col: str, terms: list[str], keep: list[str], out_col: str = "active"
 ) -> DataFrame:
-    """`keep` columns plus the ascending distinct vocabulary indices found in each row.
+    """`keep` columns plus the ascending distinct indices in `terms` of each row's terms.
 
-    Distinct terms are exploded and matched against the size-checked vocabulary by a
-    broadcast join, then gathered back per row; a row without known terms gets ``[]``.
+    A row without known terms gets ``[]``.
     """
-    keyed = df.select(*keep, terms_col).withColumn("_row", F.monotonically_increasing_id())
-    exploded = keyed.select(
-        "_row", *keep, F.explode_outer(F.array_distinct(F.col(terms_col))).alias("_term")
-    )
-    v = broadcast_if_bounded(vocab.select(F.col("term").alias("_term"), "idx"))
-    grouped = exploded.join(v, "_term", "left").groupBy("_row", *keep).agg(
-        F.array_sort(F.collect_list("idx")).alias(out_col)
-    )
-    return grouped.drop("_row")
+    bags = non_null_bag(df.select(*keep, terms_col), terms_col)
+    if not terms:
+        return bags.select(*keep, F.array().cast("array<int>").alias(out_col))
+    vectors = vectorizer(terms, terms_col, "_found").transform(bags)
+    return vectors.select(*keep, F.unwrap_udt("_found").getField("indices").alias(out_col))
+
+
+def dropped_terms(bags: DataFrame, kept: int, terms_col: str = "terms", min_df: int = MIN_DF,
+                  max_terms: int = MAX_TERMS) -> int:
+    """How many qualifying terms a vocabulary of `kept` terms had no room for."""
+    if kept < max_terms:
+        return 0
+    return term_frequencies(bags, terms_col).where(F.col("df") >= min_df).count() - kept

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicpulse.operators.evaluation import class_counts, exact_auc
+from civicpulse.functions.scalar import class_probability
+from civicpulse.operators.evaluation import exact_auc
 from civicpulse.operators.features import non_null_bag, vectorizer
 
 SPLIT_SEED = 42
@@ -42,22 +42,6 @@ def assign_split(df: DataFrame, id_col: str = "Input_id", seed: int = SPLIT_SEED
     ).withColumn("fold", (F.col("_h") % F.lit(folds)).cast("int")).drop("_h")
 
 
-def train_test_split(df: DataFrame, id_col: str = "Input_id", seed: int = SPLIT_SEED):
-    """(train, test) halves by the id hash; both polarities use the same halves."""
-    split = assign_split(df, id_col, seed)
-    return split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
-
-
-def model_input(df: DataFrame, target: str | None = None,
-                context: tuple = ("id", "time_created", "title", "state", "comments_score",
-                                  "story_score")) -> DataFrame:
-    """The training shape ``(features, label)`` for a target column, or with no target
-    the scoring shape: the context columns plus ``features``."""
-    if target is not None:
-        return df.select("features", F.col(target).cast("double").alias("label"))
-    return df.select(*[c for c in context if c in df.columns], "features")
-
-
 def logistic(reg: float = REG_PARAM, max_iter: int = MAX_ITER, label_col: str = "label",
              features_col: str = "features") -> LogisticRegression:
     """Binary logistic regression with an intercept and an L2 penalty on standardised features."""
@@ -74,7 +58,7 @@ def with_label(df: DataFrame, target_col: str) -> DataFrame:
 def class1_probability(model: LogisticRegressionModel, df: DataFrame, out_col: str) -> DataFrame:
     scored = model.transform(df)
     prob_col = model.getProbabilityCol()
-    return scored.withColumn(out_col, vector_to_array(F.col(prob_col)).getItem(1))
+    return scored.withColumn(out_col, class_probability(prob_col))
 
 
 def fit_and_auc(train: DataFrame, target_col: str, reg: float, max_iter: int):
@@ -89,20 +73,18 @@ def cross_validate(train: DataFrame, target_col: str, reg: float = REG_PARAM,
                    max_iter: int = MAX_ITER, folds: int = FOLDS) -> list[dict]:
     """Per fold k: fit on rows with fold != k, AUC on rows with fold = k; then a refit row."""
     data = with_label(train, target_col)
-    out = []
+
+    sizes = {(r["fold"], r["label"]): r["count"] for r in data.groupBy("fold", "label").count().collect()}
+    rows, out = sum(sizes.values()), []
     for k in range(folds):
-        fit_part = data.where(F.col("fold") != k)
-        valid_part = data.where(F.col("fold") == k)
-        fit_rows = fit_part.count()
-        valid_rows = valid_part.count()
-        n1, n0 = class_counts(fit_part, "label")
-        if n1 == 0 or n0 == 0 or valid_rows == 0:
-            auc = None
-        else:
-            model = logistic(reg, max_iter).fit(fit_part)
+        valid_rows, auc = sum(n for (fold, _), n in sizes.items() if fold == k), None
+        classes = {label for fold, label in sizes if fold != k}
+        if len(classes) == 2 and valid_rows:
+            model = logistic(reg, max_iter).fit(data.where(F.col("fold") != k))
+            valid_part = data.where(F.col("fold") == k)
             auc = exact_auc(class1_probability(model, valid_part, "_p"), "_p", "label")
-        out.append({"fold": k, "fit_rows": fit_rows, "valid_rows": valid_rows, "auc": auc})
-    out.append({"fold": None, "fit_rows": data.count(), "valid_rows": 0, "auc": None})
+        out.append({"fold": k, "fit_rows": rows - valid_rows, "valid_rows": valid_rows, "auc": auc})
+    out.append({"fold": None, "fit_rows": rows, "valid_rows": 0, "auc": None})
     return out
 
 
@@ -142,8 +124,8 @@ def score_with_bundle(bundle: PipelineModel, df: DataFrame, keep: list[str],
     _, models = bundle_parts(bundle)
     data = non_null_bag(df.select(*keep, F.col(terms_col).alias("terms")), "terms")
     scored = bundle.transform(data)
-    p_pos = vector_to_array(F.col("probability_pos")).getItem(1)
-    p_neg = vector_to_array(F.col("probability_neg")).getItem(1)
+    p_pos = class_probability("probability_pos")
+    p_neg = class_probability("probability_neg")
     return scored.select(*keep, p_pos.alias("p_pos"), p_neg.alias("p_neg")).withColumn(
         "positive", (F.col("p_pos") > models["positive"].getThreshold()).cast("int")
     ).withColumn(

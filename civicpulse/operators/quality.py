@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicpulse.functions.scalar import is_usable_label, strip_space
+from civicpulse.operators.sizing import broadcast_if_bounded
 
 # Reasons a raw comment row is quarantined, in the order they are checked.
 REASONS = ("null_id", "bad_link", "null_body", "null_time")
@@ -33,9 +34,8 @@ def tag_comments(comments: DataFrame) -> DataFrame:
 def label_report(labels: DataFrame, comments: DataFrame, target: str = "labeldjt") -> DataFrame:
     """Per Input_id: label rows, usable target rows, distinct usable targets, comment found.
 
-    Labels are aggregated per id first.  Comment existence is a semi join of those ids
-    against the comment ids (the label side is the small one and can be broadcast), so
-    the comment ids are never de-duplicated as a whole.
+    Labels are aggregated per id first.  Their ids are broadcast to the comments if they
+    are small enough, so only comments that have a label are shuffled.
     """
     usable = is_usable_label(target)
     per_id = labels.groupBy("Input_id").agg(
@@ -44,8 +44,9 @@ def label_report(labels: DataFrame, comments: DataFrame, target: str = "labeldjt
         F.count_distinct(F.when(usable, strip_space(target))).alias("target_values"),
     )
     found = (
-        per_id.select("Input_id")
-        .join(comments.select(F.col("id").alias("Input_id")), "Input_id", "left_semi")
+        comments.select(F.col("id").alias("Input_id"))
+        .join(broadcast_if_bounded(per_id.select("Input_id")), "Input_id", "left_semi")
+        .distinct()
         .withColumn("_found", F.lit(True))
     )
     return per_id.join(found, "Input_id", "left").select(

@@ -96,9 +96,15 @@ def all_reports(scored: DataFrame) -> DataFrame:
         .when(F.col("_gid") == 13, F.col("cs_s"))
         .when(F.col("_gid") == 14, F.col("ss_s"))
     )
-    return grouped.select(
+    found = grouped.select(
         report.alias("report"), value.alias("group_value"), "rows", "average_pos", "average_neg"
     )
+    # Without scored rows there is no overall group either; its row of zero comments is added.
+    none = scored.sparkSession.createDataFrame([("overall", None, 0, None, None)], found.schema)
+    return found.unionByName(none).groupBy("report", "group_value").agg(
+        F.sum("rows").alias("rows"), F.max("average_pos").alias("average_pos"),
+        F.max("average_neg").alias("average_neg"),
+    )
 
 
 def split_reports(long_table: DataFrame) -> dict[str, DataFrame]:
@@ -185,27 +191,6 @@ def mapped_regions(regions: DataFrame) -> DataFrame:
     return regions.where(~F.col("excluded"))
 
 
-def row_cap(df: DataFrame, n: int, order_by: list[str] | None = None) -> DataFrame:
-    """Keep `n` rows: the first `n` in `order_by` order (repeatable), or any `n` rows.
-
-    Only the sort keys matter for which rows are kept, so callers should project the
-    frame down to the columns they need first.
-    """
-    if order_by:
-        return df.orderBy(*order_by).limit(n)
-    return df.limit(n)
-
-
-def capped_rates(scored: DataFrame, n: int, order_by: list[str]) -> DataFrame:
-    """Overall rates over the first `n` rows in a repeatable order; the cap is applied once.
-
-    The rows are narrowed to the sort keys and flags before the top-n, so each task's
-    top-n buffer holds only a few numbers and short ids per row.
-    """
-    narrow = scored.select(*order_by, "positive", "negative")
-    return rates(row_cap(narrow, n, order_by))
-
-
 def clean_report_dates(report: DataFrame, key_col: str = "day") -> DataFrame:
     """Parse text ``yyyyMMdd`` keys of an imported daily report; drop keys that are no date."""
     from civicpulse.functions.scalar import parse_day_key
@@ -272,12 +257,17 @@ def title_term_rates(scored: DataFrame, title_col: str = "title") -> DataFrame:
     """Rates per word of the story title: each scored comment counts once for every
     distinct title unigram of its story, so topics can be compared by comment sentiment.
 
-    Words come from the same normaliser as comment text.  The explode is an outer one
-    (see the term-bag notes) and the aggregation is partial on the map side, so a word
-    shared by most titles is no hot spot.
+    Words come from the same normaliser as comment text.  Flags are added up per title
+    first, so each title is split once however many comments it has.
     """
     from civicpulse.functions.text import clean_text, unigrams_of_clean
 
     words = F.array_distinct(unigrams_of_clean(clean_text(title_col)))
-    exploded = scored.select(F.explode_outer(words).alias("term"), "positive", "negative")
-    return rates(exploded.where(F.col("term").isNotNull()), "term")
+    titles = scored.groupBy(title_col).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("positive").alias("pos"), F.sum("negative").alias("neg")
+    )
+    exploded = titles.select(F.explode_outer(words).alias("term"), "n", "pos", "neg")
+    return exploded.where(F.col("term").isNotNull()).groupBy("term").agg(
+        F.sum("n").alias("rows"), (F.sum("pos") / F.sum("n")).alias("average_pos"),
+        (F.sum("neg") / F.sum("n")).alias("average_neg"),
+    )

@@ -4,20 +4,20 @@ A model is an intercept, a decision threshold and a weight per term.  For a comm
 ``z = intercept + sum(weight of each distinct bag term the model lists)``,
 ``p = 1 / (1 + exp(-z))`` and the flag is ``p > threshold``.
 
-The plan: each row gets a row key, its distinct terms are exploded, joined to the
-(size-checked, broadcast) term dictionary and summed back per row.  Explode, join and
-partial aggregation run in one pipelined stage; the only exchange carries one small
-record per comment, keyed by a unique row key, so it cannot skew.
+The terms of a row are looked up by a vectoriser over the models' terms, which every task
+holds; weights are multiplied and added within the row, so scoring needs no shuffle.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicpulse.operators.sizing import broadcast_if_bounded
+from civicpulse.operators.features import non_null_bag, vectorizer
 
 POLARITIES = ("positive", "negative")
 SHORT = {"positive": "pos", "negative": "neg"}
@@ -51,20 +51,45 @@ def linear_models(model_terms: DataFrame, model_heads: DataFrame) -> LinearModel
     )
 
 
-def term_sums(df: DataFrame, terms_col: str, models: LinearModels, keep: list[str]) -> DataFrame:
-    """``keep`` columns plus ``z_pos``/``z_neg``: weight sums over each row's distinct terms.
+# A dictionary up to this many terms is handed to every task.
+MAX_LOCAL_TERMS = 1_000_000
+
+
+def term_sums(df: DataFrame, terms_col: str, models: LinearModels, keep: list[str],
+              max_local_terms: int = MAX_LOCAL_TERMS) -> DataFrame:
+    """``keep`` columns plus ``_sum_pos``/``_sum_neg``: weight sums over each row's distinct terms.
 
     Every input row yields exactly one output row (repeats kept); a NULL or empty bag
-    sums to 0.
+    sums to 0.  Larger dictionaries than `max_local_terms` are joined instead.
     """
+    weights = models.weights.where(F.col("term").isNotNull())
+    known = weights.limit(max_local_terms + 1).collect()
+    if len(known) > max_local_terms:
+        return _joined_term_sums(df, terms_col, weights, keep)
+    if not known:
+        return df.select(*keep, F.lit(0.0).alias("_sum_pos"), F.lit(0.0).alias("_sum_neg"))
+    found = vectorizer([r["term"] for r in known], terms_col, "_found").transform(
+        non_null_bag(df.select(*keep, terms_col), terms_col))
+    for short in SHORT.values():
+        scale = ElementwiseProduct(
+            scalingVec=Vectors.dense([r[f"w_{short}"] or 0.0 for r in known]),
+            inputCol="_found", outputCol=f"_weights_{short}",
+        )
+        found = scale.transform(found)
+
+    def total(short: str):
+        values = F.unwrap_udt(f"_weights_{short}").getField("values")
+        return F.aggregate(values, F.lit(0.0), lambda x, w: x + w).alias(f"_sum_{short}")
+
+    return found.select(*keep, total("pos"), total("neg"))
+
+
+def _joined_term_sums(df: DataFrame, terms_col: str, weights: DataFrame, keep: list[str]) -> DataFrame:
     keyed = df.select(*keep, terms_col).withColumn("_row", F.monotonically_increasing_id())
     exploded = keyed.select(
         "_row", *keep, F.explode_outer(F.array_distinct(F.col(terms_col))).alias("_term")
     )
-    weights = broadcast_if_bounded(
-        models.weights.withColumnRenamed("term", "_term"),
-    )
-    joined = exploded.join(weights, "_term", "left")
+    joined = exploded.join(weights.withColumnRenamed("term", "_term"), "_term", "left")
     return joined.groupBy("_row", *keep).agg(
         F.coalesce(F.sum("w_pos"), F.lit(0.0)).alias("_sum_pos"),
         F.coalesce(F.sum("w_neg"), F.lit(0.0)).alias("_sum_neg"),

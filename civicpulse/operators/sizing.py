@@ -5,18 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dictionary side up to this many rows is shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# A join side up to this many bytes is shipped whole to every task: the join then needs no
+# shuffle at all, so no key can skew it.
+BROADCAST_BYTES = 64 << 20
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark `df` for broadcast when it holds at most `max_rows` rows.
+def data_bytes(df: DataFrame) -> int:
+    """About how many bytes the rows of `df` take: text lengths plus 16 for every value."""
+    texts = [F.coalesce(F.octet_length(F.col(f"`{c}`")), F.lit(0)) for c, t in df.dtypes if t in ("string", "binary")]
+    row = sum(texts, F.lit(16 * len(df.columns)))
+    return df.agg(F.sum(row.cast("bigint"))).first()[0] or 0
+
+
+def broadcast_if_bounded(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark `df` for broadcast when its rows take at most `max_bytes`.
 
     Larger tables are returned unmarked, so the join falls back to a shuffle join (and
     adaptive execution may still broadcast it if the runtime size turns out small).
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if data_bytes(df) <= max_bytes else df
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -32,11 +39,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-# A join key holding more than this share of the left rows is treated as hot.
-HOT_SHARE = 0.01
+# A key with more rows than this many average partitions hold is treated as hot.
+HOT_PARTITIONS = 3
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
+def hot_keys(df: DataFrame, key: str, share: float) -> list:
     """Keys holding more than `share` of the rows of `df` (at most 1/share of them).
 
     Counting reads only the key column and aggregates partially on the map side, so a
@@ -50,33 +57,28 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
     return [r[key] for r in rows]
 
 
-# A join side up to this many rows is broadcast: it is then shipped whole to every task
-# and the join needs no shuffle at all, so no key can skew it.
-JOIN_BROADCAST_ROWS = 500_000
-
-
 def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
-                   share: float | None = HOT_SHARE, fanout: int | None = None,
-                   broadcast_rows: int = JOIN_BROADCAST_ROWS) -> DataFrame:
+                   share: float | None = None, fanout: int | None = None,
+                   max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Equi-join on `key` where a few left keys may carry a large share of the rows.
 
-    A right side of at most `broadcast_rows` rows (counted first) is broadcast.  Beyond
-    that, rows of hot keys get a random salt in ``[0, fanout)`` and the (few) right rows of hot
+    A right side of at most `max_bytes` (measured first) is broadcast.  Beyond that, rows
+    of hot keys (more than `share` of all; by default, more than a few partitions' worth) get a random salt in ``[0, fanout)`` and the (few) right rows of hot
     keys are copied once per salt; every other row has salt 0.  Joining on (key, salt)
     spreads each hot key over `fanout` shuffle partitions while the big side is read once.
     Any salt finds all right rows of its key, so the result is exactly the plain join
     (inner, left, left semi or left anti) whichever salt a row draws, also on a retry.
     """
-    if share is None or left.isStreaming:
+    if left.isStreaming:
         # A stream cannot be counted ahead; each micro-batch is joined as it comes.
         return left.join(right, key, how)
-    if right.count() <= broadcast_rows:
+    if data_bytes(right) <= max_bytes:
         return left.join(F.broadcast(right), key, how)
-    hot = hot_keys(left.select(key), key, share)
-    if not hot:
-        return left.join(right, key, how)
     if fanout is None:
         fanout = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = hot_keys(left.select(key), key, min(0.5, HOT_PARTITIONS / fanout) if share is None else share)
+    if not hot:
+        return left.join(right, key, how)
     is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
     salted_left = left.withColumn(
         "_salt", F.when(is_hot, F.floor(F.rand(17) * fanout).cast("int")).otherwise(F.lit(0))

@@ -4,15 +4,17 @@
   keeps one fixed-size register array, so the exchange is tiny whatever the corpus size.
 * :func:`frequent_terms` finds every term whose document frequency is at least
   ``2·e·N`` and none below ``e·N``, each with an estimate within ``e·N`` of the truth.
-  Each task counts the distinct terms of its own rows and keeps only those present in
-  at least ``e·n`` of its ``n`` rows (lossy counting per partition).  A dropped count is
-  below ``e·n``, so summed over partitions the estimate falls short by less than ``e·N``;
+  Each task counts the distinct terms of its own rows and, every ``2/e`` rows, forgets
+  those that are still rare (lossy counting), so its memory is bounded too.  In the end it keeps
+  terms in at least ``e·n/2`` of its ``n`` rows.  Both steps lose less than ``e·n/2`` of a
+  count, so summed over partitions the estimate falls short by less than ``e·N``;
   and each task emits at most ``(terms per row) / e`` entries, so the shuffle and the
   final aggregation are bounded no matter how large the corpus grows.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 import pandas as pd
@@ -34,13 +36,20 @@ def approx_distinct_terms(bags: DataFrame, terms_col: str = "terms", rsd: float
 def _partition_counter(error: float):
     def run(batches):
         counts: Counter = Counter()
-        rows = 0
+        missed: dict[str, int] = {}  # how often a term may have been counted and forgotten
+        rows, step, width = 0, 0, math.ceil(2 / error)
         for pdf in batches:
-            rows += len(pdf)
-            terms = pdf["t"].explode().dropna()
-            if len(terms):
-                counts.update(terms.value_counts().to_dict())
-        floor = error * rows
+            for start in range(0, len(pdf), width):
+                part = pdf["t"].iloc[start : start + width]
+                rows += len(part)
+                found = part.explode().dropna().value_counts().to_dict()
+                missed.update((t, step) for t in found if t not in counts)
+                counts.update(found)
+                if rows // width > step:
+                    step = rows // width
+                    for t in [t for t, c in counts.items() if c + missed[t] <= step]:
+                        del counts[t], missed[t]
+        floor = error * rows / 2
         kept = [(t, c) for t, c in counts.items() if c >= floor]
         yield pd.DataFrame({"term": [t for t, _ in kept], "df_local": [c for _, c in kept]})
 

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicpulse.functions import text as tx
 from civicpulse.operators import prepare as P
-from civicpulse.operators.features import active_indices, fit_vocabulary, term_frequencies
+from civicpulse.operators.features import (
+    active_indices,
+    fit_vocabulary,
+    term_frequencies,
+    vocabulary_terms,
+)
 from civicpulse.operators.sizing import spread
 from civicpulse.operators.sketches import DEFAULT_ERROR, approx_distinct_terms, frequent_terms
 from civicpulse.tables import Tables
@@ -80,5 +85,5 @@ def vectorize_comments(spark: SparkSession, folder: str) -> DataFrame:
     """Filtered comments as the ascending vocabulary indices their text contains."""
     from civicpulse.plans.training import training_rows
 
-    vocab = fit_vocabulary(training_rows(spark, folder))
-    return active_indices(corpus_bags(spark, folder), "terms", vocab, ["comments_id"])
+    terms = vocabulary_terms(fit_vocabulary(training_rows(spark, folder)))
+    return active_indices(corpus_bags(spark, folder), "terms", terms, ["comments_id"])

@@ -258,11 +258,6 @@ STORY_RATES_GIVEN_WEIGHTS = f"""
     FROM ({scored_from(_FILTERED_WITH_STORY, ', c.story_id')})
     GROUP BY story_id, title, story_score"""
 
-CAPPED_RATES_GIVEN_WEIGHTS = f"""
-    SELECT {_RATES} FROM (
-      SELECT * FROM ({SCORED})
-      ORDER BY id, time_created, comments_score, p_pos, p_neg LIMIT 1000)"""
-
 DAILY_SERIES_FOR_PLOT = f"""
     SELECT day AS date, average_pos AS Positive, average_neg AS Negative
     FROM ({DAILY_RATES_GIVEN_WEIGHTS}) ORDER BY date"""

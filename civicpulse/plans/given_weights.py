@@ -22,6 +22,8 @@ from civicpulse.operators.prepare import (
 from civicpulse.operators.sizing import spread
 from civicpulse.operators.scoring import LinearModels, linear_models, score_terms
 from civicpulse.schemas import SCORED_COLUMNS
+from civicpulse.sources.snapshots import snapshot
+from civicpulse.storage import scratch_dir
 from civicpulse.tables import Tables
 
 CONTEXT = ["id", "time_created", "title", "state", "comments_score", "story_score"]
@@ -104,20 +106,15 @@ def story_rates_given_weights(spark: SparkSession, folder: str) -> DataFrame:
     return R.rates(scored, "story_id", "title", "story_score")
 
 
-def capped_rates_given_weights(spark: SparkSession, folder: str, n: int = 2_000_000) -> DataFrame:
-    """Overall rates over the first `n` scored rows in a repeatable order."""
-    scored = scored_with_given_weights(spark, folder)
-    order = ["id", "time_created", "comments_score", "p_pos", "p_neg"]
-    return R.capped_rates(scored, n, order)
-
-
 def daily_series_for_plot(spark: SparkSession, folder: str) -> DataFrame:
     return R.daily_series(R.daily_rates(scored_with_given_weights(spark, folder)))
 
 
 def score_scatter_series(spark: SparkSession, folder: str) -> DataFrame:
-    scored = scored_with_given_weights(spark, folder)
-    return R.score_scatter(R.story_score_rates(scored), R.comment_score_rates(scored))
+    """Rates per story score and per comment score, from one pass over the comments."""
+    reports = R.all_reports(scored_with_given_weights(spark, folder))
+    parts = R.split_reports(snapshot(reports, scratch_dir(spark, "score_reports")))
+    return R.score_scatter(parts["story_score"], parts["comment_score"])
 
 
 def region_rate_map(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,12 +125,13 @@ def region_rate_map(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_scored(spark: SparkSession, folder: str, fraction: float, seed: int) -> DataFrame:
     """Scored rows of a Bernoulli sample of the comments.
 
-    Sampling at the scan keeps each comment independently with probability `fraction`
-    and leaves the unsampled rows unread by the join and the text work.  The same seed
-    over the same files gives the same sample.
+    A hash of the seed and the crawled row decides, so the same seed gives the same sample
+    however the files are split (and repeated rows share their draw).  Rows that are left
+    out reach neither the join nor the text work.
     """
     t = Tables(spark, folder)
-    sample = t.comments.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64(F.lit(seed), "id", "retrieved_on"), F.lit(1 << 30))
+    sample = t.comments.where(draw < int(fraction * (1 << 30)))
     return scored_with_given_weights(spark, folder, comments=sample)
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 
 from civicpulse.functions.scalar import utc_day
 from civicpulse.operators.quality import latest_per_id
-from civicpulse.storage import BlockTable, VersionedTable
+from civicpulse.sources.snapshots import snapshot
+from civicpulse.storage import BlockTable, VersionedTable, scratch_dir
 
 DAILY_COUNTS = T.StructType(
     [
@@ -63,18 +64,20 @@ def rates_from_counts(counts: DataFrame, key: str = "day") -> DataFrame:
 
 
 def update_daily_report(spark: SparkSession, root: str, version: int, scored_batch: DataFrame,
-                        key: str = "day", counts_fn=daily_counts) -> bool:
+                        key: str = "day", counts_fn=daily_counts,
+                        source: str = "batches") -> bool:
     """Fold one batch of scored rows into the stored per-key counts as one atomic commit.
 
-    Returns False (and changes nothing) when `version` was already applied.
+    Returns False (and changes nothing) when batch `version` of `source` was already
+    applied.  The batch's few counts are stored first, so its rows are scored once.
     """
     table = VersionedTable(spark, root)
-    if table.has(version):
+    if table.has(version, source):
         return False
-    batch = counts_fn(scored_batch)
+    batch = snapshot(counts_fn(scored_batch), scratch_dir(spark, "batch_counts"))
     stored = table.read()
     merged = batch if stored is None else merge_counts(stored, batch, key)
-    return table.commit(version, merged)
+    return table.commit(version, merged, source)
 
 
 # Ids are sequential base-36 numbers: dropping the last BLOCK_DIGITS characters groups
@@ -93,23 +96,23 @@ def id_block(key: str = "id", digits: int = BLOCK_DIGITS):
 
 
 def apply_comment_batch(spark: SparkSession, root: str, version: int, batch: DataFrame,
-                        columns: list[str], key: str = "id") -> bool:
+                        columns: list[str], key: str = "id", source: str = "batches") -> bool:
     """Upsert one crawl batch into the current-comment table as one atomic commit.
 
     An unknown id is inserted; a stored row is replaced only by a strictly later crawl.
     Only the id blocks the batch touches are read and rewritten: new comments and
     re-crawls of recent ones fall into the newest blocks, so older blocks are left alone.
-    Returns False (a no-op) when this batch was already merged.
+    Returns False (a no-op) when this batch of `source` was already merged.
     """
     table = BlockTable(spark, root)
-    if table.has(version):
+    if table.has(version, source):
         return False
     incoming = batch.select(*columns)
     # One entry per touched block; bounded by the number of blocks, not by rows.
     touched = {r[0] for r in incoming.select(id_block(key)).distinct().collect()}
     stored = table.read(schema=incoming.schema, blocks=touched)
     merged = latest_per_id(incoming if stored is None else stored.unionByName(incoming), key)
-    return table.commit(version, merged.withColumn("_block", id_block(key)), "_block")
+    return table.commit(version, merged.withColumn("_block", id_block(key)), "_block", source)
 
 
 def current_table(spark: SparkSession, root: str) -> DataFrame | None:

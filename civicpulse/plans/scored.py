@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpulse import storage
+from civicpulse.functions.scalar import class_probability
 from civicpulse.functions.text import with_term_bag
 from civicpulse.operators import model as M
 from civicpulse.operators import reports as R
@@ -30,19 +32,17 @@ def corpus_with_terms(corpus: DataFrame) -> DataFrame:
 
 def vectorise(bundle, bags: DataFrame) -> DataFrame:
     vec, _ = M.bundle_parts(bundle)
-    return vec.transform(bags)
+    return vec.transform(bags).drop("terms")
 
 
 def score_vectors(bundle, vectors: DataFrame) -> DataFrame:
     """Apply the two logistic models of `bundle` to already vectorised rows."""
     _, models = M.bundle_parts(bundle)
     scored = models["negative"].transform(models["positive"].transform(vectors))
-    from pyspark.ml.functions import vector_to_array
-
     return scored.select(
         *CONTEXT,
-        vector_to_array(F.col("probability_pos")).getItem(1).alias("p_pos"),
-        vector_to_array(F.col("probability_neg")).getItem(1).alias("p_neg"),
+        class_probability("probability_pos").alias("p_pos"),
+        class_probability("probability_neg").alias("p_neg"),
     ).withColumn(
         "positive", (F.col("p_pos") > models["positive"].getThreshold()).cast("int")
     ).withColumn(
@@ -68,7 +68,7 @@ def score_corpus_with_bundle(spark: SparkSession, corpus: DataFrame, bundle_path
 
 def trained_scored(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or storage.scratch_dir(spark, "study")
-    bundle_path, _ = train_and_save(spark, folder, out_dir)
+    bundle_path, _, _ = train_and_save(spark, folder, out_dir)
     t = Tables(spark, folder)
     corpus = filtered_corpus(t.comments, t.submissions)
     return score_corpus_with_bundle(spark, corpus, bundle_path, out_dir)
@@ -84,18 +84,14 @@ def learned_state_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_reports(scored: DataFrame, out_dir: str, overwrite: bool = False,
-                    resume: bool = False, cap: int | None = None) -> DataFrame:
+                    resume: bool = False) -> DataFrame:
     """All five reports from one aggregation: a long table plus one CSV folder each.
 
-    An optional row `cap` keeps the first `cap` scored rows by id (a repeatable order)
-    and is applied once, so all five reports see the same rows.  With `resume`, outputs
-    that already exist complete are kept and only missing ones are written (each output
-    is published atomically, so "exists" means complete).
+    With `resume`, outputs that already exist complete are kept and only missing ones are
+    written (each output is published atomically, so "exists" means complete).
     """
     spark = scored.sparkSession
     table_path = f"{out_dir}/report_table"
-    if cap is not None:
-        scored = R.row_cap(scored, cap, ["id", "time_created", "comments_score", "p_pos", "p_neg"])
     if resume and storage.exists(spark, table_path):
         long = spark.read.parquet(table_path)
     else:
@@ -113,45 +109,33 @@ def publish_sentiment_reports(spark: SparkSession, folder: str) -> DataFrame:
     return publish_reports(trained_scored(spark, folder, out_dir), out_dir)
 
 
+def bundle_differences(bags: DataFrame, one, other) -> DataFrame:
+    """Per model: rows scored, and rows whose probability differs by more than 1e-12 between
+    two bundles or whose flag differs.  Each bundle vectorises the term bags itself."""
+    both, parts = bags, []
+    for name, bundle in (("one", one), ("other", other)):
+        vec, models = M.bundle_parts(bundle.copy())
+        both = vec.setOutputCol(f"{name}_features").transform(both)
+        for polarity, model in models.items():
+            model.setFeaturesCol(f"{name}_features").setPredictionCol(f"{name}_{polarity}_class")
+            model.setRawPredictionCol(f"{name}_{polarity}_raw").setProbabilityCol(f"{name}_{polarity}")
+            both = model.transform(both)
+    for polarity in M.TARGETS:
+        p, q = (class_probability(f"{name}_{polarity}") for name in ("one", "other"))
+        flags = (M.bundle_parts(b)[1][polarity].getThreshold() for b in (one, other))
+        differs = (F.abs(p - q) > 1e-12) | ((p > next(flags)) != (q > next(flags)))
+        parts += [F.struct(F.lit(polarity).alias("model"), F.count(F.lit(1)).alias("rows_scored"),
+                           F.count(F.when(differs, 1)).alias("rows_differing"))]
+    return both.agg(F.array(*parts).alias("parts")).select(F.inline("parts"))
+
+
 def model_bundle_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Score with the bundle as trained and as reloaded in a fresh session; count the
-    rows whose probability differs by more than 1e-12 or whose flag differs."""
-    from pyspark.ml import PipelineModel
-    from pyspark.ml.functions import vector_to_array
-
-    out_dir = storage.scratch_dir(spark, "roundtrip")
-    bundle_path, _ = train_and_save(spark, folder, out_dir)
-    original = M.load_bundle(bundle_path)
+    """Score with the bundle as trained and as reloaded in a fresh session, and compare."""
+    path, trained, _ = train_and_save(spark, folder, storage.scratch_dir(spark, "roundtrip"))
     # A fresh session shares nothing with this one but the cluster and the saved files.
-    reloaded = PipelineModel.read().session(spark.newSession()).load(bundle_path)
+    reloaded = PipelineModel.read().session(spark.newSession()).load(path)
     t = Tables(spark, folder)
-    vectors = snapshot(
-        vectorise(original, corpus_with_terms(filtered_corpus(t.comments, t.submissions))),
-        f"{out_dir}/vectorised_corpus",
-    )
-    a_models = M.bundle_parts(original)[1]
-    b_models = M.bundle_parts(reloaded)[1]
-    both = vectors
-    for polarity in M.TARGETS:
-        short = M.SHORT[polarity]
-        b = b_models[polarity]
-        b.setRawPredictionCol(f"b_raw_{short}").setProbabilityCol(f"b_probability_{short}")
-        b.setPredictionCol(f"b_prediction_{short}")
-        both = b.transform(a_models[polarity].transform(both))
-    parts = []
-    for polarity in M.TARGETS:
-        short = M.SHORT[polarity]
-        pa = vector_to_array(F.col(f"probability_{short}")).getItem(1)
-        pb = vector_to_array(F.col(f"b_probability_{short}")).getItem(1)
-        flag_a = pa > a_models[polarity].getThreshold()
-        flag_b = pb > b_models[polarity].getThreshold()
-        differs = (F.abs(pa - pb) > 1e-12) | (flag_a != flag_b)
-        parts.append(both.agg(
-            F.lit(polarity).alias("model"),
-            F.count(F.lit(1)).alias("rows_scored"),
-            F.count(F.when(differs, 1)).alias("rows_differing"),
-        ))
-    return parts[0].unionByName(parts[1])
+    return bundle_differences(corpus_with_terms(filtered_corpus(t.comments, t.submissions)), trained, reloaded)
 
 
 def write_report_csvs(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -169,39 +153,6 @@ def write_report_csvs(spark: SparkSession, folder: str, out_dir: str | None = No
     return spark.createDataFrame(counts, "report string, rows_written bigint")
 
 
-def unordered_row_cap_reports(spark: SparkSession, folder: str, cap: int = 2_000_000) -> DataFrame:
-    """Nine rate queries, each over its own arbitrary first `cap` scored rows.
-
-    This reproduces the original study's capped reports; the uncapped reports are the
-    ones to use for analysis.
-    """
-    scored = trained_scored(spark, folder)
-    day = R.with_day(scored)
-    specs = [
-        ("overall_pos", None, "positive"), ("overall_neg", None, "negative"),
-        ("state_pos", "state", "positive"), ("state_neg", "state", "negative"),
-        ("day_pos", "day", "positive"),
-        ("comment_score_neg", "comments_score", "negative"),
-        ("comment_score_pos", "comments_score", "positive"),
-        ("story_score_neg", "story_score", "negative"),
-        ("story_score_pos", "story_score", "positive"),
-    ]
-    parts = []
-    for name, key, flag in specs:
-        capped = day.limit(cap)
-        if key is None:
-            agg = capped.agg(F.avg(flag).alias("rate")).select(
-                F.lit(name).alias("query"), F.lit(None).cast("string").alias("group_value"), "rate")
-        else:
-            agg = capped.groupBy(key).agg(F.avg(flag).alias("rate")).select(
-                F.lit(name).alias("query"), F.col(key).cast("string").alias("group_value"), "rate")
-        parts.append(agg)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def learned_term_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The coefficient of every vocabulary term in each trained model (on standardised
     features MLlib reports coefficients on the original 0/1 scale), with the intercept.
@@ -210,8 +161,8 @@ def learned_term_weights(spark: SparkSession, folder: str) -> DataFrame:
     most the vocabulary cap, so they are turned into a table there.
     """
     out_dir = storage.scratch_dir(spark, "term_weights")
-    bundle_path, _ = train_and_save(spark, folder, out_dir)
-    vec, models = M.bundle_parts(M.load_bundle(bundle_path))
+    _, bundle, _ = train_and_save(spark, folder, out_dir)
+    vec, models = M.bundle_parts(bundle)
     terms = vec.vocabulary
     rows = []
     for polarity, model in models.items():

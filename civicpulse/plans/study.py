@@ -21,7 +21,7 @@ from civicpulse import schemas, storage
 from civicpulse.operators.prepare import drop_unscorable, story_join
 from civicpulse.plans.scored import publish_reports, score_corpus_with_bundle
 from civicpulse.plans.training import TrainingParams, train_and_save
-from civicpulse.sources.dumps import read_json_dump, read_label_csv
+from civicpulse.sources.dumps import ingest_json, read_label_csv
 from civicpulse.sources.snapshots import write_snapshot
 from civicpulse.tables import Tables
 
@@ -38,19 +38,16 @@ class StudyInputs:
 @dataclass
 class StudyParams:
     training: TrainingParams = field(default_factory=TrainingParams)
-    row_cap: int | None = None  # None: every scored row enters the reports
 
 
 def _ingest(spark: SparkSession, inputs: StudyInputs, raw: str) -> None:
-    sources = {
-        "comments": lambda: read_json_dump(spark, inputs.comments, schemas.COMMENTS),
-        "submissions": lambda: read_json_dump(spark, inputs.submissions, schemas.SUBMISSIONS),
-        "labeled_data": lambda: read_label_csv(spark, inputs.labels),
-    }
-    for name, read in sources.items():
+    for name, dump in (("comments", inputs.comments), ("submissions", inputs.submissions)):
         path = f"{raw}/{name}.parquet"
         if not storage.exists(spark, path):
-            write_snapshot(read(), path)
+            ingest_json(spark, dump, schemas.BY_NAME[name], path)
+    labels = f"{raw}/labeled_data.parquet"
+    if not storage.exists(spark, labels):
+        write_snapshot(read_label_csv(spark, inputs.labels), labels)
 
 
 def run_study(spark: SparkSession, inputs: StudyInputs, out_dir: str,
@@ -77,7 +74,7 @@ def run_study(spark: SparkSession, inputs: StudyInputs, out_dir: str,
         score_corpus_with_bundle(spark, corpus, bundle, out, resume=True)
     report_table = f"{out}/report_table"
     if "report" in stages:
-        publish_reports(spark.read.parquet(scored_path), out, resume=True, cap=params.row_cap)
+        publish_reports(spark.read.parquet(scored_path), out, resume=True)
     if storage.exists(spark, report_table):
         return spark.read.parquet(report_table)
     return None

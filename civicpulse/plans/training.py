@@ -7,6 +7,7 @@ DataFrames built from those metrics; everything row-sized stays distributed.
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from civicpulse.operators.evaluation import class_counts, exact_auc
 from civicpulse.operators.features import (
     MAX_TERMS,
     MIN_DF,
+    dropped_terms,
     fit_vocabulary,
     non_null_bag,
     vectorizer,
@@ -28,6 +30,9 @@ from civicpulse.operators.features import (
 from civicpulse.operators.prepare import labelled_training_set as _training_set
 from civicpulse.tables import Tables
 
+# No term of a text is empty.
+NO_TERM = ""
+
 
 @dataclass
 class TrainingParams:
@@ -46,6 +51,7 @@ class Prepared:
     vectors: DataFrame  # training rows with split, fold, terms, features, targets
     vocab: DataFrame
     terms: list
+    vocabulary_size: int
 
 
 def training_rows(spark: SparkSession, folder: str, target: str = "labeldjt") -> DataFrame:
@@ -54,15 +60,22 @@ def training_rows(spark: SparkSession, folder: str, target: str = "labeldjt") ->
 
 
 def prepare(training: DataFrame, params: TrainingParams) -> Prepared:
-    """Split the training rows, fit the vocabulary and vectorise (rows are persisted)."""
+    """Split the training rows, fit the vocabulary and vectorise (rows are persisted).
+
+    Where no term is frequent enough, the vocabulary holds one that no text has, and the
+    models are their intercepts.
+    """
     split = M.assign_split(training, "Input_id", params.seed, params.folds).persist()
     source = split.where(F.col("split") == "train") if params.train_only_vocabulary else split
     vocab = fit_vocabulary(source, "terms", params.min_df, params.max_terms)
-    terms = vocabulary_terms(vocab)
+    found = vocabulary_terms(vocab)
+    if dropped := dropped_terms(source, len(found), "terms", params.min_df, params.max_terms):
+        warnings.warn(f"the vocabulary has no room for {dropped} of its terms", stacklevel=2)
+    terms = found or [NO_TERM]
     vectors = vectorizer(terms).transform(non_null_bag(split)).persist()
     vectors.count()
     split.unpersist()
-    return Prepared(vectors, vocab, terms)
+    return Prepared(vectors, vocab, terms, len(found))
 
 
 def _metrics_frame(spark: SparkSession, rows: list[tuple], fields: list[tuple]) -> DataFrame:
@@ -75,42 +88,21 @@ def train(prepared: Prepared, params: TrainingParams):
     keep the best penalty, refit on the whole train half and return
     (bundle, per-model metrics: split sizes, vocabulary size, mean fold AUC, test AUC).
     """
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-
     vectors = prepared.vectors
     train_half = vectors.where(F.col("split") == "train")
     test_half = vectors.where(F.col("split") == "test")
-    fold_rows = {r["fold"]: r["n"] for r in
-                 train_half.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
-    every_fold_used = all(fold_rows.get(k, 0) > 0 for k in range(params.folds))
+    train_rows, test_rows = train_half.count(), test_half.count()
+    if not train_rows:
+        return None, [{"model": p, "train_rows": 0, "test_rows": test_rows, "class1_test_rows": 0,
+                       "vocabulary_size": prepared.vocabulary_size, "cv_auc": None, "test_auc": None}
+                      for p in M.TARGETS]
     models, cv_auc = {}, {}
     for polarity, target in M.TARGETS.items():
         data = M.with_label(train_half, target)
-        n1, n0 = class_counts(data, "label")
-        if every_fold_used and n1 > 0 and n0 > 0:
-            lr = M.logistic(max_iter=params.max_iter)
-            grid = ParamGridBuilder().addGrid(
-                lr.regParam, [float(r) for r in params.reg_grid]).build()
-            cv = CrossValidator(
-                estimator=lr,
-                estimatorParamMaps=grid,
-                evaluator=BinaryClassificationEvaluator(labelCol="label", numBins=0),
-                numFolds=params.folds,
-                foldCol="fold",
-                parallelism=params.folds,
-            )
-            cv_model = cv.fit(data)
-            model = cv_model.bestModel
-            cv_auc[polarity] = max(cv_model.avgMetrics)
-        else:
-            # Too few labelled rows for every fold (or one class only): the fold loop below
-            # scores empty or one-class folds as missing instead of failing.
-            grid = M.grid_search(train_half, target, params.reg_grid, params.max_iter,
-                                 params.folds)
-            best = next(r for r in grid if r["chosen"])
-            model = M.logistic(best["reg"], params.max_iter).fit(data)
-            cv_auc[polarity] = best["mean_auc"]
+        grid = M.grid_search(train_half, target, params.reg_grid, params.max_iter, params.folds)
+        best = next(r for r in grid if r["chosen"])
+        model = M.logistic(best["reg"], params.max_iter).fit(data)
+        cv_auc[polarity] = best["mean_auc"]
         short = M.SHORT[polarity]
         model.setRawPredictionCol(f"raw_{short}")
         model.setProbabilityCol(f"probability_{short}")
@@ -118,17 +110,15 @@ def train(prepared: Prepared, params: TrainingParams):
         model.setThreshold(M.THRESHOLDS[polarity])
         models[polarity] = model
     bundle = M.make_bundle(prepared.terms, models)
-    train_rows = train_half.count()
-    test_rows = test_half.count()
     metrics = []
     for polarity, target in M.TARGETS.items():
         p = M.class1_probability(models[polarity], M.with_label(test_half, target), "_p")
         n1, n0 = class_counts(p, "label")
         metrics.append({
             "model": polarity, "train_rows": train_rows, "test_rows": test_rows,
-            "class1_test_rows": n1, "vocabulary_size": len(prepared.terms),
+            "class1_test_rows": n1, "vocabulary_size": prepared.vocabulary_size,
             "cv_auc": cv_auc[polarity],
-            "test_auc": exact_auc(p, "_p", "label", (n1, n0)),
+            "test_auc": exact_auc(p, "_p", "label", (n1, n0)) if prepared.vocabulary_size else None,
         })
     return bundle, metrics
 
@@ -209,7 +199,8 @@ def train_and_save(spark: SparkSession, folder: str, out_dir: str,
     """Train as the study does, write the training-set snapshot and save the bundle.
 
     A complete training-set snapshot already in `out_dir` (from an earlier, interrupted
-    run) is reused.  Returns (bundle path, metrics).
+    run) is reused.  Returns (bundle path, the bundle as trained, metrics); without training
+    rows there is no bundle.
     """
     from civicpulse.sources.snapshots import write_snapshot
 
@@ -221,15 +212,16 @@ def train_and_save(spark: SparkSession, folder: str, out_dir: str,
     prepared = prepare(snapshot, params)
     bundle, metrics = train(prepared, params)
     path = f"{out_dir}/bundle"
-    storage.publish(spark, lambda tmp: M.save_bundle(bundle, tmp), path)
+    if bundle is not None:
+        storage.publish(spark, lambda tmp: M.save_bundle(bundle, tmp), path)
     prepared.vectors.unpersist()
-    return path, metrics
+    return path, bundle, metrics
 
 
 def train_sentiment_models(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Train both classifiers, save them as one bundle and report held-out AUC."""
     out_dir = out_dir or storage.scratch_dir(spark, "training")
-    _, metrics = train_and_save(spark, folder, out_dir)
+    _, _, metrics = train_and_save(spark, folder, out_dir)
     rows = [(m["model"], m["train_rows"], m["test_rows"], m["vocabulary_size"], m["test_auc"])
             for m in metrics]
     return _metrics_frame(spark, rows, [

@@ -7,11 +7,11 @@ kept aside instead of failing the read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civicpulse import schemas
+from civicpulse import schemas, storage
 from civicpulse.sources.snapshots import write_snapshot
 
 CORRUPT_COL = "_corrupt_record"
@@ -55,9 +55,9 @@ def ingest(spark: SparkSession, sources: dict[str, tuple[str, str]], out_dir: st
         else:
             raise ValueError(f"unknown format {fmt}")
         target = f"{out_dir}/{name}"
-        write_snapshot(df, target, overwrite=overwrite)
-        written = spark.read.parquet(target).count()
-        rows.append((name, written, written))
+        seen = Observation()
+        write_snapshot(df.observe(seen, F.count(F.lit(1)).alias("n")), target, overwrite=overwrite)
+        rows.append((name, seen.get["n"], spark.read.parquet(target).count()))
     schema = "source string, rows_read bigint, rows_written bigint"
     return spark.createDataFrame(rows, schema)
 
@@ -67,8 +67,9 @@ def read_json_with_quarantine(spark: SparkSession, path: str, schema: T.StructTy
     """Parse a JSON Lines dump, setting each broken line aside with its raw text.
 
     One pass reads the dump and writes it partitioned by outcome; ``parsed`` rows keep
-    the declared columns and ``corrupt`` rows keep the raw line.  Blank lines are
-    skipped by the reader.  Returns the two outputs read back.
+    the declared columns and ``corrupt`` rows keep the raw line.  A line is broken if it
+    is no JSON object; a field of another type than declared only becomes NULL.  Blank
+    lines are skipped by the reader.  Returns the two outputs read back.
     """
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT_COL, T.StringType())])
     raw = (
@@ -77,17 +78,33 @@ def read_json_with_quarantine(spark: SparkSession, path: str, schema: T.StructTy
         .option("columnNameOfCorruptRecord", CORRUPT_COL)
         .json(path)
     )
+    broken = F.col(CORRUPT_COL).isNotNull() & F.json_object_keys(CORRUPT_COL).isNull()
     tagged = raw.withColumn(
-        "outcome", F.when(F.col(CORRUPT_COL).isNull(), "parsed").otherwise("corrupt")
+        "outcome", F.when(broken, "corrupt").otherwise("parsed")
     )
     write_snapshot(tagged, out_dir, partition_by=["outcome"])
-    stored = spark.read.parquet(out_dir)
+    stored = spark.read.schema(tagged.schema).parquet(out_dir)
     return {
         "parsed": stored.where(F.col("outcome") == "parsed").drop("outcome", CORRUPT_COL),
         "corrupt": stored.where(F.col("outcome") == "corrupt").select(CORRUPT_COL),
     }
 
 
+def ingest_json(spark: SparkSession, path: str, schema: T.StructType, target: str) -> None:
+    """Copy a JSON Lines dump to a Parquet snapshot at `target`, without its broken lines.
+
+    Those stay in ``<target>.lines``.  The dump is read once; a finished copy that an
+    interrupted run left there is used.
+    """
+    lines = f"{target}.lines"
+    if not storage.exists(spark, lines):
+        read_json_with_quarantine(spark, path, schema, lines)
+    if storage.exists(spark, f"{lines}/outcome=parsed"):
+        storage.rename(spark, f"{lines}/outcome=parsed", target)
+    else:
+        write_snapshot(spark.createDataFrame([], schema), target)
+
+
 def inferred_schema_table(spark: SparkSession, path: str) -> DataFrame:
     """Column names and inferred Spark SQL types of a JSON Lines dump (all lines read)."""
     inferred = read_json_dump(spark, path, None).schema

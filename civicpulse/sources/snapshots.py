@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civicpulse import storage
 
@@ -32,14 +33,26 @@ def snapshot(df: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def multiset_fingerprint(df: DataFrame) -> tuple[int, int, int]:
-    """(rows, sum of row hashes, sum of second row hashes): equal for equal multisets.
+def fingerprint_columns(df: DataFrame) -> list[Column]:
+    """Aggregates that are equal for equal multisets of rows: the row count and two sums of
+    row hashes.  NULLs count with their column, and nested values with their NULLs."""
+    parts = []
+    for i, field in enumerate(df.schema.fields):
+        c = F.col(f"`{field.name}`")
+        nested = isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType))
+        parts += [F.lit(i), c.isNull(), F.to_json(F.struct(c), {"ignoreNullFields": "false"}) if nested else c]
+    h1 = F.xxhash64(*parts).cast("decimal(38,0)")
+    h2 = F.hash(F.lit("second"), *parts).cast("decimal(38,0)")
+    return [F.count(F.lit(1)).alias("n"), F.sum(h1).alias("a"), F.sum(h2).alias("b")]
 
-    Two independent 64-bit hashes of every column (arrays by value and element order)
-    are summed as decimals, which is order-free and needs no shuffle of the rows.
+
+def checked_snapshot(df: DataFrame, path: str) -> tuple[DataFrame, int, int, bool]:
+    """Write `df` and read it back: (stored rows, rows written, rows read, all values equal).
+
+    What is written is counted and hashed while it is written, so `df` is computed once.
     """
-    cols = [F.col(c) for c in df.columns]
-    h1 = F.xxhash64(*cols).cast("decimal(38,0)")
-    h2 = F.hash(F.lit("second"), *cols).cast("decimal(38,0)")
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(h1).alias("a"), F.sum(h2).alias("b")).first()
-    return int(row["n"]), int(row["a"] or 0), int(row["b"] or 0)
+    seen = Observation()
+    write_snapshot(df.observe(seen, *fingerprint_columns(df)), path)
+    back = df.sparkSession.read.parquet(path)
+    written, read = seen.get, back.agg(*fingerprint_columns(back)).first().asDict()
+    return back, written["n"], read["n"], written == read

@@ -2,14 +2,13 @@
 
 All paths go through the Hadoop FileSystem of the session, so the same code works on a
 local disk, HDFS or an object store connector.  Scratch folders live under the session's
-checkpoint directory (``spark.checkpoint.dir``), which on a cluster is a shared folder;
-only a local-mode session without one gets a private temporary folder.
+checkpoint directory (``spark.checkpoint.dir``), which on a cluster is a shared folder, or
+else under the session's warehouse folder.
 """
 
 from __future__ import annotations
 
 import json
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,22 +27,13 @@ def _fs(spark: SparkSession, path: str):
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and scratch data.
 
-    Reads the session's checkpoint directory.  Only when none is configured and the
-    session runs in local mode is a private temporary folder created and installed.
+    Reads the session's checkpoint directory.  When none is configured, a folder in the
+    warehouse, which all executors share too, is installed as one.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
-        )
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="civicpulse-ckpt-"))
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(sc.getConf().get("spark.checkpoint.dir", f"{warehouse}/_scratch"))
     return sc.getCheckpointDir()
 
 
@@ -98,9 +88,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish(spark: SparkSession, write, final_path: str, overwrite: bool = False) -> str:
+def publish(spark: SparkSession, write, final_path: str, overwrite: bool = False,
+            staging: str | None = None) -> str:
     """Run ``write(tmp_path)`` and move the finished output to `final_path` in one rename.
 
+    The unfinished output lies beside `final_path`, or in the folder `staging`: name one
+    outside the folder that readers open as a whole.
+
     A reader therefore sees either no output or a complete one, never a half-written
     folder.  An existing `final_path` is an error unless `overwrite` is set; then the old
     output is not deleted but kept beside the new one as ``<final_path>.replaced-<id>``.
@@ -109,6 +103,8 @@ def publish(spark: SparkSession, write, final_path: str, overwrite: bool = False
         raise FileExistsError(f"{final_path} already exists")
     tag = uuid.uuid4().hex[:8]
     tmp = f"{final_path.rstrip('/')}.inprogress-{tag}"
+    if staging:
+        tmp = f"{staging.rstrip('/')}/{tag}"
     write(tmp)
     if exists(spark, final_path):
         rename(spark, final_path, f"{final_path.rstrip('/')}.replaced-{tag}")
@@ -116,80 +112,60 @@ def publish(spark: SparkSession, write, final_path: str, overwrite: bool = False
     return final_path
 
 
-class VersionedTable:
-    """A table whose every change is one atomic commit of a complete new version.
+class CommittedTable:
+    """A table whose every change is one atomic commit, made by one writer at a time.
 
-    Each version is a Parquet folder published by rename; a commit then creates the
-    marker file ``_commits/<version>`` (creation fails if it exists).  Readers use the
-    highest committed version, so they never see a partial merge, and a commit id that
-    is already present makes re-applying the same change a no-op.
+    A commit writes its data to a folder of its own and then creates a small file in
+    ``_commits`` that says where the current rows are.  The file's name holds the number
+    of the commit, the source of the batch and the batch's number within that source, so
+    applying the same batch again is a no-op and batches of different sources never meet.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def committed(self) -> list[int]:
+    def commits(self) -> list[list[str]]:
+        """[number, source, batch] of each commit, in order."""
         names = list_names(self.spark, f"{self.root}/_commits")
-        return sorted(int(n) for n in names if n.isdigit())
+        return [n.split(".") for n in names if n.count(".") == 2]
 
-    def has(self, version: int) -> bool:
-        return version in self.committed()
+    def has(self, batch: int, source: str = "batches") -> bool:
+        return [source, str(batch)] in [c[1:] for c in self.commits()]
 
-    def current_path(self) -> str | None:
-        versions = self.committed()
-        if not versions:
-            return None
-        return read_text(self.spark, f"{self.root}/_commits/{versions[-1]:012d}").strip()
-
-    def read(self, schema=None):
-        path = self.current_path()
-        if path is None:
-            if schema is None:
-                return None
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(path)
-
-    def commit(self, version: int, df) -> bool:
-        """Write `df` as `version` and commit it; False if that version was committed.
-
-        Each attempt writes to its own folder, so a retry after a failed attempt never
-        needs to touch what the failed attempt left behind.
-        """
-        if self.has(version):
+    def _current(self) -> str | None:
+        commits = self.commits()
+        return read_text(self.spark, f"{self.root}/_commits/{'.'.join(commits[-1])}").strip() if commits else None
+
+    def _commit(self, batch: int, source: str, write, describe) -> bool:
+        """Write a folder of data and commit what `describe` makes of it, unless it was done."""
+        commits = self.commits()
+        if self.has(batch, source):
             return False
-        data = f"{self.root}/v{version:012d}-{uuid.uuid4().hex[:8]}"
-        publish(self.spark, lambda tmp: df.write.parquet(tmp), data)
-        write_text(self.spark, f"{self.root}/_commits/{version:012d}", data)
+        number = int(commits[-1][0]) + 1 if commits else 0
+        data = publish(self.spark, write, f"{self.root}/v{number:012d}-{uuid.uuid4().hex[:8]}")
+        write_text(self.spark, f"{self.root}/_commits/{number:012d}.{source}.{batch}", describe(data))
         return True
 
 
-class BlockTable:
-    """A keyed table stored in blocks, where each commit rewrites only the blocks it touches.
+class VersionedTable(CommittedTable):
+    """A small table that every commit replaces as a whole."""
 
-    Every commit writes the new content of some blocks into a fresh folder (one
-    sub-folder per block) and records a manifest naming, for every block, the folder that
-    holds its current rows.  Commits are atomic and named by a version number, as in
-    :class:`VersionedTable`; blocks a commit does not touch are never copied.
-    """
+    def read(self):
+        path = self._current()
+        return None if path is None else self.spark.read.parquet(path)
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+    def commit(self, batch: int, df, source: str = "batches") -> bool:
+        """Replace the rows by `df`; False if this batch was committed before."""
+        return self._commit(batch, source, df.write.parquet, str)
 
-    def committed(self) -> list[int]:
-        names = list_names(self.spark, f"{self.root}/_commits")
-        return sorted(int(n) for n in names if n.isdigit())
 
-    def has(self, version: int) -> bool:
-        return version in self.committed()
+class BlockTable(CommittedTable):
+    """A keyed table stored in blocks, where each commit rewrites only the blocks it touches."""
 
     def manifest(self) -> dict:
-        versions = self.committed()
-        if not versions:
-            return {}
-        text = read_text(self.spark, f"{self.root}/_commits/{versions[-1]:012d}")
-        return {int(k): v for k, v in json.loads(text).items()}
+        """The folder that holds the current rows of each block."""
+        return {int(k): v for k, v in json.loads(self._current() or "{}").items()}
 
     def read(self, schema=None, blocks=None):
         """Current rows (of `blocks` only, if given); None when nothing matches."""
@@ -200,17 +176,13 @@ class BlockTable:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*paths)
 
-    def commit(self, version: int, df, block_col: str) -> bool:
-        """Replace the blocks present in `df` (column `block_col`) as commit `version`."""
-        if self.has(version):
-            return False
-        data = f"{self.root}/v{version:012d}-{uuid.uuid4().hex[:8]}"
-        publish(self.spark, lambda tmp: df.write.partitionBy(block_col).parquet(tmp), data)
-        manifest = self.manifest()
-        prefix = f"{block_col}="
-        for name in list_names(self.spark, data):
-            if name.startswith(prefix):
-                manifest[int(name[len(prefix):])] = f"{data}/{name}"
-        write_text(self.spark, f"{self.root}/_commits/{version:012d}",
-                   json.dumps({str(k): v for k, v in sorted(manifest.items())}))
-        return True
+    def commit(self, batch: int, df, block_col: str, source: str = "batches") -> bool:
+        """Replace the blocks present in `df` (column `block_col`)."""
+        def describe(data: str) -> str:
+            manifest, prefix = self.manifest(), f"{block_col}="
+            for name in list_names(self.spark, data):
+                if name.startswith(prefix):
+                    manifest[int(name[len(prefix):])] = f"{data}/{name}"
+            return json.dumps({str(k): v for k, v in sorted(manifest.items())})
+
+        return self._commit(batch, source, df.write.partitionBy(block_col).parquet, describe)

@@ -3,8 +3,9 @@
 Row-local work (validation, the story join, the filters) runs as a plain streaming plan
 into a file sink, whose metadata log makes the output exactly-once across restarts.
 Work that groups rows (per-comment scoring, merges by id, running counts) runs per
-micro-batch through ``foreachBatch``: each batch is applied as one atomic, versioned
-commit named by its batch id, so a batch replayed after a restart is a no-op.
+micro-batch through ``foreachBatch``: each batch is applied as one atomic commit named by
+the stream's own id and the batch's, so a batch replayed after a restart is a no-op and a
+new stream into an old table adds its batches.
 
 Every job takes the source folder, the static inputs, an output folder and a
 checkpoint folder, and runs the stream until the available input is consumed
@@ -13,6 +14,8 @@ checkpoint folder, and runs the stream until the available input is consumed
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +45,11 @@ def comment_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -
     )
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a stream keeps across restarts from its checkpoint folder."""
+    return json.loads(storage.read_text(spark, f"{checkpoint}/metadata"))["id"]
+
+
 def _run(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -83,11 +91,13 @@ def stream_scored_comments(spark: SparkSession, source: str, submissions: DataFr
     batches = f"{out_dir}/batches"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        target = f"{batches}/batch={batch_id:012d}"
+        target = f"{batches}/batch={stream_id(spark, checkpoint)}-{batch_id:012d}"
         if storage.exists(spark, target):
             return
-        storage.publish(spark, lambda tmp: _scored_batch(batch, submissions, models)
-                        .write.parquet(tmp), target)
+        storage.make_dir(spark, batches)
+        storage.make_dir(spark, f"{out_dir}/unfinished")
+        storage.publish(spark, _scored_batch(batch, submissions, models).write.parquet, target,
+                        staging=f"{out_dir}/unfinished")
 
     _run(comment_stream(spark, source).writeStream.foreachBatch(apply), checkpoint)
     if not storage.exists(spark, batches):
@@ -99,7 +109,8 @@ def _stream_counts(spark: SparkSession, source: str, submissions: DataFrame,
                    models: LinearModels, root: str, checkpoint: str, key: str, counts_fn):
     def apply(batch: DataFrame, batch_id: int) -> None:
         scored = _scored_batch(batch, submissions, models)
-        I.update_daily_report(spark, root, batch_id, scored, key=key, counts_fn=counts_fn)
+        I.update_daily_report(spark, root, batch_id, scored, key=key, counts_fn=counts_fn,
+                              source=stream_id(spark, checkpoint))
 
     _run(comment_stream(spark, source).writeStream.foreachBatch(apply), checkpoint)
     counts = I.current_table(spark, root)
@@ -137,7 +148,8 @@ def stream_comment_snapshot(spark: SparkSession, source: str, root: str, checkpo
     """Keep one current row per comment id as crawls stream in."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        I.apply_comment_batch(spark, root, batch_id, batch, columns)
+        I.apply_comment_batch(spark, root, batch_id, batch, columns,
+                              source=stream_id(spark, checkpoint))
 
     _run(comment_stream(spark, source).writeStream.foreachBatch(apply), checkpoint)
     current = I.current_comments(spark, root)

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+# The forum's own tables.
+TABLES = ("comments", "submissions", "labeled_data", "regions", "model_terms", "model_heads")
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 

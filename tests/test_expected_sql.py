@@ -32,8 +32,6 @@ JOBS = {
     "story_rates": (given_weights.story_rates_given_weights, X.STORY_RATES_GIVEN_WEIGHTS),
     "flag_combination_counts": (given_weights.flag_combination_counts,
                                 X.FLAG_COMBINATION_COUNTS),
-    "capped_rates": (partial(given_weights.capped_rates_given_weights, n=1000),
-                     X.CAPPED_RATES_GIVEN_WEIGHTS),
     "score_scatter_series": (given_weights.score_scatter_series, X.SCORE_SCATTER_SERIES),
     "region_rate_map": (given_weights.region_rate_map, X.REGION_RATE_MAP),
     "rate_by_local_day": (partial(given_weights.rate_by_local_day, tz="America/New_York"),

@@ -129,12 +129,11 @@ def test_vocabulary_min_df_and_order(spark):
 
 
 def test_active_indices(spark):
-    vocab = spark.createDataFrame([("x", 10, 10, 0), ("y", 5, 10, 1)], "term string, tf bigint, df bigint, idx int")
     df = spark.createDataFrame(
         [("r1", ["y", "x", "y"]), ("r2", ["zzz"]), ("r3", None), ("r3", ["y"])],
         "id string, terms array<string>",
     )
-    got = sorted((r.id, r.active) for r in active_indices(df, "terms", vocab, ["id"]).collect())
+    got = sorted((r.id, r.active) for r in active_indices(df, "terms", ["x", "y"], ["id"]).collect())
     assert got == [("r1", [0, 1]), ("r2", []), ("r3", []), ("r3", [1])]
 
 
@@ -250,13 +249,6 @@ def test_named_filters_and_label_binarising(spark):
     assert got == [(1, 0), (0, 1), (0, 0), (0, 0)]
 
 
-def test_row_cap_is_repeatable(spark):
-    df = spark.createDataFrame([(f"k{i % 7}", i) for i in range(50)], "id string, v int")
-    a = [tuple(r) for r in R.row_cap(df.repartition(5), 10, ["id", "v"]).collect()]
-    b = [tuple(r) for r in R.row_cap(df.repartition(3), 10, ["id", "v"]).collect()]
-    assert a == b and len(a) == 10
-
-
 def test_skew_safe_join_equals_plain_join(spark):
     from civicpulse.operators.sizing import hot_keys, skew_safe_join
 
@@ -268,7 +260,7 @@ def test_skew_safe_join_equals_plain_join(spark):
                                   "k string, w string")
     assert hot_keys(left, "k", 0.1) == ["hot"]
     for how in ("inner", "left", "left_semi", "left_anti"):
-        salted = skew_safe_join(left, right, "k", how, 0.1, broadcast_rows=0)
+        salted = skew_safe_join(left, right, "k", how, 0.1, max_bytes=0)
         a = sorted(repr(tuple(r)) for r in salted.collect())
         b = sorted(repr(tuple(r)) for r in left.join(right, "k", how).collect())
         assert a == b, how

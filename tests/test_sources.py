@@ -6,7 +6,7 @@ import pytest
 from civicpulse import schemas, storage
 from civicpulse.sources import dumps
 from civicpulse.sources.reports import REPORT_SCHEMAS, read_report_csv, write_report_csv
-from civicpulse.sources.snapshots import multiset_fingerprint, write_snapshot
+from civicpulse.sources.snapshots import checked_snapshot, fingerprint_columns, write_snapshot
 
 
 def write_lines(path, lines):
@@ -78,17 +78,39 @@ def test_report_csv_round_trip(spark, scratch):
         write_report_csv(df, path)
 
 
+def fingerprint(df):
+    return tuple(df.agg(*fingerprint_columns(df)).first())
+
+
+def test_fingerprint_tells_nulls_and_columns_apart(spark, scratch):
+    schema = "a string, b string, t array<string>"
+    versions = [("x", None, []), (None, "x", []), ("x", None, None), ("x", None, [None]), ("x", "", [])]
+    assert len({fingerprint(spark.createDataFrame([v], schema)) for v in versions}) == len(versions)
+    _, written, read, same = checked_snapshot(spark.createDataFrame(versions, schema), f"{scratch}/checked")
+    assert (written, read, same) == (5, 5, True)
+
+
+def test_odd_field_is_no_broken_line(spark, scratch):
+    # Made-up lines: the second has text in a number field, the third is cut off.
+    write_lines(f"{scratch}/d.json", ['{"id": "a", "score": 1}', '{"id": "b", "score": "many"}', '{"id": "c", "sc'])
+    parts = dumps.read_json_with_quarantine(spark, f"{scratch}/d.json", schemas.COMMENTS, f"{scratch}/d")
+    assert sorted((r.id, r.score) for r in parts["parsed"].collect()) == [("a", 1), ("b", None)]
+    assert [r[0] for r in parts["corrupt"].collect()] == ['{"id": "c", "sc']
+    dumps.ingest_json(spark, f"{scratch}/d.json", schemas.COMMENTS, f"{scratch}/copy")
+    assert sorted(r.id for r in spark.read.parquet(f"{scratch}/copy").collect()) == ["a", "b"]
+
+
 def test_snapshot_refuses_overwrite_and_round_trips_arrays(spark, scratch):
     df = spark.createDataFrame([("a", ["x", "y"]), ("a", ["x", "y"]), ("b", [])], "k string, t array<string>")
     path = f"{scratch}/snap"
     write_snapshot(df, path)
-    assert multiset_fingerprint(spark.read.parquet(path)) == multiset_fingerprint(df)
+    assert fingerprint(spark.read.parquet(path)) == fingerprint(df)
     with pytest.raises(FileExistsError):
         write_snapshot(df, path)
     write_snapshot(df.limit(1), path, overwrite=True)
     assert spark.read.parquet(path).count() == 1
     reordered = spark.createDataFrame([("a", ["y", "x"]), ("a", ["x", "y"]), ("b", [])], "k string, t array<string>")
-    assert multiset_fingerprint(reordered) != multiset_fingerprint(df)
+    assert fingerprint(reordered) != fingerprint(df)
     assert storage.exists(spark, path)
 
 

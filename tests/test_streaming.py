@@ -86,3 +86,33 @@ def test_empty_stream_gives_empty_results(spark, small_dir, scratch):
     cols = ["id", "body", "retrieved_on"]
     snap = jobs.stream_comment_snapshot(spark, glob, f"{scratch}/c", f"{scratch}/cc", cols)
     assert snap.count() == 0 and snap.columns == cols
+
+
+def test_unfinished_batch_is_never_read(spark, small_dir, scratch):
+    t = Tables(spark, small_dir)
+    models, out = given_models(t), f"{scratch}/s"
+    parts = arrival_parts(t.comments)
+    src = f"{scratch}/src"
+
+    def scored():
+        return jobs.stream_scored_comments(spark, f"{src}/*", t.submissions, models, out, f"{scratch}/sc")
+
+    parts[0].coalesce(1).write.parquet(f"{src}/p0")
+    # What a run leaves that stops before a batch gets its place: its rows, under a temporary name.
+    scored().write.parquet(f"{out}/unfinished/leftover")
+    for k, part in enumerate(parts[1:], start=1):
+        part.coalesce(1).write.parquet(f"{src}/p{k}")
+    same(scored(), scored_with_given_weights(spark, small_dir))
+
+
+def test_second_stream_adds_to_the_tables_of_the_first(spark, small_dir, scratch):
+    t = Tables(spark, small_dir)
+    models, parts = given_models(t), arrival_parts(t.comments, 2)
+    for k, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{scratch}/src{k}/p")
+        args = (spark, f"{scratch}/src{k}/*", t.submissions, models)
+        scored = jobs.stream_scored_comments(*args, f"{scratch}/s", f"{scratch}/sc{k}")
+        daily = jobs.stream_daily_rates(*args, f"{scratch}/d", f"{scratch}/dc{k}")
+    expected = scored_with_given_weights(spark, small_dir)
+    same(scored, expected)
+    assert {r.day: r.rows for r in daily.collect()} == {r.day: r.rows for r in R.daily_rates(expected).collect()}

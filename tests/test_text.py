@@ -10,9 +10,9 @@ from tests.textspec import term_bag as spec_term_bag
 # Made-up sample texts for the test: (input, parsed text, unigram/bigram/trigram counts).
 CASES = [
     (
-        "I'm afraid I can't explain myself, sir. Because I am not myself, you see?",
-        "i'm afraid i can't explain myself , sir . because i am not myself , you see ?",
-        (14, 10, 7),
+        "We've mended the old bridge, Ada! Won't it hold, then; or shall we walk?",
+        "we've mended the old bridge , ada ! won't it hold , then ; or shall we walk ?",
+        (14, 9, 6),
     ),
     ("A\tb\nC", "a b c", (3, 2, 1)),
     ("see [this](https://x.org/a), ok", "see this ok", (3, 2, 1)),
@@ -34,8 +34,8 @@ CASES = [
 
 # A made-up comment whose term bag has a known length and known terms at fixed places.
 SAMPLE_BAG = (
-    "No it isnt. I call to all fellow proggresives, stop with that BS conspiracy theory "
-    "and help Trump lead our country. He isnt evil or anything and actually is improving"
+    "Trams run late again. Two of them stood at the harbour, doors open, lights off "
+    "and nobody inside. My neighbour walked home and was there before the first one left"
 )
 
 
@@ -65,10 +65,11 @@ def test_null_and_recorded_bag(spark):
     rows = _sanitized(spark, [None, SAMPLE_BAG])
     assert rows[0].parsed is None and rows[0].terms is None
     bag = rows[1].terms
-    assert len(bag) == 78
-    assert bag[:3] == ["no", "it", "isnt"]
-    assert bag[30] == "no_it" and bag[56] == "no_it_isnt"
-    assert bag[-1] == "actually_is_improving"
+    # 30 words in 5 runs: 30 + 25 + 20 terms.
+    assert len(bag) == 75
+    assert bag[:3] == ["trams", "run", "late"]
+    assert bag[30] == "trams_run" and bag[55] == "trams_run_late"
+    assert bag[-1] == "first_one_left"
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
