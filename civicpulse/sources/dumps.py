@@ -46,12 +46,14 @@ def ingest(spark: SparkSession, sources: dict[str, tuple[str, str]], out_dir: st
     `sources` maps a source name to (format, path) with format 'json' or 'csv'.  The
     schema of a JSON source is the declared schema of that table name.
     """
-    rows = []
+    # Observed metrics leave a session unable to ship models that MLlib trains in it, so the
+    # dumps are read in a session of their own.
+    reading, rows = spark.newSession(), []
     for name, (fmt, path) in sources.items():
         if fmt == "json":
-            df = read_json_dump(spark, path, schemas.BY_NAME[name])
+            df = read_json_dump(reading, path, schemas.BY_NAME[name])
         elif fmt == "csv":
-            df = read_label_csv(spark, path)
+            df = read_label_csv(reading, path)
         else:
             raise ValueError(f"unknown format {fmt}")
         target = f"{out_dir}/{name}"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,10 +49,13 @@ def fingerprint_columns(df: DataFrame) -> list[Column]:
 def checked_snapshot(df: DataFrame, path: str) -> tuple[DataFrame, int, int, bool]:
     """Write `df` and read it back: (stored rows, rows written, rows read, all values equal).
 
-    What is written is counted and hashed while it is written, so `df` is computed once.
+    `df` is kept (on disk where memory is short) while it is hashed and written, so it is
+    computed once.
     """
-    seen = Observation()
-    write_snapshot(df.observe(seen, *fingerprint_columns(df)), path)
+    df = df.persist()
+    written = df.agg(*fingerprint_columns(df)).first()
+    write_snapshot(df, path)
+    df.unpersist()
     back = df.sparkSession.read.parquet(path)
-    written, read = seen.get, back.agg(*fingerprint_columns(back)).first().asDict()
+    read = back.agg(*fingerprint_columns(back)).first()
     return back, written["n"], read["n"], written == read
