@@ -29,6 +29,9 @@ END = 2
 # Pieces of one length are numbered in so many separate groups.
 GROUPS = 256
 
+# A text may hold this mark, which has the id after the last rank.
+END_OF_TEXT = "<|endoftext|>"
+
 # How the vocabulary's tokenizer splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -38,7 +41,7 @@ def tokenizer(ranks: str) -> tiktoken.Encoding:
     """A byte-level BPE tokenizer from a file with a base64 token and its id on each line."""
     with open(ranks, "rb") as lines:
         ids = {base64.b64decode(token): int(i) for token, i in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ids, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ids, special_tokens={END_OF_TEXT: max(ids.values()) + 1})
 
 
 def cuts(length: int, capacity: int) -> list[tuple[int, int]]:
@@ -65,7 +68,7 @@ def token_pieces(
         schema = schema.add("ids", T.ArrayType(T.IntegerType()))
 
     def cut(batches):
-        encode = tokenizer(ranks).encode_ordinary
+        encode = functools.partial(tokenizer(ranks).encode, allowed_special="all")
         for batch in batches:
             rows, out = [], []
             for row, text in enumerate(utf8(batch.column("text"))):

@@ -151,6 +151,9 @@ def test_packing_round_trip(spark, odd_docs):
     whole = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
     pieces = packing.token_pieces(odd_docs, f"{folder}/byte_bpe_50k.tiktoken", capacity=256)
     packed = packing.pack(pieces, ["doc_id", "piece", "ids_crc32"], capacity=256).collect()
+    encode = packing.tokenizer(f"{folder}/byte_bpe_50k.tiktoken").encode
+    for text in ("<|endoftext|>", "end  <|endoftext|>  <|endoftext|>of", "<|endoftext", "a \u2028 b\x1cc  \n d"):
+        assert encode(text, allowed_special="all") == whole.encode(text, add_special_tokens=False).ids
     ends = {}
     for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == ends.get(r.sequence_id, 0) and r.length == len(r.ids)
