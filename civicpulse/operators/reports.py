@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from civicpulse.functions.scalar import local_day, map_intensity, utc_day
 
+
 def rates(scored: DataFrame, *keys) -> DataFrame:
     """``keys`` plus rows, average_pos and average_neg; with no key, one row overall."""
     aggs = [

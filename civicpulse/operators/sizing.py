@@ -63,9 +63,10 @@ def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "inne
     """Equi-join on `key` where a few left keys may carry a large share of the rows.
 
     A right side of at most `max_bytes` (measured first) is broadcast.  Beyond that, rows
-    of hot keys (more than `share` of all; by default, more than a few partitions' worth) get a random salt in ``[0, fanout)`` and the (few) right rows of hot
-    keys are copied once per salt; every other row has salt 0.  Joining on (key, salt)
-    spreads each hot key over `fanout` shuffle partitions while the big side is read once.
+    of hot keys (more than `share` of all; by default, more than a few partitions' worth)
+    get a random salt in ``[0, fanout)`` and the (few) right rows of hot keys are copied once
+    per salt; every other row has salt 0.  Joining on (key, salt) spreads each hot key over
+    `fanout` shuffle partitions while the big side is read once.
     Any salt finds all right rows of its key, so the result is exactly the plain join
     (inner, left, left semi or left anti) whichever salt a row draws, also on a retry.
     """

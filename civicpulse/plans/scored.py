@@ -15,7 +15,7 @@ from civicpulse.operators.features import non_null_bag
 from civicpulse.operators.prepare import filtered_corpus
 from civicpulse.operators.sizing import spread
 from civicpulse.plans.given_weights import CONTEXT, scored_with_given_weights
-from civicpulse.plans.training import train_and_save
+from civicpulse.plans.training import trained_bundle
 from civicpulse.schemas import SCORED_COLUMNS
 from civicpulse.sources.reports import write_report_csv
 from civicpulse.sources.snapshots import snapshot
@@ -68,7 +68,7 @@ def score_corpus_with_bundle(spark: SparkSession, corpus: DataFrame, bundle_path
 
 def trained_scored(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or storage.scratch_dir(spark, "study")
-    bundle_path, _, _ = train_and_save(spark, folder, out_dir)
+    bundle_path, _ = trained_bundle(spark, folder, out_dir)
     t = Tables(spark, folder)
     corpus = filtered_corpus(t.comments, t.submissions)
     return score_corpus_with_bundle(spark, corpus, bundle_path, out_dir)
@@ -131,7 +131,7 @@ def bundle_differences(bags: DataFrame, one, other) -> DataFrame:
 
 def model_bundle_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Score with the bundle as trained and as reloaded in a fresh session, and compare."""
-    path, trained, _ = train_and_save(spark, folder, storage.scratch_dir(spark, "roundtrip"))
+    path, trained = trained_bundle(spark, folder, storage.scratch_dir(spark, "roundtrip"))
     # A fresh session shares nothing with this one but the cluster and the saved files.
     reloaded = PipelineModel.read().session(spark.newSession()).load(path)
     t = Tables(spark, folder)
@@ -161,7 +161,7 @@ def learned_term_weights(spark: SparkSession, folder: str) -> DataFrame:
     most the vocabulary cap, so they are turned into a table there.
     """
     out_dir = storage.scratch_dir(spark, "term_weights")
-    _, bundle, _ = train_and_save(spark, folder, out_dir)
+    _, bundle = trained_bundle(spark, folder, out_dir)
     vec, models = M.bundle_parts(bundle)
     terms = vec.vocabulary
     rows = []

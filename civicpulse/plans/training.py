@@ -154,9 +154,9 @@ def fit_polarity_classifiers(spark: SparkSession, folder: str) -> DataFrame:
     train_half = prepared.vectors.where(F.col("split") == "train")
     rows = []
     for polarity, target in M.TARGETS.items():
-        model, auc = M.fit_and_auc(train_half, target, M.REG_PARAM, M.MAX_ITER)
-        n1, _ = class_counts(train_half, target)
-        rows.append((polarity, train_half.count(), n1, model.numFeatures, auc))
+        n1, n0 = class_counts(train_half, target)
+        auc = M.fit_and_auc(train_half, target, M.REG_PARAM, M.MAX_ITER)[1] if n1 + n0 else None
+        rows.append((polarity, n1 + n0, n1, prepared.vocabulary_size, auc))
     prepared.vectors.unpersist()
     return _metrics_frame(spark, rows, [
         ("model", T.StringType()), ("train_rows", T.LongType()), ("class1_rows", T.LongType()),
@@ -218,6 +218,14 @@ def train_and_save(spark: SparkSession, folder: str, out_dir: str,
     return path, bundle, metrics
 
 
+def trained_bundle(spark: SparkSession, folder: str, out_dir: str):
+    """As :func:`train_and_save`, for jobs that go on to use the models: (path, bundle)."""
+    path, bundle, _ = train_and_save(spark, folder, out_dir)
+    if bundle is None:
+        raise ValueError(f"{folder} has no labelled comments to train on")
+    return path, bundle
+
+
 def train_sentiment_models(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Train both classifiers, save them as one bundle and report held-out AUC."""
     out_dir = out_dir or storage.scratch_dir(spark, "training")
@@ -260,18 +268,20 @@ def train_only_vocabulary_models(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def heldout_threshold_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """How often each fixed-threshold flag agrees with the hand label on the test half."""
+    """How often each fixed-threshold flag agrees with the hand label on the test half.
+
+    Without rows to train on there are no models, and no row is flagged.
+    """
     params = TrainingParams()
     prepared = prepare(training_rows(spark, folder), params)
     bundle, _ = train(prepared, params)
     test_half = prepared.vectors.where(F.col("split") == "test").select(
-        "terms", "positive", "negative"
-    )
-    scored = M.score_with_bundle(
-        bundle,
-        test_half.withColumnRenamed("positive", "y_pos").withColumnRenamed("negative", "y_neg"),
-        ["y_pos", "y_neg"],
+        "terms", F.col("positive").alias("y_pos"), F.col("negative").alias("y_neg")
     )
+    if bundle is None:
+        scored = test_half.withColumns({"positive": F.lit(0), "negative": F.lit(0)})
+    else:
+        scored = M.score_with_bundle(bundle, test_half, ["y_pos", "y_neg"])
     agg = scored.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("y_pos").alias("c_pos"), F.sum("positive").alias("f_pos"),

@@ -78,14 +78,20 @@ def test_changed_weights_show_in_the_round_trip(spark, small_dir):
         assert r.rows_differing == 0
 
 
-def test_few_labels_give_counts_without_a_vocabulary(spark, small_dir, tables_with):
-    few = Tables(spark, small_dir).labeled_data.limit(6)
-    for labels in (few, few.limit(0)):
-        folder = tables_with(labeled_data=labels) if labels is few else None
-        if folder:
-            n = training.labelled_training_set(spark, folder).count()
-            for r in training.train_sentiment_models(spark, folder).collect():
-                assert r.train_rows + r.test_rows == n and r.vocabulary_size == 0 and r.test_auc is None
+@pytest.mark.parametrize("labels", [0, 6])
+def test_few_labels_give_counts_without_a_vocabulary(spark, small_dir, tables_with, labels):
+    folder = tables_with(labeled_data=Tables(spark, small_dir).labeled_data.limit(labels))
+    n = training.labelled_training_set(spark, folder).count()
+    assert (n > 0) == (labels > 0)
+    for r in training.train_sentiment_models(spark, folder).collect():
+        assert r.train_rows + r.test_rows == n and r.vocabulary_size == 0 and r.test_auc is None
+    fitted = training.fit_polarity_classifiers(spark, folder).collect()
+    assert [r.vocabulary_size for r in fitted] == [0, 0]
+    held_out = training.heldout_threshold_quality(spark, folder).collect()
+    assert all(f.train_rows + h.test_rows == n for f, h in zip(fitted, held_out, strict=True))
+    if not labels:
+        with pytest.raises(ValueError, match="no labelled comments"):
+            scored.score_comment_corpus(spark, folder)
 
 
 def test_no_comments(spark, tables_with):
@@ -97,16 +103,11 @@ def test_no_comments(spark, tables_with):
     assert written["overall"] == 1 and sum(written.values()) == 1
 
 
-def test_sample_depends_on_the_seed_alone(spark, small_dir):
-    comments = Tables(spark, small_dir).comments
+def test_sample_depends_on_the_seed_alone(spark, small_dir, tables_with):
+    split = tables_with(comments=Tables(spark, small_dir).comments.repartition(7))
     n, f = given_weights.scored_with_given_weights(spark, small_dir).count(), 0.3
     one = given_weights.sampled_sentiment_rates(spark, small_dir, f).first()
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
-    try:
-        assert comments.rdd.getNumPartitions() > 0
-        assert given_weights.sampled_sentiment_rates(spark, small_dir, f).first() == one
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert given_weights.sampled_sentiment_rates(spark, split, f).first() == one
     assert abs(one.sample_rows - n * f) <= 5 * math.sqrt(n * f * (1 - f)) + 1
     by_state = given_weights.sampled_state_rates(spark, small_dir, f).agg(F.sum("sample_rows")).first()[0]
     assert by_state == one.sample_rows
