@@ -69,6 +69,15 @@ def fit_and_auc(train: DataFrame, target_col: str, reg: float, max_iter: int):
     return model, exact_auc(p, "_p", "label")
 
 
+def fit_polarity(train: DataFrame, polarity: str, reg: float = REG_PARAM,
+                 max_iter: int = MAX_ITER, suffix: str = "") -> LogisticRegressionModel:
+    """The model of one polarity with its threshold and output columns of its own."""
+    model = logistic(reg, max_iter).fit(with_label(train, TARGETS[polarity]))
+    name = SHORT[polarity] + suffix
+    model.setRawPredictionCol(f"raw_{name}").setProbabilityCol(f"probability_{name}")
+    return model.setPredictionCol(f"prediction_{name}").setThreshold(THRESHOLDS[polarity])
+
+
 def cross_validate(train: DataFrame, target_col: str, reg: float = REG_PARAM,
                    max_iter: int = MAX_ITER, folds: int = FOLDS) -> list[dict]:
     """Per fold k: fit on rows with fold != k, AUC on rows with fold = k; then a refit row."""

@@ -7,7 +7,7 @@ one busy day) costs no more than any other group.  NULL keys form their own grou
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicpulse.functions.scalar import local_day, map_intensity, utc_day
@@ -60,29 +60,21 @@ def flag_combinations(scored: DataFrame) -> DataFrame:
 REPORTS = ("overall", "state", "day", "comment_score", "story_score")
 
 
-def all_reports(scored: DataFrame) -> DataFrame:
-    """The five reports in one long table: report, group_value, rows, average_pos, average_neg.
+def report_groups(scored: DataFrame, *aggregates: Column) -> DataFrame:
+    """``report``, ``group_value`` and `aggregates` of every group of the five reports.
 
     One grouping-sets aggregation computes all five from a single pass over the scored
     rows.  ``group_value`` is the key as text (days as yyyy-MM-dd, scores as integers,
     NULL for the overall row and for NULL keys).
     """
-    base = with_day(scored).select(
-        "state",
-        F.col("day").cast("string").alias("day_s"),
-        F.col("comments_score").cast("string").alias("cs_s"),
-        F.col("story_score").cast("string").alias("ss_s"),
-        "positive",
-        "negative",
-    )
+    base = with_day(scored).withColumns({
+        "day_s": F.col("day").cast("string"),
+        "cs_s": F.col("comments_score").cast("string"),
+        "ss_s": F.col("story_score").cast("string"),
+    })
     grouped = base.groupingSets(
         [[], ["state"], ["day_s"], ["cs_s"], ["ss_s"]], "state", "day_s", "cs_s", "ss_s"
-    ).agg(
-        F.grouping_id().alias("_gid"),
-        F.count(F.lit(1)).alias("rows"),
-        F.avg("positive").alias("average_pos"),
-        F.avg("negative").alias("average_neg"),
-    )
+    ).agg(F.grouping_id().alias("_gid"), *aggregates)
     # grouping_id bits, most significant first: state, day_s, cs_s, ss_s (1 = rolled up)
     report = (
         F.when(F.col("_gid") == 15, "overall")
@@ -97,8 +89,15 @@ def all_reports(scored: DataFrame) -> DataFrame:
         .when(F.col("_gid") == 13, F.col("cs_s"))
         .when(F.col("_gid") == 14, F.col("ss_s"))
     )
-    found = grouped.select(
-        report.alias("report"), value.alias("group_value"), "rows", "average_pos", "average_neg"
+    made = [c for c in grouped.columns if c not in ("state", "day_s", "cs_s", "ss_s", "_gid")]
+    return grouped.select(report.alias("report"), value.alias("group_value"), *made)
+
+
+def all_reports(scored: DataFrame) -> DataFrame:
+    """The five reports in one long table: report, group_value, rows, average_pos, average_neg."""
+    found = report_groups(
+        scored, F.count(F.lit(1)).alias("rows"),
+        F.avg("positive").alias("average_pos"), F.avg("negative").alias("average_neg"),
     )
     # Without scored rows there is no overall group either; its row of zero comments is added.
     none = scored.sparkSession.createDataFrame([("overall", None, 0, None, None)], found.schema)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from civicpulse.functions import text as tx
+from civicpulse.functions.scalar import utc_day
 from civicpulse.operators import prepare as P
 from civicpulse.operators.features import (
     active_indices,
@@ -87,3 +89,28 @@ def vectorize_comments(spark: SparkSession, folder: str) -> DataFrame:
 
     terms = vocabulary_terms(fit_vocabulary(training_rows(spark, folder)))
     return active_indices(corpus_bags(spark, folder), "terms", terms, ["comments_id"])
+
+
+def daily_distinctive_terms(spark: SparkSession, folder: str, n: int = 20, min_rows: int = 10) -> DataFrame:
+    """Per UTC day, the `n` terms whose share of the day's comments exceeds their overall share most.
+
+    Terms in fewer than `min_rows` of a day's comments don't count for that day.
+    """
+    corpus = filtered_corpus(spark, folder).select(utc_day("time_created").alias("day"), "comments_body")
+    days = corpus.groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
+    total = days.agg(F.sum("rows")).first()[0] or 0
+    bags = tx.with_term_bag(spread(corpus), "comments_body")
+    per_day = (
+        bags.select("day", F.explode_outer(F.array_distinct("terms")).alias("term"))
+        .where("term is not null").groupBy("term", "day").agg(F.count(F.lit(1)).alias("day_rows"))
+    )
+    # One row per term lists its days, of which there are few.
+    listed = F.when(F.col("day_rows") >= min_rows, F.struct("day", "day_rows"))
+    terms = per_day.groupBy("term").agg(F.sum("day_rows").alias("total_rows"), F.collect_list(listed).alias("days"))
+    frequent = terms.select("term", "total_rows", F.inline_outer("days")).where("day is not null")
+    order = [(F.col("day_rows") / F.col("total_rows")).desc(), F.col("day_rows").desc(), F.col("term").asc()]
+    top = frequent.withColumn("place", F.row_number().over(Window.partitionBy("day").orderBy(*order)))
+    lift = (F.col("day_rows") / F.col("rows")) / (F.col("total_rows") / F.lit(total))
+    return top.where(F.col("place") <= n).join(days, "day").select(
+        "day", "place", "term", "day_rows", "total_rows", lift.alias("lift")
+    )

@@ -390,3 +390,78 @@ STORY_TITLE_TERM_RATES = f"""
     FROM (SELECT unnest(list_distinct(uni)) AS term, positive, negative
           FROM ({with_bags(f'({SCORED})', 'title')}))
     GROUP BY term"""
+
+_LATEST_CORPUS = f"""
+    SELECT s.title, c.created_utc AS time_created, c.score AS comments_score, s.score AS story_score,
+           c.author_flair_text AS state, c.id AS comments_id, c.body AS comments_body, c.parent_id
+    FROM ({SNAPSHOT_LATEST_COMMENTS}) c JOIN submissions s ON substr(c.link_id, 4) = s.id
+    WHERE c.body IS NOT NULL AND NOT contains(c.body, '/s') AND NOT starts_with(c.body, '&gt')"""
+
+REPLY_RATES_BY_PARENT_FLAGS = f"""
+    WITH s AS ({scored_from(_LATEST_CORPUS, ', c.parent_id')})
+    SELECT p.positive AS parent_positive, p.negative AS parent_negative, count(*) AS replies,
+           avg(r.positive) AS average_pos, avg(r.negative) AS average_neg
+    FROM s r JOIN s p ON r.parent_id = 't1_' || p.id
+    GROUP BY ALL"""
+
+COMMENTS_TO_LABEL_NEXT = f"""
+    WITH s AS ({scored_from(_LATEST_CORPUS, ', c.comments_body, len(c.terms) AS n_terms')}),
+    candidates AS (
+      SELECT * FROM s
+      WHERE n_terms > 0 AND comments_body NOT IN ('[deleted]', '[removed]')
+        AND NOT EXISTS (SELECT 1 FROM labeled_data l WHERE l.Input_id = s.id)
+    ), p AS (
+      SELECT 'positive' AS model, id, comments_body AS body, p_pos AS p FROM candidates
+      UNION ALL SELECT 'negative', id, comments_body, p_neg FROM candidates
+    )
+    SELECT model, id, body, p FROM p JOIN model_heads USING (model)
+    QUALIFY row_number() OVER (PARTITION BY model ORDER BY abs(p - threshold), id) <= 1000"""
+
+ERROR_CORRECTED_RATES = f"""
+    WITH t AS ({scored_from(_TRAINING_AS_CORPUS, ', c.y_pos, c.y_neg')}),
+    o AS ({OVERALL_RATES_GIVEN_WEIGHTS}),
+    r AS (
+      SELECT 'positive' AS model, avg(positive) FILTER (WHERE y_pos = 1) AS t,
+             avg(positive) FILTER (WHERE y_pos = 0) AS f, (SELECT average_pos FROM o) AS s FROM t
+      UNION ALL
+      SELECT 'negative', avg(negative) FILTER (WHERE y_neg = 1),
+             avg(negative) FILTER (WHERE y_neg = 0), (SELECT average_neg FROM o) FROM t
+    )
+    SELECT model, t AS true_flag_rate, f AS false_flag_rate, s AS observed_rate,
+           CASE WHEN t > f AND s IS NOT NULL THEN greatest(0, least(1, (s - f) / (t - f))) END AS corrected_rate
+    FROM r"""
+
+DAILY_DISTINCTIVE_TERMS = f"""
+    WITH b AS (SELECT {_UTC_DAY.format(t='time_created')} AS day, terms FROM ({FILTERED_BAGS})),
+    days AS (SELECT day, count(*) AS n FROM b GROUP BY day),
+    c AS (SELECT day, term, count(*) AS day_rows
+          FROM (SELECT day, unnest(list_distinct(terms)) AS term FROM b) GROUP BY day, term),
+    totals AS (SELECT term, sum(day_rows)::BIGINT AS total_rows FROM c GROUP BY term)
+    SELECT day, row_number() OVER (PARTITION BY day
+                                   ORDER BY day_rows / total_rows DESC, day_rows DESC, term) AS place,
+           term, day_rows, total_rows,
+           (day_rows / n) / (total_rows / (SELECT sum(n) FROM days)) AS lift
+    FROM c JOIN totals USING (term) JOIN days USING (day)
+    WHERE day_rows >= 10
+    QUALIFY place <= 20"""
+
+PURGE_WITHDRAWN_COMMENTS = f"""
+    WITH gone AS (SELECT id FROM ({SNAPSHOT_LATEST_COMMENTS}) WHERE body = '[deleted]')
+    SELECT id,
+           (SELECT count(*) FROM comments c WHERE c.id = gone.id) AS dump_rows,
+           (SELECT count(*) FROM ({LABEL_PAIRS}) t WHERE t.Input_id = gone.id) AS training_rows,
+           (SELECT count(*) FROM ({JOINED}) j WHERE j.comments_id = gone.id) AS joined_rows,
+           (SELECT count(*) FROM ({FILTERED}) v WHERE v.comments_id = gone.id) AS vectorised_rows
+    FROM gone"""
+
+
+def _report(name: str, key: str) -> str:
+    return (f"SELECT '{name}' AS report, CAST({key} AS VARCHAR) AS group_value, {_RATES} FROM s "
+            + ("" if key == "NULL" else f"GROUP BY {key}"))
+
+
+REPORTS_OF_LATEST_COMMENTS = f"""
+    WITH s AS ({scored_from(_LATEST_CORPUS)})
+    {_report('overall', 'NULL')} UNION ALL {_report('state', 'state')}
+    UNION ALL {_report('day', _UTC_DAY.format(t='time_created'))}
+    UNION ALL {_report('comment_score', 'comments_score')} UNION ALL {_report('story_score', 'story_score')}"""

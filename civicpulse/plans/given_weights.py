@@ -19,7 +19,8 @@ from civicpulse.operators.prepare import (
     story_join,
     story_join_with_id,
 )
-from civicpulse.operators.sizing import spread
+from civicpulse.operators.quality import latest_per_id
+from civicpulse.operators.sizing import skew_safe_join, spread
 from civicpulse.operators.scoring import LinearModels, linear_models, score_terms
 from civicpulse.schemas import SCORED_COLUMNS
 from civicpulse.sources.snapshots import snapshot
@@ -204,3 +205,86 @@ def normalised_region_rate_map(spark: SparkSession, folder: str) -> DataFrame:
 def story_title_term_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Positive and negative rates per word of the story title, under the given models."""
     return R.title_term_rates(scored_with_given_weights(spark, folder))
+
+
+def current_corpus(t: Tables, *extra: str) -> DataFrame:
+    """The filtered corpus over the latest crawl of each comment, with `extra` comment columns."""
+    columns = ["id", "link_id", "retrieved_on", "created_utc", "score", "author_flair_text", "body", *extra]
+    latest = latest_per_id(t.comments.select(*columns))
+    return story_join(scorable_comments(latest), t.submissions, extra=extra)
+
+
+def reply_rates_by_parent_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """How often replies are positive or negative, by the flags of the comment they answer.
+
+    Replies are added up per answered comment before the join, so a comment with very many
+    replies is one row there.
+    """
+    t = Tables(spark, folder)
+    scored = score_corpus(current_corpus(t, "parent_id"), given_models(t), extra=["parent_id"])
+    scored = snapshot(
+        scored.select("id", "parent_id", "positive", "negative"), scratch_dir(spark, "scored_replies")
+    )
+    replies = scored.where(F.col("parent_id").startswith("t1_")).groupBy("parent_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("positive").alias("pos"), F.sum("negative").alias("neg")
+    )
+    parents = scored.select(
+        F.concat(F.lit("t1_"), "id").alias("parent_id"),
+        F.col("positive").alias("parent_positive"), F.col("negative").alias("parent_negative"),
+    )
+    return replies.join(parents, "parent_id").groupBy("parent_positive", "parent_negative").agg(
+        F.sum("n").alias("replies"), (F.sum("pos") / F.sum("n")).alias("average_pos"),
+        (F.sum("neg") / F.sum("n")).alias("average_neg"),
+    )
+
+
+def comments_to_label_next(spark: SparkSession, folder: str, k: int = 1_000) -> DataFrame:
+    """Per model, the `k` unlabelled comments whose probability is nearest to its threshold.
+
+    Only ids and distances are ranked; the texts of the chosen comments are looked up after that.
+    """
+    t = Tables(spark, folder)
+    models = given_models(t)
+    withdrawn = F.col("comments_body").isin("[deleted]", "[removed]")
+    corpus = current_corpus(t).where(~withdrawn).select(F.col("comments_id").alias("id"), "comments_body")
+    labelled = t.labeled_data.select(F.col("Input_id").alias("id")).distinct()
+    bags = with_term_bag(spread(skew_safe_join(corpus, labelled, "id", "left_anti")), "comments_body", keep_text=True)
+    bags = bags.withColumn("n_terms", F.size("terms"))
+    scored = snapshot(
+        score_terms(bags, "terms", models, ["id", "comments_body", "n_terms"]), scratch_dir(spark, "label_candidates")
+    ).where("n_terms > 0")
+    picked = []
+    for model, p in (("positive", "p_pos"), ("negative", "p_neg")):
+        distance = F.abs(F.col(p) - models.thresholds[model])
+        nearest = scored.select("id", F.col(p).alias("p")).orderBy(distance.asc(), "id").limit(k)
+        picked.append(nearest.select(F.lit(model).alias("model"), "id", "p"))
+    chosen = F.broadcast(picked[0].unionByName(picked[1]))
+    return scored.join(chosen, "id").select("model", "id", F.col("comments_body").alias("body"), "p")
+
+
+def error_corrected_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """The overall share of each flag, corrected for how often the flag errs on hand labels.
+
+    With true and false flag rates t and f, a share s of flagged comments is expected where
+    (s - f) / (t - f) of them really are positive (or negative).
+    """
+    t = Tables(spark, folder)
+    labelled = labelled_training_set(t.labeled_data, t.comments).select(
+        "terms", F.col("positive").alias("y_pos"), F.col("negative").alias("y_neg")
+    )
+    flagged = score_terms(labelled, "terms", given_models(t), ["y_pos", "y_neg"])
+    measured = flagged.agg(*[
+        F.avg(F.when(F.col(y) == target, F.col(model))).alias(f"{kind}_{model}")
+        for model, y in (("positive", "y_pos"), ("negative", "y_neg"))
+        for kind, target in (("true", 1), ("false", 0))
+    ]).first()
+    overall = R.overall_rates(scored_with_given_weights(spark, folder)).first()
+    rows = []
+    for model, observed in (("positive", overall["average_pos"]), ("negative", overall["average_neg"])):
+        true, false, corrected = measured[f"true_{model}"], measured[f"false_{model}"], None
+        if None not in (true, false, observed) and true > false:
+            corrected = min(1.0, max(0.0, (observed - false) / (true - false)))
+        rows.append((model, true, false, observed, corrected))
+    return spark.createDataFrame(
+        rows, "model string, true_flag_rate double, false_flag_rate double, observed_rate double, corrected_rate double"
+    )

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicpulse.functions.scalar import utc_day
 from civicpulse.operators.quality import latest_per_id
+from civicpulse.operators.reports import report_groups
 from civicpulse.sources.snapshots import snapshot
 from civicpulse.storage import BlockTable, VersionedTable, scratch_dir
 
@@ -123,3 +126,78 @@ def current_table(spark: SparkSession, root: str) -> DataFrame | None:
 def current_comments(spark: SparkSession, root: str) -> DataFrame | None:
     """The current rows of a table kept by :func:`apply_comment_batch`."""
     return BlockTable(spark, root).read()
+
+
+# What the current-comment table keeps of a comment for scoring and for its report groups.
+SCORED_COMMENT = ["id", "link_id", "retrieved_on", "created_utc", "author_flair_text", "score", "body"]
+FLAGS = ["story_score", "positive", "negative"]
+
+
+def _report_changes(flagged: DataFrame, sign: int) -> DataFrame:
+    """What scored comments add to the counts of the five reports, or take away (`sign` -1)."""
+    scored = flagged.where("positive is not null").select(
+        F.col("created_utc").alias("time_created"), F.col("author_flair_text").alias("state"),
+        F.col("score").alias("comments_score"), *FLAGS,
+    )
+    return report_groups(
+        scored, (sign * F.count(F.lit(1))).alias("rows"),
+        (sign * F.sum("positive")).alias("pos_rows"), (sign * F.sum("negative")).alias("neg_rows"),
+    )
+
+
+def refresh_reports(spark: SparkSession, root: str, version: int, crawl: DataFrame,
+                    score: Callable[[DataFrame], DataFrame], source: str = "batches") -> bool:
+    """Merge a crawl into the current comments below `root` and correct the five reports.
+
+    `score` gets new and changed comments only and returns ``id`` and the FLAGS of those
+    that can be scored.  A changed comment leaves its old report groups and enters its new ones.
+
+    The reports change in one commit, and the comments in a second one.  Where a run stops
+    between them, repeating the crawl finds the reports done and only finishes the comments.
+    Returns False (and changes nothing) when this crawl of `source` was already merged.
+    """
+    table, reports = BlockTable(spark, f"{root}/comments"), VersionedTable(spark, f"{root}/reports")
+    if table.has(version, source):
+        return False
+    incoming = latest_per_id(crawl.select(*SCORED_COMMENT))
+    touched = {r[0] for r in incoming.select(id_block()).distinct().collect()}
+    schema = T.StructType(incoming.schema.fields + [
+        T.StructField("story_score", T.LongType()),
+        T.StructField("positive", T.IntegerType()), T.StructField("negative", T.IntegerType()),
+    ])
+    stored = table.read(schema, touched)
+    stored = spark.createDataFrame([], schema) if stored is None else stored
+    known = stored.select("id", F.col("retrieved_on").alias("_known"))
+    fresh = incoming.join(known, "id", "left").where("_known is null or _known < retrieved_on").drop("_known")
+    fresh = snapshot(fresh, scratch_dir(spark, "fresh_comments"))
+    flagged = snapshot(
+        fresh.join(score(fresh).select("id", *FLAGS), "id", "left"), scratch_dir(spark, "fresh_flags")
+    )
+    if not reports.has(version, source):
+        replaced = stored.join(fresh.select("id"), "id", "left_semi")
+        changes = _report_changes(flagged, 1).unionByName(_report_changes(replaced, -1))
+        counts = reports.read()
+        counts = changes if counts is None else counts.unionByName(changes)
+        merged = counts.groupBy("report", "group_value").agg(
+            *[F.sum(c).cast("bigint").alias(c) for c in ("rows", "pos_rows", "neg_rows")]
+        )
+        reports.commit(version, merged.where("rows > 0 or report = 'overall'"), source)
+    kept = stored.join(fresh.select("id"), "id", "left_anti").unionByName(flagged)
+    return table.commit(version, kept.withColumn("_block", id_block()), "_block", source)
+
+
+def refreshed_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The five reports kept by :func:`refresh_reports`, shaped as those of a full run."""
+    none = spark.createDataFrame(
+        [("overall", None, 0, 0, 0)],
+        "report string, group_value string, rows bigint, pos_rows bigint, neg_rows bigint",
+    )
+    stored = VersionedTable(spark, f"{root}/reports").read()
+    counts = none if stored is None else stored.unionByName(none)
+    total = counts.groupBy("report", "group_value").agg(
+        *[F.sum(c).alias(c) for c in ("rows", "pos_rows", "neg_rows")]
+    )
+    return total.select(
+        "report", "group_value", "rows",
+        F.try_divide("pos_rows", "rows").alias("average_pos"), F.try_divide("neg_rows", "rows").alias("average_neg"),
+    )

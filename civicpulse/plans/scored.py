@@ -12,10 +12,10 @@ from civicpulse.functions.text import with_term_bag
 from civicpulse.operators import model as M
 from civicpulse.operators import reports as R
 from civicpulse.operators.features import non_null_bag
-from civicpulse.operators.prepare import filtered_corpus
+from civicpulse.operators.prepare import binarize_labels, filtered_corpus
 from civicpulse.operators.sizing import spread
 from civicpulse.plans.given_weights import CONTEXT, scored_with_given_weights
-from civicpulse.plans.training import trained_bundle
+from civicpulse.plans.training import TrainingParams, prepare, trained_bundle, training_rows
 from civicpulse.schemas import SCORED_COLUMNS
 from civicpulse.sources.reports import write_report_csv
 from civicpulse.sources.snapshots import snapshot
@@ -175,3 +175,38 @@ def learned_term_weights(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(
         rows, "model string, term string, idx int, weight double, intercept double"
     )
+
+
+SUBJECTS = ("labeldem", "labelgop", "labeldjt")
+
+
+def compare_subject_sentiment(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Positive and negative rates per flair state for each hand-labelled subject.
+
+    A model pair is trained and saved for each subject.  All pairs share one vocabulary, as
+    they learn from the same texts, so the corpus is vectorised and scored in a single pass.
+    """
+    out_dir = out_dir or storage.scratch_dir(spark, "subjects")
+    prepared = prepare(training_rows(spark, folder), TrainingParams())
+    train_half = prepared.vectors.where(F.col("split") == "train")
+    if train_half.isEmpty():
+        raise ValueError(f"{folder} has no labelled comments to train on")
+    t = Tables(spark, folder)
+    scored = corpus_with_terms(filtered_corpus(t.comments, t.submissions)).select("state", "terms")
+    scored, rates = M.vectorizer(prepared.terms).transform(scored), []
+    for subject in SUBJECTS:
+        labelled = binarize_labels(train_half, subject)
+        models = {p: M.fit_polarity(labelled, p, suffix=f"_{subject}") for p in M.TARGETS}
+        bundle = M.make_bundle(prepared.terms, models)
+        storage.publish(spark, lambda tmp, b=bundle: M.save_bundle(b, tmp), f"{out_dir}/{subject}")
+        for polarity, model in models.items():
+            scored = model.transform(scored)
+            flag = class_probability(model.getProbabilityCol()) > model.getThreshold()
+            rates.append(F.avg(flag.cast("int")).alias(f"{polarity}_{subject}"))
+    prepared.vectors.unpersist()
+    by_state = scored.groupBy("state").agg(F.count(F.lit(1)).alias("rows"), *rates)
+    return by_state.select("state", "rows", F.inline(F.array(*[
+        F.struct(F.lit(s).alias("subject"), F.col(f"positive_{s}").alias("average_pos"),
+                 F.col(f"negative_{s}").alias("average_neg"))
+        for s in SUBJECTS
+    ]))).select("subject", "state", "rows", "average_pos", "average_neg")

@@ -10,12 +10,14 @@ from __future__ import annotations
 import warnings
 from dataclasses import dataclass
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicpulse import storage
-from civicpulse.functions.scalar import label_class
+from civicpulse.functions.scalar import class_probability, label_class
+from civicpulse.functions.text import with_term_bag
 from civicpulse.operators import model as M
 from civicpulse.operators.evaluation import class_counts, exact_auc
 from civicpulse.operators.features import (
@@ -27,7 +29,9 @@ from civicpulse.operators.features import (
     vectorizer,
     vocabulary_terms,
 )
+from civicpulse.operators.prepare import binarize_labels, story_join
 from civicpulse.operators.prepare import labelled_training_set as _training_set
+from civicpulse.operators.sizing import skew_safe_join
 from civicpulse.tables import Tables
 
 # No term of a text is empty.
@@ -98,17 +102,10 @@ def train(prepared: Prepared, params: TrainingParams):
                       for p in M.TARGETS]
     models, cv_auc = {}, {}
     for polarity, target in M.TARGETS.items():
-        data = M.with_label(train_half, target)
         grid = M.grid_search(train_half, target, params.reg_grid, params.max_iter, params.folds)
         best = next(r for r in grid if r["chosen"])
-        model = M.logistic(best["reg"], params.max_iter).fit(data)
+        models[polarity] = M.fit_polarity(train_half, polarity, best["reg"], params.max_iter)
         cv_auc[polarity] = best["mean_auc"]
-        short = M.SHORT[polarity]
-        model.setRawPredictionCol(f"raw_{short}")
-        model.setProbabilityCol(f"probability_{short}")
-        model.setPredictionCol(f"prediction_{short}")
-        model.setThreshold(M.THRESHOLDS[polarity])
-        models[polarity] = model
     bundle = M.make_bundle(prepared.terms, models)
     metrics = []
     for polarity, target in M.TARGETS.items():
@@ -302,3 +299,34 @@ def heldout_threshold_quality(spark: SparkSession, folder: str) -> DataFrame:
           for c in ("test_rows", "class1_rows", "flagged_rows", "true_flags")],
     )
     return out
+
+
+def score_feature_study(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out AUC of each model on text alone, and with the comment's or its story's score added."""
+    t = Tables(spark, folder)
+    terms = vocabulary_terms(fit_vocabulary(training_rows(spark, folder))) or [NO_TERM]
+    labels = t.labeled_data.select("Input_id", "labeldjt")
+    labelled = skew_safe_join(t.comments.withColumn("Input_id", F.col("id")), labels, "Input_id")
+    rows = story_join(labelled, t.submissions, extra=("Input_id", "labeldjt"))
+    rows = M.assign_split(binarize_labels(rows))
+    vectors = vectorizer(terms, "terms", "text").transform(non_null_bag(with_term_bag(rows, "comments_body")))
+    kept = ["text", "comments_score", "story_score", "split", *M.TARGETS.values()]
+    vectors = vectors.select(*kept).persist()
+    halves = [vectors.where(F.col("split") == half) for half in ("train", "test")]
+    results = []
+    for polarity, target in M.TARGETS.items():
+        trained, tested = (class_counts(half, target) for half in halves)
+        for name, extra in (("text", []), ("text+comment_score", ["comments_score"]), ("text+story_score", ["story_score"])):
+            auc = None
+            if all(trained) and all(tested):
+                features = VectorAssembler(inputCols=["text", *extra], outputCol="features")
+                model = M.fit_polarity(features.transform(halves[0]), polarity)
+                p = class_probability(model.getProbabilityCol())
+                scored = model.transform(features.transform(halves[1])).withColumn("_p", p)
+                auc = exact_auc(scored, "_p", target, tested)
+            results.append((polarity, name, sum(trained), sum(tested), tested[0], auc))
+    vectors.unpersist()
+    return _metrics_frame(spark, results, [
+        ("model", T.StringType()), ("features", T.StringType()), ("train_rows", T.LongType()),
+        ("test_rows", T.LongType()), ("class1_test_rows", T.LongType()), ("test_auc", T.DoubleType()),
+    ])

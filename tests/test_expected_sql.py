@@ -56,6 +56,12 @@ JOBS = {
     "author_rates": (given_weights.author_rates_given_weights, X.AUTHOR_RATES_GIVEN_WEIGHTS),
     "normalised_region_rate_map": (given_weights.normalised_region_rate_map,
                                    X.NORMALISED_REGION_RATE_MAP),
+    "reply_rates_by_parent_flags": (given_weights.reply_rates_by_parent_flags,
+                                    X.REPLY_RATES_BY_PARENT_FLAGS),
+    "comments_to_label_next": (given_weights.comments_to_label_next, X.COMMENTS_TO_LABEL_NEXT),
+    "error_corrected_rates": (given_weights.error_corrected_rates, X.ERROR_CORRECTED_RATES),
+    "daily_distinctive_terms": (corpus.daily_distinctive_terms, X.DAILY_DISTINCTIVE_TERMS),
+    "purge_withdrawn_comments": (quality.purge_withdrawn_comments, X.PURGE_WITHDRAWN_COMMENTS),
     "story_title_term_rates": (given_weights.story_title_term_rates, X.STORY_TITLE_TERM_RATES),
 }
 
