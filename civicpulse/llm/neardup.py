@@ -10,8 +10,10 @@
 2. Texts with equal sets are one vertex.  Vertices that agree in all coordinates of a band
    are joined into clusters; the number of bands follows from the wanted chance to miss a link.
 3. Within each cluster, texts are compared exactly, most similar sketches first; pairs that
-   are connected already are skipped.  Large clusters are cut into blocks, and each pair of
-   blocks is a task of its own, so no task holds an unbounded group and only links leave it.
+   are connected already are skipped.  Large clusters are cut into blocks, each a task of its
+   own, which also gets the same hundred or so documents of the cluster: these connect the blocks.  Only what
+   stays apart from the largest part of its cluster is then compared with all of it, so the
+   work for a large group of near copies grows with its size, not with its square.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ MISS = 1e-5
 # A block of a large cluster: so many documents and shingles at most on average.
 BLOCK_DOCUMENTS = 1_500
 BLOCK_SHINGLES = 2_000_000
+# One in so many documents of an average block is compared with all blocks of its cluster.
+HUB_SHARE = 15
 # Sketches of a linked pair are this much below the threshold about once in a million times.
 SKETCH_MARGIN = 0.15
 
@@ -119,10 +123,10 @@ def _root(parent: list[int], i: int) -> int:
     return i
 
 
-def links(sets: list[np.ndarray], block: np.ndarray, across: bool, threshold: int) -> list[tuple[int, int]]:
+def links(sets: list[np.ndarray], known: np.ndarray, threshold: int) -> list[tuple[int, int]]:
     """Enough exact links (100 * intersection >= `threshold` * union) to connect what is linked.
 
-    With `across`, only pairs from different blocks are compared.
+    Sets with equal numbers in `known` are connected already and not compared.
     """
     size = bands_for(threshold) * ROWS_PER_BAND
     table = np.stack([sketch(s, size) for s in sets]).astype(np.uint16)
@@ -132,8 +136,7 @@ def links(sets: list[np.ndarray], block: np.ndarray, across: bool, threshold: in
         alike = (table[:i] == table[i]).mean(axis=1)
         fits = 100 * np.minimum(lengths[:i], lengths[i]) >= threshold * np.maximum(lengths[:i], lengths[i])
         fits &= alike >= threshold / 100 - SKETCH_MARGIN
-        if across:
-            fits &= block[:i] != block[i]
+        fits &= known[:i] != known[i]
         found = np.flatnonzero(fits)
         left.append(np.full(len(found), i, np.int32))
         right.append(found.astype(np.int32))
@@ -141,7 +144,8 @@ def links(sets: list[np.ndarray], block: np.ndarray, across: bool, threshold: in
     if not left:
         return []
     left, right, likeness = map(np.concatenate, (left, right, likeness))
-    parent, out = list(range(len(sets))), []
+    _, first, group = np.unique(known, return_index=True, return_inverse=True)
+    parent, out = first[group].tolist(), []
     for k in np.argsort(-likeness, kind="stable"):
         a, b = int(left[k]), int(right[k])
         if (x := _root(parent, a)) == (y := _root(parent, b)):
@@ -169,33 +173,63 @@ def _verified(docs: DataFrame, signed: DataFrame, id_col: str, text_col: str, wi
         F.min("row").alias("row"), F.first("n_shingles").alias("n_shingles")
     )
     member = stored(member.join(chosen, "node"), "clusters")
-    blocks = member.groupBy("cluster").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
-    )
-    placed = member.join(blocks, "cluster").withColumn("block", F.pmod(F.hash("node"), "blocks").cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1)).alias("other")
-    tiles = placed.select("cluster", "node", "row", "block", other).select(
-        "cluster", "node", "row", "block",
-        F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-    )
+    blocks = member.groupBy("cluster").agg(_blocks().alias("blocks"))
+    placed = member.join(blocks, "cluster").withColumn("block", F.pmod(F.hash("node"), "blocks"))
     # Only the texts of clustered documents are shuffled, and a few that pass by chance.
     clustered = BloomFilter(member.count()).fill(member.select("row"))
     texts = docs.select(row_key(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
     texts = texts.where(clustered.passes(F.col("row")))
 
     def compare(tile: pa.Table) -> pa.Table:
-        nodes = tile["node"].to_numpy()
-        _, first = np.unique(nodes, return_index=True)
-        tile, nodes = tile.take(first), nodes[first]
+        _, first = np.unique(tile["node"].to_numpy(), return_index=True)
+        tile = tile.take(first)
         sets = [shingle_set(t, width) for t in utf8(tile["text"].combine_chunks())]
-        found = links(sets, tile["block"].to_numpy(), tile["low"][0] != tile["high"][0], threshold)
-        a, b = (nodes[[pair[i] for pair in found]] if found else nodes[:0] for i in (0, 1))
-        return pa.table({"u": pa.array(a, pa.int64()), "v": pa.array(b, pa.int64())})
+        found = np.array(links(sets, tile["known"].to_numpy(), threshold), np.int64).reshape(-1, 2)
+        u, v = (tile["node"].take(pa.array(side)) for side in found.T)
+        return pa.table({"u": u, "v": v, "blocks": tile["blocks"].take(pa.array(found[:, 0]))})
 
-    return (
-        texts.join(tiles, "row").select("cluster", "low", "high", "node", "block", "text")
-        .groupBy("cluster", "low", "high").applyInArrow(compare, "u bigint, v bigint")
-    )
+    def compared(tiles: DataFrame) -> DataFrame:
+        tiles = texts.join(tiles, "row").select("cluster", "tile", "node", "known", "blocks", "text")
+        return tiles.groupBy("cluster", "tile").applyInArrow(compare, "u bigint, v bigint, blocks int")
+
+    # However large a cluster is, about as many of its documents go to every block.
+    hub = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("node"), F.col("blocks") * HUB_SHARE) == 0)
+    tiles = F.explode(F.when(hub, _numbers("blocks")).otherwise(F.array("block")))
+    found = stored(compared(placed.withColumns({"tile": tiles, "known": F.col("node")})), "links")
+    large = placed.where("blocks > 1")
+    if large.isEmpty():
+        return found.select("u", "v")
+    left = _left_to_compare(large, components(found.where("blocks > 1").select("u", "v")))
+    return found.unionByName(compared(left)).select("u", "v")
+
+
+def _blocks():
+    """Blocks needed for a group of documents."""
+    return F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+
+
+def _numbers(count: str):
+    return F.sequence(F.lit(0), F.col(count) - 1)
+
+
+def _left_to_compare(large: DataFrame, roots: DataFrame) -> DataFrame:
+    """Tiles in which the rest of each large cluster meets all of it.
+
+    The rest is what the links found so far don't connect with the cluster's largest part.  A
+    link that is still missing has an end there.
+    """
+    root = roots.select(F.col("u").alias("node"), F.col("v").alias("root"))
+    parts = large.join(root, "node", "left").withColumn("known", F.coalesce("root", "node")).drop("root")
+    parts = stored(parts, "parts")
+    sizes = parts.groupBy("cluster", "known").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("cluster").agg(F.max(F.struct("n", "known")).getField("known").alias("largest"))
+    rest = parts.join(largest, "cluster").where("known != largest").drop("largest")
+    counts = rest.groupBy("cluster").agg(_blocks().alias("rest_blocks"))
+    everyone = parts.join(counts, "cluster").withColumn("other", F.explode(_numbers("rest_blocks")))
+    few = rest.join(counts, "cluster").withColumn("other", F.pmod(F.hash("node", F.lit(1)), "rest_blocks"))
+    few = few.withColumn("block", F.explode(_numbers("blocks")))
+    tile = F.col("other").cast("bigint") * F.col("blocks") + F.col("block")
+    return everyone.unionByName(few).select("cluster", tile.alias("tile"), "node", "row", "known", "blocks")
 
 
 def near_duplicates(

@@ -74,8 +74,10 @@ def test_near_duplicates_equal_brute_force(odd_docs, width, threshold):
     assert kept.columns == odd_docs.columns and kept.count() == len(set(root))
 
 
-def test_blocks_of_a_large_cluster_lose_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("share", [1, 3, 1_000])
+def test_blocks_of_a_large_cluster_lose_no_link(spark, monkeypatch, share):
     monkeypatch.setattr(neardup, "BLOCK_DOCUMENTS", 7)
+    monkeypatch.setattr(neardup, "HUB_SHARE", share)
     base = prose(200, 8)
     docs = spark.createDataFrame([(i, edited(base, i % 12, i)) for i in range(60)], "doc_id bigint, text string")
     rows = docs.collect()
