@@ -40,9 +40,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' tokens in sequences of equal length."""
+    """Place the documents' tokens, ``ids``, in sequences of equal length."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return packing.pack(packing.token_pieces(docs, ranks, with_ids=False), ["doc_id", "piece", "ids_crc32"])
+    return packing.pack(packing.token_pieces(docs, ranks), ["doc_id", "piece", "ids_crc32"])
 
 
 STAGES = [

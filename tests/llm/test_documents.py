@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from civicpulse.llm import fingerprint, mixing, neardup, packing, passages, quality, rules, toxicity, urls, warc
 from civicpulse.llm.components import components
 from civicpulse.llm.pairing import map_neighbours
@@ -167,6 +168,16 @@ def test_packing_round_trip(spark, odd_docs):
         assert ids == [*whole.encode(text or "", add_special_tokens=False).ids, 2]
 
 
+def test_training_sequences_can_be_built_from_the_packed_result(spark):
+    docs = spark.createDataFrame([(i, prose(30 + 90 * i, i)) for i in range(12)], "doc_id bigint, text string")
+    encode = packing.tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).encode
+    sequences = {}
+    for r in sorted(corpus_pipeline.pack_sequences(spark, docs, "").collect(), key=lambda r: (r.sequence_id, r.offset)):
+        sequences.setdefault(r.sequence_id, []).extend(r.ids)
+    assert max(map(len, sequences.values())) <= packing.CAPACITY
+    assert sorted(i for s in sequences.values() for i in s) == sorted(i for r in docs.collect() for i in [*encode(r.text), packing.END])
+
+
 def test_fullest_combination():
     for seed in range(30):
         r = random.Random(seed)
