@@ -21,6 +21,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from civicpulse.llm.tables import stored, utf8
 
@@ -44,6 +45,21 @@ def tokenizer(ranks: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ids, special_tokens={END_OF_TEXT: max(ids.values()) + 1})
 
 
+@functools.cache
+def vocabulary(ranks: str) -> Tokenizer:
+    """The tokenizer of the vocabulary file (.json) beside the rank file: slower, but for any text."""
+    return Tokenizer.from_file(ranks.removesuffix(".tiktoken") + ".json")
+
+
+def token_ids(text: str, ranks: str) -> list[int]:
+    """The token ids of a text."""
+    try:
+        return tokenizer(ranks).encode(text, allowed_special="all")
+    except ValueError:
+        # A run of about a million spaces or line feeds exceeds the stack of the splitting pattern.
+        return vocabulary(ranks).encode(text, add_special_tokens=False).ids
+
+
 def cuts(length: int, capacity: int) -> list[tuple[int, int]]:
     """(start, length) of a document's pieces: all full but the first, which takes the rest."""
     first = length % capacity or min(length, capacity)
@@ -57,8 +73,8 @@ def token_pieces(
     """``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, if wanted, ``ids`` of each piece.
 
     A document is its token ids and an end token; a NULL or empty text is the end token
-    alone.  `ranks` is the path of the tokenizer's rank file on every executor.  The checksum is
-    that of the ids as little-endian 32-bit numbers.
+    alone.  `ranks` is the path of the tokenizer's rank file on every executor, with the
+    vocabulary's .json file beside it.  The checksum is that of the ids as little-endian 32-bit numbers.
     """
     source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     schema = T.StructType([source.schema["doc_id"], T.StructField("piece", T.IntegerType())])
@@ -68,11 +84,10 @@ def token_pieces(
         schema = schema.add("ids", T.ArrayType(T.IntegerType()))
 
     def cut(batches):
-        encode = functools.partial(tokenizer(ranks).encode, allowed_special="all")
         for batch in batches:
             rows, out = [], []
             for row, text in enumerate(utf8(batch.column("text"))):
-                ids = np.array([*encode((text or b"").decode()), END], "<u4")
+                ids = np.array([*token_ids((text or b"").decode(), ranks), END], "<u4")
                 for piece, (start, length) in enumerate(cuts(len(ids), capacity)):
                     part = ids[start : start + length]
                     rows.append(row)

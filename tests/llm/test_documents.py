@@ -178,6 +178,14 @@ def test_training_sequences_can_be_built_from_the_packed_result(spark):
     assert sorted(i for s in sequences.values() for i in s) == sorted(i for r in docs.collect() for i in [*encode(r.text), packing.END])
 
 
+def test_a_run_of_more_than_a_million_spaces_is_encoded(spark):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    docs = spark.createDataFrame([(1, "one" + " " * 1_200_000 + "two")], "doc_id bigint, text string")
+    pieces = packing.token_pieces(docs, ranks).orderBy("start").collect()
+    ids = [i for r in pieces for i in r.ids]
+    assert packing.vocabulary(ranks).decode(ids[:-1]) == docs.first().text and ids[-1] == packing.END
+
+
 def test_fullest_combination():
     for seed in range(30):
         r = random.Random(seed)
