@@ -60,6 +60,11 @@ def token_ids(text: str, ranks: str) -> list[int]:
         return vocabulary(ranks).encode(text, add_special_tokens=False).ids
 
 
+def checksum(ids: Column) -> Column:
+    """The CRC-32 of token ids as little-endian 32-bit numbers."""
+    return F.pandas_udf(lambda rows: rows.map(lambda r: zlib.crc32(r.astype("<u4").tobytes())).astype("int64"), "bigint")(ids)
+
+
 def cuts(length: int, capacity: int) -> list[tuple[int, int]]:
     """(start, length) of a document's pieces: all full but the first, which takes the rest."""
     first = length % capacity or min(length, capacity)

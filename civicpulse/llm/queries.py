@@ -84,10 +84,11 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The place of every document's tokens in sequences of 1024."""
+    """The place of every document's tokens in sequences of 1024, with a checksum of the packed tokens."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = packing.token_pieces(read_table(spark, folder, "documents"), ranks, with_ids=False)
-    return packing.pack(pieces, ["doc_id", "piece", "ids_crc32"])
+    pieces = packing.token_pieces(read_table(spark, folder, "documents"), ranks)
+    packed = packing.pack(pieces, ["doc_id", "piece", "ids_crc32"])
+    return packed.withColumn("ids_crc32", packing.checksum(F.col("ids"))).drop("ids")
 
 
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -157,6 +157,8 @@ def test_packing_round_trip(spark, odd_docs):
     encode = packing.tokenizer(f"{folder}/byte_bpe_50k.tiktoken").encode
     for text in ("<|endoftext|>", "end  <|endoftext|>  <|endoftext|>of", "<|endoftext", "a \u2028 b\x1cc  \n d"):
         assert encode(text, allowed_special="all") == whole.encode(text, add_special_tokens=False).ids
+    placed = spark.createDataFrame(packed).select("ids_crc32", packing.checksum(F.col("ids")).alias("again"))
+    assert placed.where("ids_crc32 != again").isEmpty()
     ends = {}
     for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == ends.get(r.sequence_id, 0) and r.length == len(r.ids)
