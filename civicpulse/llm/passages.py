@@ -1,7 +1,8 @@
 """Removal of passages that several documents share, by hashing lines and parts of lines.
 
 Lines are units; long lines are cut after each word whose hash is lower than those of the four
-words on either side, so equal passages are cut at equal places wherever they stand in a line.
+words on either side in its line.  So equal lines are cut alike whatever stands around them, and
+equal passages are cut at equal places wherever they stand in a line, except near their ends.
 Units are compared by their letters and digits only, ignoring case, punctuation and spacing.
 The occurrence in the document with the smallest id stays (within a document, the first one).
 The others go, if they form a run of at least a given number of words.
@@ -21,7 +22,7 @@ from civicpulse.llm.words import BYTE_VALUES, LOWER, mix, powers
 
 REACH = 4
 MIN_WORDS = 15
-# Longer texts are cut into units in parts that end at white space.
+# Longer texts are cut into units in parts that end with a line, or at a space in longer lines.
 PART_BYTES = 1 << 22
 
 SPACE = np.zeros(256, bool)
@@ -45,11 +46,13 @@ def _part_units(data: np.ndarray) -> tuple[np.ndarray, ...]:
         return mix((sums[end] - sums[start]) * down[rank[start]])
 
     own = hashes(starts, ends)
-    padded = np.concatenate([np.full(REACH, np.iinfo(np.uint64).max), own, np.full(REACH, np.iinfo(np.uint64).max)])
-    near = np.lib.stride_tricks.sliding_window_view(padded, 2 * REACH + 1)
-    last = own < np.delete(near, REACH, axis=1).min(axis=1)
-    breaks = np.cumsum(np.concatenate([[0], data == 10]))
-    last[:-1] |= breaks[starts[1:]] > breaks[ends[:-1]]
+    line = np.concatenate([[0], np.cumsum(data == 10)])[starts]
+    last = np.ones(len(own), bool)
+    for step in range(1, REACH + 1):
+        other = line[step:] != line[:-step]
+        last[:-step] &= other | (own[:-step] < own[step:])
+        last[step:] &= other | (own[step:] < own[:-step])
+    last[:-1] |= line[1:] > line[:-1]
     last[-1] = True
     final = np.flatnonzero(last)
     first = np.concatenate([[0], final[:-1] + 1])
@@ -62,7 +65,7 @@ def units(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     while at < len(text) or not parts:
         end = at + PART_BYTES
         if end < len(text):
-            end = max(text.rfind(b"\n", at + 1, end), text.rfind(b" ", at + 1, end)) + 1 or end
+            end = text.rfind(b"\n", at, end) + 1 or text.rfind(b" ", at + 1, end) + 1 or end
         digest, words, start, stop = _part_units(np.frombuffer(text[at:end], np.uint8))
         parts.append((digest, words, start + at, stop + at))
         at = end

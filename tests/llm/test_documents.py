@@ -215,6 +215,16 @@ def test_shared_passages_are_cut_wherever_they_stand(spark, odd_docs):
     assert odd.count() == odd_docs.count() and set(odd_docs.columns) < set(odd.columns)
 
 
+def test_equal_lines_have_equal_units_wherever_they_stand(monkeypatch):
+    for part in (passages.PART_BYTES, 700):
+        monkeypatch.setattr(passages, "PART_BYTES", part)
+        for i in range(60):
+            line = prose(15 + i % 20, i)
+            alone = passages.units(line.encode())[0].tolist()
+            around = passages.units(f"{prose(30, 500 + i)}\n{line}\n{prose(70, 900 + i)}".encode())[0].tolist()
+            assert any(around[k : k + len(alone)] == alone for k in range(len(around)))
+
+
 def test_archive_round_trip(spark, scratch):
     page = "<p>" + "é x" * 60
     rows = [(5, "http://a/ b\r\n", page), (3, "http://b/", page), (9, None, page), (4, "u", "short"), (6, "u", "short"),
