@@ -109,7 +109,8 @@ def without_shared_passages(
 
     ``removed`` lists ``start`` and ``end`` in characters of the original text.  No row is
     dropped; a text that others hold completely becomes empty, and NULL stays NULL.
-    Rows that repeat id and text count as one document.  A NULL id comes after all others.
+    Rows that repeat id and text count as one document.  A NULL id comes after all others;
+    rows of one id with different texts, or without an id, follow a hash of their text.
     A column named ``removed`` in `docs` is replaced.
     """
     source = docs.select(
@@ -129,8 +130,9 @@ def without_shared_passages(
 
     held = stored(source.mapInArrow(digests, schema), "units")
     # Of a unit that a third of all documents hold, each task sends one row.
-    shared = held.groupBy("unit").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = held.join(shared, "unit").where("first is not null and (id is null or id > first)")
+    place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")
+    shared = held.groupBy("unit").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = held.join(shared, "unit").where(place > F.col("first"))
     lists = later.groupBy(F.col("row").alias("_row_key")).agg(F.collect_set("unit").alias("_units"))
 
     def remove(texts: pd.Series, elsewhere: pd.Series) -> pd.DataFrame:

@@ -225,6 +225,14 @@ def test_equal_lines_have_equal_units_wherever_they_stand(monkeypatch):
             assert any(around[k : k + len(alone)] == alone for k in range(len(around)))
 
 
+@pytest.mark.parametrize("id_", [None, 7])
+def test_passages_shared_under_one_id_stay_once(spark, id_):
+    shared = prose(40, 50)
+    docs = spark.createDataFrame([(id_, f"{prose(20, i)}\n{shared}\n{prose(20, 60 + i)}") for i in range(3)], "doc_id bigint, text string")
+    texts = [r.text for r in passages.without_shared_passages(docs).collect()]
+    assert len(texts) == 3 and sum(shared in t for t in texts) == 1
+
+
 def test_archive_round_trip(spark, scratch):
     page = "<p>" + "é x" * 60
     rows = [(5, "http://a/ b\r\n", page), (3, "http://b/", page), (9, None, page), (4, "u", "short"), (6, "u", "short"),
