@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpulse import storage
-from civicpulse.llm import fingerprint, mixing, neardup, packing, passages, quality, rules, toxicity, urls, warc
+from civicpulse.llm import articles, fingerprint, mixing, neardup, packing, passages, phrases, quality, rules, toxicity, urls, warc
 from civicpulse.llm.pairing import map_neighbours
 from civicpulse.llm.tables import labelled_examples
 from civicpulse.tables import read_table
@@ -138,3 +138,14 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     listed = spark.createDataFrame(URL_RULES, "host string, path string, action string")
     judged = urls.judge(read_table(spark, folder, "pages").select("page_id", "url"), listed)
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two or three words in each language that stand out most from their parts."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    texts = articles.main_texts(read_table(spark, folder, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
