@@ -19,13 +19,13 @@ MOST_BITS = 1 << 30
 class BloomFilter:
     """A filter over BIGINT hashes: it passes all that were filled in, and few others."""
 
-    def __init__(self, keys: int, salt: int = 0):
-        self.salt = salt
+    def __init__(self, keys: int, salt: int = 0, hashes: int = HASHES):
+        self.salt, self.hashes = salt, hashes
         self.size = min(MOST_BITS, max(64, -(-keys * BITS_PER_KEY // 64) * 64))
         self.bits = np.zeros(self.size // 64, np.uint64)
 
     def places(self, hashes: np.ndarray) -> np.ndarray:
-        salts = seeds(HASHES, start=1 + 100 * (self.salt + 1))
+        salts = seeds(self.hashes, start=1 + 100 * (self.salt + 1))
         return mix(hashes[:, None] ^ salts) % np.uint64(self.size)
 
     def holds(self, hashes: np.ndarray) -> np.ndarray:

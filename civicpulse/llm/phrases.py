@@ -3,11 +3,14 @@
 Counting follows dynamic itemset counting.  The corpus is cut into shards that are scanned in
 turn, again and again.  All lengths are counted in the same scans: words from the first
 one on, and a longer phrase from the scan after the one in which both phrases that it has with one
-word less reached the threshold.  Each phrase is counted for one full cycle, so its count is exact.
-Phrases that contain a rare one are never counted at all.
+word less reached the threshold.  Each phrase is counted for one full cycle, so none that reaches the
+threshold is missed.  Phrases that contain a rare one are never counted at all.
 
-Which phrases have reached the threshold is kept in Bloom filters of a fixed size.  They only
-grow, so a phrase that passes by chance just starts early and is counted for a full cycle too.
+These scans count 64-bit hashes, which keeps their rows small.  A last pass spells out the phrases
+that reached the threshold and counts them by their text.
+
+Which phrases have reached the threshold is kept in Bloom filters, one for each scan that found new
+ones.  A phrase that passes by chance just starts early and is counted for a full cycle too.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +39,9 @@ PLAIN = bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz " + b"." * 9
 )
 NEXT_WORD = re.compile(rb" *[^ .]+")
-COUNTS = "lang string, length int, phrase string, hash bigint, n bigint"
+MORE_SPACES = re.compile(rb"  +")
+NEVER = 1 << 40
+COUNTS = "length int, hash bigint, n bigint"
 
 
 def parts(text: bytes, longest: int):
@@ -65,88 +70,109 @@ def parts(text: bytes, longest: int):
     yield text[at:], 0
 
 
-def text_hashes(texts: pa.Array, seed: int) -> np.ndarray:
-    """One 64-bit hash for each string of a binary array."""
-    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
-    up, down = powers(len(data) + 1)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[data] * up[: len(data)], dtype=np.uint64)])
-    return mix((sums[offsets[1:]] - sums[offsets[:-1]]) * down[offsets[:-1]] ^ np.uint64(seed))
-
-
-def count_part(text: bytes, ahead: int, seed: int, lengths: dict[int, tuple]):
-    """(length, phrases, hashes, counts) of a plain text, for each length to count.
-
-    `lengths` gives two filters or None for each: the phrases with one word less that have
-    reached the threshold, and those that had a full cycle ago.
+class Words:
+    """The words of a plain text: their hashes, their places and whether each goes on in the same piece."""
+
+    def __init__(self, text: bytes, seed: int):
+        self.text = MORE_SPACES.sub(b" ", text) if b"  " in text else text
+        data = np.frombuffer(self.text, np.uint8)
+        gap = np.ones(len(data) + 2, bool)
+        gap[1:-1] = (data == 32) | (data == 46)
+        edges = np.flatnonzero(gap[1:] != gap[:-1])
+        self.starts, self.ends = edges[::2], edges[1::2]
+        self.joined = np.zeros(len(self.starts), bool)
+        self.joined[:-1] = (self.starts[1:] == self.ends[:-1] + 1) & (data[self.ends[:-1]] == 32)
+        up, down = powers(len(data) + 1)
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
+        self.hashes = mix((sums[self.ends] - sums[self.starts]) * down[self.starts] ^ np.uint64(seed))
+
+    def phrases(self, longest: int):
+        """For each length: the hash of the phrase at every word, and whether there is one."""
+        hashes, whole = self.hashes, np.ones(len(self.hashes), bool)
+        yield hashes, whole
+        for length in range(2, longest + 1):
+            whole = whole[:-1] & self.joined[length - 2 : -1]
+            hashes = mix(hashes[:-1] * np.uint64(STEP) + self.hashes[length - 1 :])
+            yield hashes, whole
+
+    def spelt(self, places: np.ndarray, length: int) -> list[bytes]:
+        return [self.text[a:b] for a, b in zip(self.starts[places], self.ends[places + length - 1], strict=True)]
+
+
+def first_scan(reached: list[BloomFilter], hashes: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """The number of the first filter that holds each hash where `asked`, else NEVER."""
+    found = np.full(len(hashes), NEVER)
+    left = np.flatnonzero(asked)
+    for number, filter_ in enumerate(reached):
+        held = filter_.holds(hashes[left])
+        found[left[held]] = number
+        left = left[~held]
+    return found
+
+
+def count_hashes(words: Words, ahead: int, step: int, shards: int, longest: int, reached: dict[int, list[BloomFilter]]):
+    """(length, hashes, counts) of the phrases that are counted in scan number `step`.
+
+    `reached` has the filters of each length, the first one made by scan number length - 1.
     """
-    tokens = pa.array(text.replace(b".", b" . ").split(), pa.binary())
-    if not len(tokens):
-        return
-    coded = tokens.dictionary_encode()
-    words, word = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
-    end = words.index(pa.scalar(b".", pa.binary())).as_py()
-    own = text_hashes(words, seed)[word]
-    whole, place, code, top = word != end, own, word, len(words)
-    for length in range(1, max(lengths) + 1):
-        shorter = place
-        if length > 1:
-            whole = whole[:-1] & (word[length - 1 :] != end)
-            if top > (1 << 62) // len(words):
-                code = np.unique(code, return_inverse=True)[1]
-                top = len(code)
-            code, top = code[:-1] * len(words) + word[length - 1 :], top * len(words)
-            place = mix(place[:-1] * np.uint64(STEP) + own[length - 1 :])
-        if not len(whole):
-            return
-        if length not in lengths:
-            continue
-        counted = whole.copy()
-        counted[len(word) - ahead :] = False
-        for open_, filter_ in zip((True, False), lengths[length], strict=True):
-            if filter_ is not None:
-                at = np.flatnonzero(counted)
-                near = np.union1d(at, at + 1)
-                passed = np.zeros(len(shorter), bool)
-                passed[near] = filter_.holds(shorter[near])
-                counted &= (passed[:-1] & passed[1:]) == open_
+    before = None
+    for length, (hashes, whole) in enumerate(words.phrases(min(longest, step + 1)), 1):
+        if step < length * shards:
+            counted = whole.copy()
+            counted[len(words.hashes) - ahead :] = False
+            if length > 1:
+                near = np.append(counted, False) | np.insert(counted, 0, False)
+                first = first_scan(reached[length - 1], before, near)
+                start = np.maximum(first[:-1], first[1:]) + length - 1
+                counted &= (start <= step) & (step < start + shards)
+            found = np.sort(hashes[counted])
+            if len(found):
+                at = np.flatnonzero(np.concatenate(([True], found[1:] != found[:-1])))
+                yield length, found[at], np.diff(np.append(at, len(found)))
+        before = hashes
+
+
+def spell_out(words: Words, ahead: int, frequent: list[BloomFilter]):
+    """(length, phrases, counts) of the phrases that a length's filter holds; length 0 counts all words."""
+    yield 0, [b""], np.array([len(words.hashes) - ahead])
+    for length, (hashes, counted) in enumerate(words.phrases(len(frequent)), 1):
+        counted = counted.copy()
+        counted[len(words.hashes) - ahead :] = False
         at = np.flatnonzero(counted)
-        _, first, n = np.unique(code[at], return_index=True, return_counts=True)
-        at = at[first]
-        columns = [words.take(pa.array(word[at + i])) for i in range(length)]
-        yield length, pc.binary_join_element_wise(*columns, b" ").cast(pa.string()), place[at], n
+        at = at[frequent[length - 1].holds(hashes[at])]
+        _, first, n = np.unique(hashes[at], return_index=True, return_counts=True)
+        yield length, words.spelt(at[first], length), n
 
 
-def scan(shard: DataFrame, lengths: dict[int, tuple], longest: int) -> DataFrame:
-    """Phrase counts of a shard, already added up within each part of a task."""
+def by_part(texts: DataFrame, longest: int, count, names: str, schema: str) -> DataFrame:
+    """What ``count(lang, words, ahead)`` yields for each part of the texts, as rows."""
 
-    def counts(batches):
+    def read(batches):
         waiting: dict[str, list[bytes]] = {}
         size: dict[str, int] = {}
 
-        def count(lang: str, text: bytes, ahead: int = 0):
-            seed = int(text_hashes(pa.array([lang.encode()], pa.binary()), 0)[0])
-            for length, phrases, hashes, n in count_part(text, ahead, seed, lengths):
-                columns = [pa.repeat(lang, len(n)), pa.repeat(pa.scalar(length, pa.int32()), len(n)), phrases]
-                columns += [pa.array(hashes.view(np.int64)), pa.array(n, pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, names=["lang", "length", "phrase", "hash", "n"])
+        def found(lang: str, text: bytes, ahead: int = 0):
+            words = Words(text, xxhash.xxh3_64_intdigest(lang.encode()))
+            if len(words.hashes):
+                for columns in count(lang, words, ahead):
+                    yield pa.RecordBatch.from_arrays(list(columns), names=names.split())
 
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), utf8(batch.column("text")), strict=True):
                 *cut, (rest, _) = parts(text.translate(PLAIN), longest)
                 for part, ahead in cut:
-                    yield from count(lang, part, ahead)
+                    yield from found(lang, part, ahead)
                 waiting.setdefault(lang, []).append(rest)
                 size[lang] = size.get(lang, 0) + len(rest) + 1
                 if sum(size.values()) > 2 * PART_BYTES:
                     fullest = max(size, key=size.get)
                     size.pop(fullest)
-                    yield from count(fullest, b".".join(waiting.pop(fullest)))
+                    yield from found(fullest, b".".join(waiting.pop(fullest)))
         for lang, texts in waiting.items():
-            yield from count(lang, b".".join(texts))
+            yield from found(lang, b".".join(texts))
 
-    return shard.mapInArrow(counts, COUNTS)
+    return texts.mapInArrow(read, schema)
 
 
 def frequent_phrases(
@@ -164,40 +190,40 @@ def frequent_phrases(
     texts.where("text <> ''").write.partitionBy("shard").parquet(f"{root}/texts")
     kept = spark.read.schema("lang string, text string, shard int").parquet(f"{root}/texts")
 
-    def found(length: int) -> DataFrame:
-        """All counts of a length so far."""
-        first, after = length - 1, min(step + 1, length * shards)
-        paths = [f"{root}/step={i}" for i in range(first, after)]
-        return spark.read.schema(COUNTS).option("basePath", root).parquet(*paths).where(F.col("length") == length)
-
-    totals: list[DataFrame] = []
-    reached: dict[tuple[int, int], BloomFilter] = {}
-    keys = 0
+    reached: dict[int, list[BloomFilter]] = {length: [] for length in range(1, longest + 1)}
     for step in range(longest * shards):
-        lengths = {
-            length: (reached.get((length - 1, step - 1)), reached.get((length - 1, step - 1 - shards)))
-            for length in range(1, longest + 1) if length - 1 <= step < length * shards
-        }
-        counts = scan(kept.where(F.col("shard") == step % shards).drop("shard"), lengths, longest)
-        counts.write.partitionBy("length").parquet(f"{root}/step={step}")
-        for length in lengths:
-            if step == length * shards - 1:
-                total = found(length).groupBy("lang", "phrase", "hash").agg(F.sum("n").alias("n"))
-                totals.append(stored(total.where(F.col("n") >= least), "frequent-phrases"))
-                proven = totals[-1]
-            else:
-                # What a single part of this scan proves; the rest follows when the cycle is complete.
-                now = spark.read.schema(COUNTS).parquet(f"{root}/step={step}")
-                proven = now.where((F.col("length") == length) & (F.col("n") >= least))
-            if length < longest:
-                keys = keys or 4 * shards * max(1_000, proven.count())
-                filter_ = BloomFilter(keys).fill(proven.select("hash"))
-                if (length, step - 1) in reached:
-                    filter_.bits |= reached[length, step - 1].bits
-                reached[length, step] = filter_
-    step = shards - 1
-    words = found(1).groupBy("lang").agg(F.sum("n").alias("words"))
-    return [total.drop("hash") for total in totals], words
+
+        def count(lang: str, words: Words, ahead: int, step: int = step):
+            for length, hashes, n in count_hashes(words, ahead, step, shards, longest, reached):
+                yield pa.repeat(pa.scalar(length, pa.int32()), len(n)), pa.array(hashes.view(np.int64)), pa.array(n, pa.int64())
+
+        shard = kept.where(F.col("shard") == step % shards).drop("shard")
+        by_part(shard, longest, count, "length hash n", COUNTS).write.partitionBy("length").parquet(f"{root}/step={step}")
+        for length in range(1 + step // shards, min(longest, step + 1) + 1):
+            complete = step == length * shards - 1
+            first = length - 1 if complete else step
+            counts = spark.read.schema(COUNTS).option("basePath", root).parquet(*[f"{root}/step={i}" for i in range(first, step + 1)])
+            counts = counts.where(F.col("length") == length)
+            if complete:
+                counts = counts.groupBy("hash").agg(F.sum("n").alias("n"))
+            # Until a cycle is complete, what a single part of this scan proves is enough for a start.
+            proven = stored(counts.where(F.col("n") >= least).select("hash"), "frequent-hashes")
+            reached[length].append(BloomFilter(2 * proven.count(), hashes=1).fill(proven))
+
+    frequent = [reached[length][-1] for length in range(1, longest + 1)]
+
+    def spell(lang: str, words: Words, ahead: int):
+        for length, phrases, n in spell_out(words, ahead, frequent):
+            yield (
+                pa.repeat(lang, len(n)), pa.repeat(pa.scalar(length, pa.int32()), len(n)),
+                pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(n, pa.int64()),
+            )
+
+    spelt = by_part(kept.drop("shard"), longest, spell, "lang length phrase n", "lang string, length int, phrase string, n bigint")
+    totals = spelt.groupBy("lang", "length", "phrase").agg(F.sum("n").alias("n"))
+    totals = stored(totals.where((F.col("n") >= least) | (F.col("length") == 0)), "frequent-phrases")
+    tables = [totals.where(F.col("length") == length).drop("length") for length in range(1, longest + 1)]
+    return tables, totals.where("length = 0").select("lang", F.col("n").alias("words"))
 
 
 def _key(phrase: Column) -> Column:
