@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from civicpulse import storage
 from civicpulse.llm.bloom import BloomFilter
 from civicpulse.llm.tables import stored, utf8
-from civicpulse.llm.words import BYTE_VALUES, STEP, mix, powers
+from civicpulse.llm.words import BYTE_VALUES, SEGMENT_WORDS, STEP, mix, powers
 from civicpulse.operators.sizing import skew_safe_join
 
 SHARDS = 3
@@ -82,10 +82,16 @@ class Words:
         self.starts, self.ends = edges[::2], edges[1::2]
         self.joined = np.zeros(len(self.starts), bool)
         self.joined[:-1] = (self.starts[1:] == self.ends[:-1] + 1) & (data[self.ends[:-1]] == 32)
-        up, down = powers(len(data) + 1)
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
-        self.hashes = mix((sums[self.ends] - sums[self.starts]) * down[self.starts] ^ np.uint64(seed))
+        self.hashes = np.empty(len(self.starts), np.uint64)
+        for first in range(0, len(self.starts), SEGMENT_WORDS):
+            some = slice(first, first + SEGMENT_WORDS)
+            starts, ends = self.starts[some], self.ends[some]
+            segment = data[starts[0] : ends[-1]]
+            up, down = powers(len(segment) + 1)
+            sums = np.zeros(len(segment) + 1, np.uint64)
+            np.cumsum(BYTE_VALUES[segment] * up[:-1], out=sums[1:])
+            starts, ends = starts - starts[0], ends - starts[0]
+            self.hashes[some] = mix((sums[ends] - sums[starts]) * down[starts] ^ np.uint64(seed))
 
     def phrases(self, longest: int):
         """For each length: the hash of the phrase at every word, and whether there is one."""
