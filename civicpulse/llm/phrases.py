@@ -6,8 +6,8 @@ one on, and a longer phrase from the scan after the one in which both phrases th
 word less reached the threshold.  Each phrase is counted for one full cycle, so none that reaches the
 threshold is missed.  Phrases that contain a rare one are never counted at all.
 
-These scans count 64-bit hashes, which keeps their rows small.  A last pass spells out the phrases
-that reached the threshold and counts them by their text.
+These scans count 64-bit hashes, which keeps their rows small.  Last, the phrases that reached the
+threshold are spelt out: first those in one shard, then what is left in the others.
 
 Which phrases have reached the threshold is kept in Bloom filters, one for each scan that found new
 ones.  A phrase that passes by chance just starts early and is counted for a full cycle too.
@@ -140,15 +140,14 @@ def count_hashes(words: Words, ahead: int, step: int, shards: int, longest: int,
 
 
 def spell_out(words: Words, ahead: int, frequent: list[BloomFilter]):
-    """(length, phrases, counts) of the phrases that a length's filter holds; length 0 counts all words."""
-    yield 0, [b""], np.array([len(words.hashes) - ahead])
+    """(length, phrases, hashes) of the phrases that a length's filter holds."""
     for length, (hashes, counted) in enumerate(words.phrases(len(frequent)), 1):
         counted = counted.copy()
         counted[len(words.hashes) - ahead :] = False
         at = np.flatnonzero(counted)
         at = at[frequent[length - 1].holds(hashes[at])]
-        _, first, n = np.unique(hashes[at], return_index=True, return_counts=True)
-        yield length, words.spelt(at[first], length), n
+        found, first = np.unique(hashes[at], return_index=True)
+        yield length, words.spelt(at[first], length), found
 
 
 def by_part(texts: DataFrame, longest: int, count, names: str, schema: str) -> DataFrame:
@@ -181,6 +180,30 @@ def by_part(texts: DataFrame, longest: int, count, names: str, schema: str) -> D
     return texts.mapInArrow(read, schema)
 
 
+def filled(hashes: DataFrame) -> BloomFilter:
+    return BloomFilter(2 * hashes.count(), hashes=1).fill(hashes.select("hash"))
+
+
+def spelt(texts: DataFrame, frequent: list[BloomFilter]) -> DataFrame:
+    """``lang``, ``length``, ``phrase`` and ``hash`` of the phrases that the filters hold, one for each
+    length; rows of length 0 have the number of all ``words`` of a language."""
+
+    def spell(lang: str, words: Words, ahead: int):
+        every = [(0, [b""], np.zeros(1, np.uint64)), *spell_out(words, ahead, frequent)]
+        for length, phrases, hashes in every:
+            n = len(hashes)
+            yield (
+                pa.repeat(lang, n), pa.repeat(pa.scalar(length, pa.int32()), n), pa.array(phrases, pa.binary()).cast(pa.string()),
+                pa.array(hashes.view(np.int64)), pa.repeat(0 if length else len(words.hashes) - ahead, n),
+            )
+
+    found = by_part(
+        texts.select("lang", "text"), len(frequent), spell, "lang length phrase hash words",
+        "lang string, length int, phrase string, hash bigint, words bigint",
+    )
+    return found.groupBy("lang", "length", "phrase", "hash").agg(F.sum("words").alias("words"))
+
+
 def frequent_phrases(
     docs: DataFrame, longest: int, least: int, lang_col: str = "lang", text_col: str = "text", shards: int = SHARDS,
     unnamed: str = "und",
@@ -197,6 +220,7 @@ def frequent_phrases(
     kept = spark.read.schema("lang string, text string, shard int").parquet(f"{root}/texts")
 
     reached: dict[int, list[BloomFilter]] = {length: [] for length in range(1, longest + 1)}
+    totals = []
     for step in range(longest * shards):
 
         def count(lang: str, words: Words, ahead: int, step: int = step):
@@ -209,27 +233,24 @@ def frequent_phrases(
             complete = step == length * shards - 1
             first = length - 1 if complete else step
             counts = spark.read.schema(COUNTS).option("basePath", root).parquet(*[f"{root}/step={i}" for i in range(first, step + 1)])
-            counts = counts.where(F.col("length") == length)
+            counts = counts.where(F.col("length") == length).select("hash", "n")
             if complete:
                 counts = counts.groupBy("hash").agg(F.sum("n").alias("n"))
             # Until a cycle is complete, what a single part of this scan proves is enough for a start.
-            proven = stored(counts.where(F.col("n") >= least).select("hash"), "frequent-hashes")
-            reached[length].append(BloomFilter(2 * proven.count(), hashes=1).fill(proven))
-
-    frequent = [reached[length][-1] for length in range(1, longest + 1)]
-
-    def spell(lang: str, words: Words, ahead: int):
-        for length, phrases, n in spell_out(words, ahead, frequent):
-            yield (
-                pa.repeat(lang, len(n)), pa.repeat(pa.scalar(length, pa.int32()), len(n)),
-                pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(n, pa.int64()),
-            )
+            proven = stored(counts.where(F.col("n") >= least), "frequent-hashes")
+            reached[length].append(filled(proven))
+            if complete:
+                totals.append(proven)
 
-    spelt = by_part(kept.drop("shard"), longest, spell, "lang length phrase n", "lang string, length int, phrase string, n bigint")
-    totals = spelt.groupBy("lang", "length", "phrase").agg(F.sum("n").alias("n"))
-    totals = stored(totals.where((F.col("n") >= least) | (F.col("length") == 0)), "frequent-phrases")
-    tables = [totals.where(F.col("length") == length).drop("length") for length in range(1, longest + 1)]
-    return tables, totals.where("length = 0").select("lang", F.col("n").alias("words"))
+    first = stored(spelt(kept.where("shard = 0"), [filters[-1] for filters in reached.values()]), "phrases")
+    left = [stored(total.join(first, "hash", "left_anti"), "phrases-left") for total in totals]
+    rest = stored(spelt(kept.where("shard > 0"), [filled(total) for total in left]), "phrases")
+    tables = []
+    for length, (total, other) in enumerate(zip(totals, left, strict=True), 1):
+        found = [n.join(names.where(F.col("length") == length), "hash") for n, names in ((total, first), (other, rest))]
+        tables.append(found[0].unionByName(found[1]).select("lang", "phrase", "n"))
+    words = first.unionByName(rest).where("length = 0").groupBy("lang").agg(F.sum("words").alias("words"))
+    return tables, words
 
 
 def _key(phrase: Column) -> Column:
@@ -256,12 +277,10 @@ def collocations(
     size = F.size(F.split("phrase", " "))
     candidates = known.withColumn("size", size).where("size > 1")
 
-    within = F.expr(
-        "flatten(transform(sequence(2, size - 1), w -> transform(sequence(1, size - w + 1),"
-        " i -> array_join(slice(split(phrase, ' '), i, w), ' '))))"
-    )
-    inner = candidates.where("size > 2").select("lang", F.col("n").alias("longer"), F.explode(within).alias("phrase"))
-    longer = inner.groupBy("lang", "phrase").agg(F.max("longer").alias("longer"))
+    # What covers a phrase has a part with just one word more than it, which covers it as well.
+    parts_of = [F.expr("substring_index(phrase, ' ', size - 1)"), F.expr("substring_index(phrase, ' ', 1 - size)")]
+    inner = [candidates.where("size > 2").select("lang", F.col("n").alias("longer"), part.alias("phrase")) for part in parts_of]
+    longer = inner[0].unionByName(inner[1]).groupBy("lang", "phrase").agg(F.max("longer").alias("longer"))
     left = candidates.join(longer, ["lang", "phrase"], "left").where(
         F.col("longer").isNull() | (100 * F.col("longer") < covered * F.col("n"))
     )
