@@ -3,7 +3,8 @@
 Lines are units; long lines are cut after each word whose hash is lower than those of the four
 words on either side in its line.  So equal lines are cut alike whatever stands around them, and
 equal passages are cut at equal places wherever they stand in a line, except near their ends.
-Units are compared by their letters and digits only, ignoring case, punctuation and spacing.
+Units are compared by their letters and digits only, ignoring case, punctuation and spacing; units
+without any are compared by their symbols.
 The occurrence in the document with the smallest id stays (within a document, the first one).
 The others go, if they form a run of at least a given number of words.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +27,7 @@ MIN_WORDS = 15
 # Longer texts are cut into units in parts that end with a line, or at a space in longer lines.
 PART_BYTES = 1 << 22
 
+WHITE = " \t\n\v\f\r"
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 # Letters, digits and all bytes of characters beyond ASCII.
@@ -56,7 +59,12 @@ def _part_units(data: np.ndarray) -> tuple[np.ndarray, ...]:
     last[-1] = True
     final = np.flatnonzero(last)
     first = np.concatenate([[0], final[:-1] + 1])
-    return hashes(starts[first], ends[final]).view(np.int64), final - first + 1, starts[first], ends[final]
+    starts, ends = starts[first], ends[final]
+    digest = hashes(starts, ends)
+    for unit in np.flatnonzero(rank[starts] == rank[ends]):
+        symbols = data[starts[unit] : ends[unit]]
+        digest[unit] = xxhash.xxh3_64_intdigest(symbols[~SPACE[symbols]].tobytes())
+    return digest.view(np.int64), final - first + 1, starts, ends
 
 
 def units(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -73,7 +81,10 @@ def units(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
 
 
 def repeated_spans(text: bytes | None, elsewhere: np.ndarray, min_words: int) -> list[tuple[int, int]]:
-    """Byte spans to remove: runs of units that are in `elsewhere` or came before in the text."""
+    """Byte spans to remove: runs of units that are in `elsewhere` or came before in the text.
+
+    Where a run ends with just a few words of a line that goes on, these are equal by chance and stay.
+    """
     digest, words, start, end = units(text)
     if not len(digest):
         return []
@@ -83,23 +94,35 @@ def repeated_spans(text: bytes | None, elsewhere: np.ndarray, min_words: int) ->
     again |= np.isin(digest, elsewhere)
     edges = np.flatnonzero(np.diff(np.concatenate([[False], again, [False]]).astype(np.int8)))
     total = np.concatenate([[0], np.cumsum(words)])
-    return [(int(start[a]), int(end[b - 1])) for a, b in edges.reshape(-1, 2) if total[b] - total[a] >= min_words]
+    line = np.concatenate([[0], np.cumsum(np.frombuffer(text, np.uint8) == 10)])[start]
+    spans = []
+    for a, b in edges.reshape(-1, 2):
+        inner = np.searchsorted(line, line[a], "right")
+        if a and line[a - 1] == line[a] and inner < b and total[inner] - total[a] <= REACH:
+            a = inner
+        inner = np.searchsorted(line, line[b - 1])
+        if b < len(line) and line[b] == line[b - 1] and inner > a and total[b] - total[inner] <= REACH:
+            b = inner
+        if total[b] - total[a] >= min_words:
+            spans.append((int(start[a]), int(end[b - 1])))
+    return spans
 
 
 def cut(text: str, elsewhere: np.ndarray, min_words: int) -> tuple[str, list[dict]]:
     """The text without its repeated spans, and the spans as character offsets in `text`.
 
-    White space that stood before a removed span goes with it.
+    White space that stood before a removed span goes with it, and what follows one at the start of the
+    text loses its leading white space.
     """
     data = text.encode()
     kept, removed, at, chars = [], [], 0, 0
     for start, end in repeated_spans(data, elsewhere, min_words):
         before, inside = data[at:start].decode(), data[start:end].decode()
-        kept.append(before.rstrip(" \t\n\v\f\r"))
+        kept.append((before if any(kept) or not removed else before.lstrip(WHITE)).rstrip(WHITE))
         removed.append({"start": chars + len(before), "end": chars + len(before) + len(inside)})
         chars, at = removed[-1]["end"], end
     rest = data[at:].decode()
-    return "".join(kept) + (rest if kept and kept[0] else rest.lstrip() if kept else rest), removed
+    return "".join(kept) + (rest if any(kept) or not removed else rest.lstrip(WHITE)), removed
 
 
 def without_shared_passages(
@@ -111,7 +134,7 @@ def without_shared_passages(
     dropped; a text that others hold completely becomes empty, and NULL stays NULL.
     Rows that repeat id and text count as one document.  A NULL id comes after all others;
     rows of one id with different texts, or without an id, follow a hash of their text.
-    A column named ``removed`` in `docs` is replaced.
+    A column named ``removed`` in `docs` is replaced; ``_row_key``, ``_units`` and ``_cut`` are dropped.
     """
     source = docs.select(
         F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row"), F.col(text_col).alias("text")

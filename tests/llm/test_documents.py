@@ -215,6 +215,30 @@ def test_shared_passages_are_cut_wherever_they_stand(spark, odd_docs):
     assert odd.count() == odd_docs.count() and set(odd_docs.columns) < set(odd.columns)
 
 
+def test_repeated_lines_go_and_nothing_else_changes(spark):
+    """Documents made of whole lines, against removing repeated lines in plain Python."""
+    pool = [prose(15 + i % 12, 700 + i) for i in range(30)] + ["+ - * / " * 5, "# ~ $ ^ " * 5, "\u00e9 " * 20]
+    r = random.Random(9)
+    lines = {i: [r.choice(pool) if r.random() < 0.5 else prose(15 + r.randint(0, 9), 10_000 + 100 * i + k) for k in range(r.randint(1, 9))] for i in range(80)}
+    docs = spark.createDataFrame([(i, "\n".join(found)) for i, found in lines.items()], "doc_id bigint, text string")
+    seen, expected = set(), {}
+    for i, found in lines.items():
+        new = [line for k, line in enumerate(found) if line not in seen and line not in found[:k]]
+        seen.update(found)
+        expected[i] = [line.strip() for line in new]
+    got = {row.doc_id: row.text for row in passages.without_shared_passages(docs.repartition(4)).collect()}
+    assert {i: [line.strip() for line in text.split("\n") if line] for i, text in got.items()} == expected
+
+
+@pytest.mark.parametrize(("spans", "left"), [
+    ([], " a b\nc d e "), ([(0, 2)], "b\nc d e "), ([(3, 4)], " a\nc d e "), ([(0, 2), (5, 6)], "b d e "),
+    ([(0, 4), (7, 8)], "c e "), ([(0, 10)], ""), ([(1, 2), (3, 4), (9, 10)], "c d "),
+])
+def test_words_around_a_removed_span_stay_apart(monkeypatch, spans, left):
+    monkeypatch.setattr(passages, "repeated_spans", lambda *_: spans)
+    assert passages.cut(" a b\nc d e ", None, 1)[0] == left
+
+
 def test_equal_lines_have_equal_units_wherever_they_stand(monkeypatch):
     for part in (passages.PART_BYTES, 700):
         monkeypatch.setattr(passages, "PART_BYTES", part)
