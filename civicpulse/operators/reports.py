@@ -60,20 +60,24 @@ def flag_combinations(scored: DataFrame) -> DataFrame:
 REPORTS = ("overall", "state", "day", "comment_score", "story_score")
 
 
-def report_groups(scored: DataFrame, *aggregates: Column) -> DataFrame:
+def report_groups(scored: DataFrame, *aggregates: Column, within: str | None = None) -> DataFrame:
     """``report``, ``group_value`` and `aggregates` of every group of the five reports.
 
     One grouping-sets aggregation computes all five from a single pass over the scored
     rows.  ``group_value`` is the key as text (days as yyyy-MM-dd, scores as integers,
-    NULL for the overall row and for NULL keys).
+    NULL for the overall row and for NULL keys).  With `within`, each group is divided further
+    by that column.
     """
     base = with_day(scored).withColumns({
         "day_s": F.col("day").cast("string"),
         "cs_s": F.col("comments_score").cast("string"),
         "ss_s": F.col("story_score").cast("string"),
     })
+    # A column that is in every set comes first, where it doesn't change the value of grouping_id.
+    also = [within] if within else []
     grouped = base.groupingSets(
-        [[], ["state"], ["day_s"], ["cs_s"], ["ss_s"]], "state", "day_s", "cs_s", "ss_s"
+        [[*also, *keys] for keys in ([], ["state"], ["day_s"], ["cs_s"], ["ss_s"])],
+        *also, "state", "day_s", "cs_s", "ss_s",
     ).agg(F.grouping_id().alias("_gid"), *aggregates)
     # grouping_id bits, most significant first: state, day_s, cs_s, ss_s (1 = rolled up)
     report = (

@@ -465,3 +465,84 @@ REPORTS_OF_LATEST_COMMENTS = f"""
     {_report('overall', 'NULL')} UNION ALL {_report('state', 'state')}
     UNION ALL {_report('day', _UTC_DAY.format(t='time_created'))}
     UNION ALL {_report('comment_score', 'comments_score')} UNION ALL {_report('story_score', 'story_score')}"""
+
+RATES_BY_THREAD_DEPTH = f"""
+    WITH RECURSIVE c AS (SELECT id, parent_id FROM ({SNAPSHOT_LATEST_COMMENTS})),
+    d AS (
+      SELECT id, 1 AS depth FROM c WHERE starts_with(parent_id, 't3_')
+      UNION ALL SELECT c.id, d.depth + 1 FROM c JOIN d ON c.parent_id = 't1_' || d.id
+    )
+    SELECT d.depth, {_RATES} FROM ({scored_from(_LATEST_CORPUS)}) s LEFT JOIN d USING (id) GROUP BY 1"""
+
+REPLIES_WITH_PARENT_AS_SEEN = f"""
+    WITH r AS (SELECT * FROM ({SNAPSHOT_LATEST_COMMENTS}) WHERE starts_with(parent_id, 't1_'))
+    SELECT r.id, r.parent_id, r.created_utc, v.retrieved_on AS parent_retrieved_on, v.score AS parent_score,
+           v.body AS parent_body
+    FROM r LEFT JOIN comments v ON r.parent_id = 't1_' || v.id AND v.retrieved_on < r.created_utc
+    QUALIFY row_number() OVER (PARTITION BY r.id ORDER BY v.retrieved_on DESC NULLS LAST) = 1"""
+
+
+def _error(flag: str) -> str:
+    rate = f"sum(sum({flag})) OVER g / sum(count(*)) OVER g"
+    return f"power(sum({flag}) - {rate} * count(*), 2)"
+
+
+_GROUPS_OF_COMMENTS = " UNION ALL ".join(
+    f"SELECT '{name}' AS report, CAST({value} AS VARCHAR) AS group_value, * FROM s"
+    for name, value in (
+        ("overall", "NULL"), ("state", "state"), ("day", _UTC_DAY.format(t="time_created")),
+        ("comment_score", "comments_score"), ("story_score", "story_score"),
+    )
+)
+_AUTHORED_CORPUS = _LATEST_CORPUS.replace("c.parent_id", "c.author")
+REPORT_ERROR_RANGES = f"""
+    WITH s AS ({scored_from(_AUTHORED_CORPUS, ', c.author')}),
+    a AS (
+      SELECT report, group_value, count(*) AS n, sum(positive) AS pos, sum(negative) AS neg,
+             {_error('positive')} AS pos2, {_error('negative')} AS neg2
+      FROM ({_GROUPS_OF_COMMENTS})
+      GROUP BY report, group_value, author, CASE WHEN author = '[deleted]' THEN id END
+      WINDOW g AS (PARTITION BY report, group_value)
+    )
+    SELECT report, group_value, sum(n)::BIGINT AS rows, count(*) AS authors, sum(pos) / sum(n) AS average_pos,
+           CASE WHEN count(*) > 1 THEN 1.96 * sqrt(count(*) / (count(*) - 1) * sum(pos2)) / sum(n) END AS error_pos,
+           sum(neg) / sum(n) AS average_neg,
+           CASE WHEN count(*) > 1 THEN 1.96 * sqrt(count(*) / (count(*) - 1) * sum(neg2)) / sum(n) END AS error_neg
+    FROM a GROUP BY report, group_value"""
+
+DAILY_RATE_REVISIONS = f"""
+    WITH m AS (
+      SELECT *, (created_utc // 86400 + 1 + delay_days) * 86400 AS moment
+      FROM comments, (SELECT unnest([0, 1, 7, 30])::INTEGER AS delay_days)
+    ), known AS (
+      SELECT * FROM m WHERE retrieved_on < moment AND moment <= (SELECT max(retrieved_on) FROM comments)
+      QUALIFY row_number() OVER (PARTITION BY id, moment, delay_days ORDER BY retrieved_on DESC) = 1
+    ), revised AS (
+      SELECT s.title, c.created_utc AS time_created, c.score AS comments_score, s.score AS story_score,
+             c.author_flair_text AS state, c.id AS comments_id, c.body AS comments_body, c.delay_days
+      FROM known c JOIN submissions s ON substr(c.link_id, 4) = s.id
+      WHERE c.body IS NOT NULL AND NOT contains(c.body, '/s') AND NOT starts_with(c.body, '&gt')
+    )
+    SELECT {_UTC_DAY.format(t='time_created')} AS day, delay_days, {_RATES}
+    FROM ({scored_from('SELECT * FROM revised', ', c.delay_days')})
+    GROUP BY 1, 2"""
+
+_FIRST_CRAWLS = """
+    SELECT * FROM comments QUALIFY row_number() OVER (PARTITION BY id ORDER BY retrieved_on) = 1"""
+_ON_TIME = _FILTERED_WITH_STORY.replace(
+    "FROM comments c", f"FROM (SELECT * FROM ({_FIRST_CRAWLS}) WHERE retrieved_on - created_utc BETWEEN 0 AND 3600) c")
+
+
+def surge_alerts(least: int = 10, times: float = 3.0) -> str:
+    """Story hours with at least `least` negative comments and `times` the hourly mean of the day before."""
+    return f"""
+    WITH h AS (
+      SELECT story_id, title, time_created // 3600 * 3600 AS hour, count(*) AS comments, sum(negative)::BIGINT AS negatives
+      FROM ({scored_from(_ON_TIME, ', c.story_id')}) GROUP BY 1, 2, 3
+    ), p AS (
+      SELECT *, coalesce(sum(negatives) OVER (
+        PARTITION BY story_id ORDER BY hour RANGE BETWEEN 86400 PRECEDING AND 3600 PRECEDING), 0)::BIGINT AS previous
+      FROM h
+    )
+    SELECT story_id, hour, title, comments, negatives, previous FROM p
+    WHERE negatives >= {least} AND negatives * 24 >= {times} * previous"""

@@ -4,7 +4,7 @@ from functools import partial
 
 import pytest
 
-from civicpulse.plans import corpus, given_weights, quality, scored, training
+from civicpulse.plans import conversations, corpus, findings, given_weights, quality, scored, training
 from civicpulse.plans import expected_sql as X
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
@@ -62,6 +62,11 @@ JOBS = {
     "error_corrected_rates": (given_weights.error_corrected_rates, X.ERROR_CORRECTED_RATES),
     "daily_distinctive_terms": (corpus.daily_distinctive_terms, X.DAILY_DISTINCTIVE_TERMS),
     "purge_withdrawn_comments": (quality.purge_withdrawn_comments, X.PURGE_WITHDRAWN_COMMENTS),
+    "rates_by_thread_depth": (conversations.rates_by_thread_depth, X.RATES_BY_THREAD_DEPTH),
+    "replies_with_parent_as_seen": (conversations.replies_with_parent_as_seen,
+                                    X.REPLIES_WITH_PARENT_AS_SEEN),
+    "report_error_ranges": (findings.report_error_ranges, X.REPORT_ERROR_RANGES),
+    "daily_rate_revisions": (findings.daily_rate_revisions, X.DAILY_RATE_REVISIONS),
     "story_title_term_rates": (given_weights.story_title_term_rates, X.STORY_TITLE_TERM_RATES),
 }
 
