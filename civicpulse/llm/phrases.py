@@ -248,7 +248,7 @@ def frequent_phrases(
     tables = []
     for length, (total, other) in enumerate(zip(totals, left, strict=True), 1):
         found = [n.join(names.where(F.col("length") == length), "hash") for n, names in ((total, first), (other, rest))]
-        tables.append(found[0].unionByName(found[1]).select("lang", "phrase", "n"))
+        tables.append(stored(found[0].unionByName(found[1]).select("lang", "phrase", "n"), "frequent-phrases"))
     words = first.unionByName(rest).where("length = 0").groupBy("lang").agg(F.sum("words").alias("words"))
     return tables, words
 
