@@ -162,8 +162,14 @@ def pack(pieces: DataFrame, keys: list[str], capacity: int = CAPACITY, length_co
 
     `keys` name columns that tell pieces apart; those that agree in all of them are
     interchangeable.  Lengths must lie between 1 and `capacity`.
+
+    A piece of full length is a sequence by itself and needs no place among others.  Long documents consist
+    of such pieces; they are neither counted nor shuffled, and their sequences have negative numbers.
     """
-    pieces = stored(pieces, "pieces").withColumn("_group", F.pmod(F.xxhash64(*keys), F.lit(GROUPS)).cast("int"))
+    every = stored(pieces, "pieces")
+    own = every.where(F.col(length_col) == capacity).withColumns({
+        "sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("bigint")})
+    pieces = every.where(F.col(length_col).isNull() | (F.col(length_col) != capacity)).withColumn("_group", F.pmod(F.xxhash64(*keys), F.lit(GROUPS)).cast("int"))
     n = F.count(F.lit(1)).alias("_n")
     groups = pieces.groupBy(F.col(length_col).alias("_length"), "_group").agg(n).collect()
     counts = defaultdict(int)
@@ -187,6 +193,6 @@ def pack(pieces: DataFrame, keys: list[str], capacity: int = CAPACITY, length_co
 
     number = F.row_number().over(Window.partitionBy(length_col, "_group").orderBy(*keys))
     at: Column = F.pandas_udf(place, "sequence_id bigint, offset bigint")(F.col(length_col), "_group", "_number")
-    return pieces.withColumn("_number", number).withColumn("_at", at).select(
-        *[c for c in pieces.columns if c not in ("_group", "sequence_id", "offset")], "_at.sequence_id", "_at.offset"
-    )
+    kept = [c for c in every.columns if c not in ("sequence_id", "offset")]
+    placed = pieces.withColumn("_number", number).withColumn("_at", at).select(*kept, "_at.sequence_id", "_at.offset")
+    return placed.unionByName(own.select(*kept, "sequence_id", "offset"))
