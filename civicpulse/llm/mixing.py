@@ -8,17 +8,17 @@ seeds, each source uses the one whose draw comes nearest to its target.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicpulse.llm.tables import row_key, stored
+from civicpulse.operators.sizing import skew_safe_join
 
 WORD = r"[^\x20\x09-\x0D]+"
 SEEDS = 64
-# Sources are named in a mixture's settings; a column with more values is not a source.
-MOST_SOURCES = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -40,20 +40,48 @@ class Mixture:
     most: float = 2.0
 
 
-def targets(sizes: dict[str | None, int], mixture: Mixture) -> dict[str | None, float]:
-    """Words the mixture takes of each source."""
-    names = sorted(sizes, key=lambda s: (s is None, s or ""))
-    weight = {s: mixture.weights[i % len(mixture.weights)] for i, s in enumerate(names)}
-    left, out, free = mixture.share * sum(sizes.values()), {}, set(names)
-    while free:
-        level = left / sum(weight[s] for s in free)
-        full = {s for s in free if level * weight[s] >= mixture.most * sizes[s]}
-        if not full:
-            return out | {s: level * weight[s] for s in free}
-        out |= {s: mixture.most * sizes[s] for s in full}
-        left -= sum(out[s] for s in full)
-        free -= full
-    return out
+def targets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
+    """`sizes`, of columns ``source`` and ``size``, with the ``target`` of each source: the words that
+    the mixture takes of it.
+
+    No source takes more than its limit, and the others take `level` times their weight.  Each step
+    finds the level at which the sources below their limit share what the full ones leave.
+    """
+    ordered = stored(
+        sizes.orderBy(F.asc_nulls_last("source")).select(
+            "source", "size", F.spark_partition_id().alias("part"),
+            F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("row"),
+        ),
+        "sources",
+    )
+    before = F.sum("n").over(Window.orderBy("part")) - F.col("n")
+    starts = ordered.groupBy("part").agg(F.count(F.lit(1)).alias("n")).select("part", before.alias("before"))
+    turn = (F.col("before") + F.col("row")) % len(mixture.weights) + 1
+    weights = F.array(*[F.lit(float(w)) for w in mixture.weights])
+    weighed = ordered.join(F.broadcast(starts), "part").select(
+        "source", "size", F.element_at(weights, turn.cast("int")).alias("weight"),
+        (F.col("size") * float(mixture.most)).alias("limit"),
+    )
+    level, n_full = 0.0, -1
+    while True:
+        full = F.col("limit") <= F.col("weight") * level
+        now = weighed.agg(
+            F.count(F.when(full, 1)).alias("n_full"), F.sum(F.when(full, F.col("limit"))).alias("taken"),
+            F.sum(F.when(~full, F.col("weight"))).alias("weight"), F.sum("size").alias("size"),
+        ).first()
+        if now["n_full"] == n_full:
+            break
+        n_full = now["n_full"]
+        if not now["weight"]:
+            level = math.inf
+            break
+        level = (mixture.share * now["size"] - (now["taken"] or 0)) / now["weight"]
+    return weighed.select("source", "size", F.least("limit", F.col("weight") * level).alias("target"))
+
+
+def _name(source: Column) -> Column:
+    """A source's name as a join key, which NULL has too."""
+    return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
 
 
 def _draw(key: Column, seed: Column | int) -> Column:
@@ -63,38 +91,39 @@ def _draw(key: Column, seed: Column | int) -> Column:
 
 def _counted(
     docs: DataFrame, mixture: Mixture, id_col: str, text_col: str, source_col: str, size: Column | None
-) -> DataFrame:
-    """`docs` with ``_size``, ``_source_size``, ``_target`` and ``_copies``."""
-    spark = docs.sparkSession
+) -> tuple[DataFrame, str]:
+    """`docs` with ``size``, ``source_size``, ``target`` and ``copies``, named with the returned prefix."""
     size = word_count(F.col(text_col)) if size is None else size
     sized = stored(
         docs.select(F.col(source_col).alias("source"), size.alias("size"), row_key(id_col, text_col).alias("key")),
         "sizes",
     )
-    totals = sized.groupBy("source").agg(F.sum("size").alias("size")).limit(MOST_SOURCES + 1).collect()
-    if len(totals) > MOST_SOURCES:
-        raise ValueError(f"{source_col} has more than {MOST_SOURCES} values")
-    sizes = {r["source"]: r["size"] for r in totals}
-    target = targets(sizes, mixture)
-    rate = {s: min(mixture.most, target[s] / n) if n else 0.0 for s, n in sizes.items()}
-
-    parts = F.broadcast(spark.createDataFrame([(s, r % 1) for s, r in rate.items()], "name string, part double"))
-    drawn = sized.join(parts, F.col("source").eqNullSafe(F.col("name")))
+    rate = F.when(F.col("size") > 0, F.least(F.lit(float(mixture.most)), F.col("target") / F.col("size"))).otherwise(0.0)
+    rates = stored(
+        targets(sized.groupBy("source").agg(F.sum("size").alias("size")), mixture).select(
+            _name(F.col("source")).alias("name"), F.col("size").alias("source_size"), "target",
+            F.floor(rate).cast("int").alias("whole"), (rate - F.floor(rate)).alias("part"),
+        ),
+        "rates",
+    )
+    drawn = skew_safe_join(
+        sized.select(_name(F.col("source")).alias("name"), "size", "key"), rates.select("name", "part"), "name"
+    )
     extra = [F.sum(F.when(_draw(F.col("key"), i) < F.col("part"), F.col("size")).otherwise(0)) for i in range(SEEDS)]
-    seed = {
-        r["source"]: min(range(SEEDS), key=lambda i: abs(r["extra"][i] - rate[r["source"]] % 1 * sizes[r["source"]]))
-        for r in drawn.groupBy("source").agg(F.array(*extra).alias("extra")).collect()
-    }
-    chosen = F.broadcast(spark.createDataFrame(
-        [(s, n, float(target[s]), int(rate[s]), rate[s] % 1, seed[s]) for s, n in sizes.items()],
-        "_source string, _source_size bigint, _target double, _whole int, _part double, _seed int",
-    ))
-    extra_copy = _draw(row_key(id_col, text_col), F.col("_seed")) < F.col("_part")
-    return (
-        docs.join(chosen, docs[source_col].eqNullSafe(chosen["_source"]))
-        .withColumns({"_size": size, "_copies": F.col("_whole") + extra_copy.cast("int")})
-        .drop("_source", "_whole", "_part", "_seed")
+    misses = F.transform(
+        "extra", lambda n, i: F.struct(F.abs(n - F.col("part") * F.col("source_size")).alias("miss"), i.alias("seed"))
     )
+    chosen = rates.join(drawn.groupBy("name").agg(F.array(*extra).alias("extra")), "name")
+    chosen = stored(chosen.withColumn("seed", F.array_min(misses)["seed"]).drop("extra"), "seeds")
+
+    own = "_"
+    while any(c.startswith(own) for c in docs.columns):
+        own += "_"
+    named = chosen.select([F.col(c).alias(own + c) for c in chosen.columns])
+    joined = skew_safe_join(docs.withColumn(f"{own}name", _name(F.col(source_col))), named, f"{own}name")
+    extra_copy = _draw(row_key(id_col, text_col), F.col(f"{own}seed")) < F.col(f"{own}part")
+    counted = joined.withColumns({f"{own}size": size, f"{own}copies": F.col(f"{own}whole") + extra_copy.cast("int")})
+    return counted.drop(*[own + c for c in ("name", "whole", "part", "seed")]), own
 
 
 def mix(
@@ -107,9 +136,9 @@ def mix(
     source is a source of its own.  Rows that repeat id and text are drawn alike.  Columns of
     these four names in `docs` are replaced.
     """
-    counted = _counted(docs, mixture, id_col, text_col, source_col, size)
+    counted, own = _counted(docs, mixture, id_col, text_col, source_col, size)
     made = ("size", "source_size", "target", "copies")
-    return counted.drop(*made).withColumnsRenamed({f"_{name}": name for name in made})
+    return counted.drop(*made).withColumnsRenamed({own + name: name for name in made})
 
 
 def mixed(
@@ -117,5 +146,7 @@ def mixed(
     source_col: str = "source", size: Column | None = None,
 ) -> DataFrame:
     """The mixture itself: each document as often as it goes in, columns unchanged."""
-    counted = _counted(docs, mixture, id_col, text_col, source_col, size).where("_copies > 0")
-    return counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    counted, own = _counted(docs, mixture, id_col, text_col, source_col, size)
+    copies = F.col(f"{own}copies")
+    repeated = counted.where(copies > 0).withColumn(f"{own}copy", F.explode(F.sequence(F.lit(1), copies)))
+    return repeated.select(*docs.columns)

@@ -115,10 +115,38 @@ def test_mixture_meets_its_targets(spark, odd_docs):
     assert mixing.mixed(odd_docs).columns == odd_docs.columns
 
 
-def test_mixture_targets():
-    sizes = {"b": 100, "a": 10, None: 50, "c": 40}
-    # Of 300, a and NULL can take 20 and 100; b and c share the rest 2 : 1.
-    assert mixing.targets(sizes, mixing.Mixture()) == pytest.approx({"a": 20, "b": 120, "c": 60, None: 100})
+def filled(sizes, weights=(5, 2, 1), share=1.5, most=2.0):
+    """Plain-Python targets: sources leave the sharing one by one, the least wanted limit first."""
+    names = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(names)}
+    left, out = share * sum(sizes.values()), {}
+    for s in sorted(names, key=lambda s: sizes[s] / weight[s]):
+        free = sum(weight[t] for t in names if t not in out)
+        out[s] = min(most * sizes[s], left * weight[s] / free)
+        left -= out[s]
+    return out
+
+
+def test_mixture_targets(spark):
+    r = random.Random(3)
+    tables = [
+        {"b": 100, "a": 10, None: 50, "c": 40}, {None: 0}, {"x": 0, "y": 7},
+        {f"s{i}": r.choice([0, 1, r.randint(1, 100), r.randint(1, 10**6)]) for i in range(300)} | {"\uffee": 9, "\U0001f600": 8},
+    ]
+    assert filled(tables[0]) == pytest.approx({"a": 20, "b": 120, "c": 60, None: 100})
+    for sizes in tables:
+        rows = spark.createDataFrame(list(sizes.items()), "source string, size bigint").repartition(4)
+        got = {x.source: x.target for x in mixing.targets(rows, mixing.Mixture()).collect()}
+        assert got == pytest.approx(filled(sizes))
+
+
+def test_any_number_of_sources_is_mixed(spark):
+    docs = spark.range(200_000).select(
+        F.col("id").alias("doc_id"), F.lit("one two three").alias("text"), F.concat(F.lit("s"), "id").alias("source"),
+        F.lit("kept").alias("_copies"),
+    )
+    totals = mixing.mix(docs).agg(F.count("*"), F.sum("target"), F.max("copies"), F.min("_copies")).first()
+    assert totals[0] == 200_000 and totals[1] == pytest.approx(900_000) and totals[2:] == (2, "kept")
 
 
 def test_fingerprints(spark, odd_docs):
