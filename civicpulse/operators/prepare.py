@@ -27,11 +27,12 @@ QUOTE_MARK = "&gt"
 
 
 def story_join(comments: DataFrame, submissions: DataFrame, keep_story_id: bool = False,
-               extra: tuple = ()) -> DataFrame:
+               extra: tuple = (), crawled: DataFrame | None = None) -> DataFrame:
     """The joined corpus: one row per comment row whose story exists, repeats kept.
 
     With `keep_story_id` the story id is kept as ``story_id`` (first column); `extra`
-    names further comment columns to carry along (after the corpus columns).
+    names further comment columns to carry along (after the corpus columns).  If `comments` is
+    costly to compute, stories with very many comments are looked for in the stored table `crawled`.
     """
     c = comments.select(
         strip_id_prefix("link_id").alias("story_id"),
@@ -45,7 +46,8 @@ def story_join(comments: DataFrame, submissions: DataFrame, keep_story_id: bool
     s = submissions.select(
         F.col("id").alias("story_id"), "title", F.col("score").alias("story_score")
     )
-    joined = skew_safe_join(c, s, "story_id", "inner")
+    counted = None if crawled is None else crawled.select(strip_id_prefix("link_id").alias("story_id"))
+    joined = skew_safe_join(c, s, "story_id", "inner", counted=counted)
     head = ["story_id"] if keep_story_id else []
     return joined.select(*head, *JOINED_CORPUS_COLUMNS, *extra)
 

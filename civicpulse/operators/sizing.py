@@ -59,7 +59,7 @@ def hot_keys(df: DataFrame, key: str, share: float) -> list:
 
 def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
                    share: float | None = None, fanout: int | None = None,
-                   max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+                   max_bytes: int = BROADCAST_BYTES, counted: DataFrame | None = None) -> DataFrame:
     """Equi-join on `key` where a few left keys may carry a large share of the rows.
 
     A right side of at most `max_bytes` (measured first) is broadcast.  Beyond that, rows
@@ -69,6 +69,9 @@ def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "inne
     `fanout` shuffle partitions while the big side is read once.
     Any salt finds all right rows of its key, so the result is exactly the plain join
     (inner, left, left semi or left anti) whichever salt a row draws, also on a retry.
+
+    Finding hot keys computes `left` once more.  Where that is costly, `counted` names a cheaper
+    table whose column `key` has about the same hot keys.
     """
     if left.isStreaming:
         # A stream cannot be counted ahead; each micro-batch is joined as it comes.
@@ -77,7 +80,9 @@ def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "inne
         return left.join(F.broadcast(right), key, how)
     if fanout is None:
         fanout = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = hot_keys(left.select(key), key, min(0.5, HOT_PARTITIONS / fanout) if share is None else share)
+    if share is None:
+        share = min(0.5, HOT_PARTITIONS / fanout)
+    hot = hot_keys((left if counted is None else counted).select(key), key, share)
     if not hot:
         return left.join(right, key, how)
     is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))

@@ -55,7 +55,8 @@ def daily_rate_revisions(spark: SparkSession, folder: str, delays: tuple[int, ..
         lambda d: (F.col("retrieved_on") < moment(d)) & (moment(d) <= F.coalesce("_next", F.lit(last))) & (moment(d) <= last),
     )
     known = scorable_comments(rows.withColumn("delays", current).where(F.size("delays") > 0))
-    scored = score_corpus(story_join(known, t.submissions, extra=("delays",)), given_models(t), extra=["delays"])
+    corpus = story_join(known, t.submissions, extra=("delays",), crawled=t.comments)
+    scored = score_corpus(corpus, given_models(t), extra=["delays"])
     each = scored.select(utc_day("time_created").alias("day"), F.explode("delays").alias("delay_days"), "positive", "negative")
     return R.rates(each, "day", "delay_days")
 

@@ -211,7 +211,7 @@ def current_corpus(t: Tables, *extra: str) -> DataFrame:
     """The filtered corpus over the latest crawl of each comment, with `extra` comment columns."""
     columns = ["id", "link_id", "retrieved_on", "created_utc", "score", "author_flair_text", "body", *extra]
     latest = latest_per_id(t.comments.select(*columns))
-    return story_join(scorable_comments(latest), t.submissions, extra=extra)
+    return story_join(scorable_comments(latest), t.submissions, extra=extra, crawled=t.comments)
 
 
 def reply_rates_by_parent_flags(spark: SparkSession, folder: str) -> DataFrame:

@@ -259,11 +259,12 @@ def test_skew_safe_join_equals_plain_join(spark):
     right = spark.createDataFrame([("hot", "H"), ("k1", "A"), ("k2", "B"), ("zz", "Z")],
                                   "k string, w string")
     assert hot_keys(left, "k", 0.1) == ["hot"]
+    other = spark.createDataFrame([("k1",)] * 5 + [("absent",)] * 5, "k string")
     for how in ("inner", "left", "left_semi", "left_anti"):
-        salted = skew_safe_join(left, right, "k", how, 0.1, max_bytes=0)
-        a = sorted(repr(tuple(r)) for r in salted.collect())
         b = sorted(repr(tuple(r)) for r in left.join(right, "k", how).collect())
-        assert a == b, how
+        for counted in (None, other):
+            salted = skew_safe_join(left, right, "k", how, 0.1, max_bytes=0, counted=counted)
+            assert sorted(repr(tuple(r)) for r in salted.collect()) == b, how
 
 
 def test_block_merge_rewrites_only_touched_blocks(spark, scratch):

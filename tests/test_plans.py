@@ -9,6 +9,7 @@ from civicpulse import schemas
 from civicpulse.operators import reports as R
 from civicpulse.plans import corpus, given_weights, quality, scored, training
 from civicpulse.tables import TABLES, Tables
+from tests.conftest import data_dir
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +44,22 @@ def test_training_reports_both_halves(spark, small_dir, halves, job):
         assert (r.train_rows, r.test_rows) == (halves["train"], halves["test"]) and is_share(r.test_auc)
 
 
+@pytest.mark.parametrize(("job", "auc", "least"), [
+    (training.train_sentiment_models, "test_auc", 0.65), (training.train_on_any_label, "test_auc", 0.65),
+    (training.train_only_vocabulary_models, "test_auc", 0.65), (training.fit_polarity_classifiers, "train_auc", 0.7),
+    (training.score_feature_study, "test_auc", 0.65),
+])
+def test_models_tell_the_classes_apart(spark, job, auc, least):
+    folder = data_dir("sf0.01")
+    split = training.split_labelled_rows(spark, folder).select("Input_id", "split").distinct()
+    classes = training.labelled_training_set(spark, folder).join(split, "Input_id").groupBy("split").agg(
+        *[F.sum(F.col(c)) for c in ("positive", "negative")], *[F.sum(1 - F.col(c)) for c in ("positive", "negative")]
+    ).collect()
+    assert len(classes) == 2 and min(n for r in classes for n in r[1:]) >= 20
+    rows = job(spark, folder).collect()
+    assert rows and all(r[auc] >= least for r in rows)
+
+
 def test_checks_on_the_train_half(spark, small_dir, halves):
     for r in training.fit_polarity_classifiers(spark, small_dir).collect():
         assert r.train_rows == halves["train"] and is_share(r.train_auc)
