@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 
 from civicpulse import storage
 from civicpulse.functions.scalar import utc_day
+from civicpulse.functions.text import with_term_bag
 from civicpulse.operators import findings
 from civicpulse.operators import reports as R
+from civicpulse.operators.combinations import telling_word_sets
 from civicpulse.operators.prepare import scorable_comments, story_join
+from civicpulse.operators.scoring import score_terms
+from civicpulse.operators.sizing import spread
 from civicpulse.plans.given_weights import current_corpus, given_models, score_corpus
+from civicpulse.sources.snapshots import snapshot
 from civicpulse.tables import Tables
 
 DAY = 86_400
@@ -86,3 +91,14 @@ def score_spread_by_day_range(spark: SparkSession, folder: str) -> DataFrame:
     root = storage.scratch_dir(spark, "score_summaries")
     add_score_summaries(spark, root, "first", current_scored(spark, folder))
     return stored_score_spread(spark, root).drop("first_day")
+
+
+def term_sets_by_flag(spark: SparkSession, folder: str, min_share: float = 0.01, min_lift: float = 1.25) -> DataFrame:
+    """Two or three words that go with a flag in combination, beyond what each of them says alone."""
+    t = Tables(spark, folder)
+    bags = with_term_bag(spread(current_corpus(t).select("comments_body")), "comments_body")
+    # Only terms of several words hold an underscore.
+    words = F.array_distinct(F.filter("terms", lambda term: ~term.contains("_")))
+    scored = score_terms(bags.withColumn("words", words), "terms", given_models(t), ["words"])
+    scored = snapshot(scored.select("words", "positive", "negative"), storage.scratch_dir(spark, "flagged_words"))
+    return telling_word_sets(scored, min_share, min_lift)
