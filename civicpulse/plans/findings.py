@@ -17,6 +17,7 @@ from civicpulse.operators.combinations import telling_word_sets
 from civicpulse.operators.prepare import scorable_comments, story_join
 from civicpulse.operators.scoring import score_terms
 from civicpulse.operators.sizing import spread
+from civicpulse.operators.topics import story_topics
 from civicpulse.plans.given_weights import current_corpus, given_models, score_corpus
 from civicpulse.sources.snapshots import snapshot
 from civicpulse.tables import Tables
@@ -102,3 +103,26 @@ def term_sets_by_flag(spark: SparkSession, folder: str, min_share: float = 0.01,
     scored = score_terms(bags.withColumn("words", words), "terms", given_models(t), ["words"])
     scored = snapshot(scored.select("words", "positive", "negative"), storage.scratch_dir(spark, "flagged_words"))
     return telling_word_sets(scored, min_share, min_lift)
+
+
+def story_topic_rates(spark: SparkSession, folder: str, topics: int = 10) -> DataFrame:
+    """How positive and negative the comments on each topic are, with the topic's most typical words.
+
+    Topics are learned from the latest title of every story.  The row without a topic has the stories
+    whose titles share no words with others.  A topic without comments has NULL rates.
+    """
+    t = Tables(spark, folder)
+    latest = F.max(F.struct("retrieved_on", "title", "score")).alias("latest")
+    stories = t.submissions.where("id is not null").groupBy("id").agg(latest).select("id", "latest.title", "latest.score")
+    stories = snapshot(stories, storage.scratch_dir(spark, "stories"))
+    placed, terms = story_topics(stories, topics)
+    corpus = story_join(scorable_comments(t.comments), stories, keep_story_id=True)
+    scored = score_corpus(corpus, given_models(t), extra=["story_id"])
+    # Comments are added up per story first, so a story with very many is one row in the join.
+    per_story = scored.groupBy(F.col("story_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("positive").alias("pos"), F.sum("negative").alias("neg"))
+    totals = placed.join(per_story, "id", "left").groupBy("topic").agg(
+        F.count(F.lit(1)).alias("stories"), F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+        (F.sum("pos") / F.sum("n")).alias("average_pos"), (F.sum("neg") / F.sum("n")).alias("average_neg"),
+    )
+    return totals.join(terms, "topic", "left").select("topic", "terms", "stories", "rows", "average_pos", "average_neg")
