@@ -4,6 +4,9 @@ import itertools
 import random
 from fractions import Fraction
 
+from pyspark.sql import functions as F
+
+from civicpulse.functions import text as tx
 from civicpulse.operators.combinations import telling_word_sets
 from civicpulse.plans.findings import current_scored, term_sets_by_flag
 
@@ -59,3 +62,10 @@ def test_word_sets_of_current_comments(spark, odd_dir):
     rows = term_sets_by_flag(spark, odd_dir, min_share=0.1).collect()
     n = current_scored(spark, odd_dir).count()
     assert all(r.rows >= 0.1 * n and r.terms == sorted(set(r.terms)) and r.lift > 1.25 for r in rows)
+
+
+def test_only_terms_of_several_words_hold_an_underscore(spark, odd_dir):
+    text = tx.clean_text("body")
+    bags = tx.with_term_bag(spark.read.parquet(f"{odd_dir}/comments.parquet"), "body", keep_text=True)
+    single = F.filter("terms", lambda term: ~term.contains("_"))
+    assert bags.where(~single.eqNullSafe(tx.unigrams_of_clean(text))).isEmpty()
