@@ -21,6 +21,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -180,16 +181,18 @@ def by_part(texts: DataFrame, longest: int, count, names: str, schema: str) -> D
     return texts.mapInArrow(read, schema)
 
 
-def filled(hashes: DataFrame) -> BloomFilter:
-    return BloomFilter(2 * hashes.count(), hashes=1).fill(hashes.select("hash"))
+def filled(hashes: DataFrame) -> Broadcast[BloomFilter]:
+    """A filter of the hashes that tasks load once and the driver doesn't keep in memory."""
+    found = BloomFilter(2 * hashes.count(), hashes=1).fill(hashes.select("hash"))
+    return hashes.sparkSession.sparkContext.broadcast(found)
 
 
-def spelt(texts: DataFrame, frequent: list[BloomFilter]) -> DataFrame:
+def spelt(texts: DataFrame, frequent: list[Broadcast[BloomFilter]]) -> DataFrame:
     """``lang``, ``length``, ``phrase`` and ``hash`` of the phrases that the filters hold, one for each
     length; rows of length 0 have the number of all ``words`` of a language."""
 
     def spell(lang: str, words: Words, ahead: int):
-        every = [(0, [b""], np.zeros(1, np.uint64)), *spell_out(words, ahead, frequent)]
+        every = [(0, [b""], np.zeros(1, np.uint64)), *spell_out(words, ahead, [f.value for f in frequent])]
         for length, phrases, hashes in every:
             n = len(hashes)
             yield (
@@ -219,18 +222,22 @@ def frequent_phrases(
     texts.where("text <> ''").write.partitionBy("shard").parquet(f"{root}/texts")
     kept = spark.read.schema("lang string, text string, shard int").parquet(f"{root}/texts")
 
-    reached: dict[int, list[BloomFilter]] = {length: [] for length in range(1, longest + 1)}
+    reached: dict[int, list[Broadcast[BloomFilter]]] = {length: [] for length in range(1, longest + 1)}
     totals = []
     for step in range(longest * shards):
 
         def count(lang: str, words: Words, ahead: int, step: int = step):
-            for length, hashes, n in count_hashes(words, ahead, step, shards, longest, reached):
+            filters = {length: [f.value for f in reached[length]] for length in range(1, longest)}
+            for length, hashes, n in count_hashes(words, ahead, step, shards, longest, filters):
                 yield pa.repeat(pa.scalar(length, pa.int32()), len(n)), pa.array(hashes.view(np.int64)), pa.array(n, pa.int64())
 
         shard = kept.where(F.col("shard") == step % shards).drop("shard")
         by_part(shard, longest, count, "length hash n", COUNTS).write.partitionBy("length").parquet(f"{root}/step={step}")
         for length in range(1 + step // shards, min(longest, step + 1) + 1):
             complete = step == length * shards - 1
+            if length == longest and not complete:
+                # No longer phrase waits for these.
+                continue
             first = length - 1 if complete else step
             counts = spark.read.schema(COUNTS).option("basePath", root).parquet(*[f"{root}/step={i}" for i in range(first, step + 1)])
             counts = counts.where(F.col("length") == length).select("hash", "n")

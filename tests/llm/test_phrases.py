@@ -5,8 +5,10 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from civicpulse.llm import phrases
+from civicpulse.llm.bloom import BloomFilter
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -82,3 +84,14 @@ def test_parts_hold_every_phrase_once():
 
 def test_no_documents(spark):
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string")).collect() == []
+
+
+def test_filter_reaches_the_driver_in_blocks(spark):
+    hashes = spark.range(50_000).select(F.xxhash64("id").alias("hash"))
+    found = BloomFilter(50_000)
+    sizes = [len(row.bits) for row in found.blocks(hashes).collect()]
+    assert len(sizes) == 1 and sum(sizes) == found.size // 8
+    keys = hashes.toPandas()["hash"].to_numpy().view("uint64")
+    assert not found.holds(keys).any()
+    assert found.fill(hashes).holds(keys).all()
+    assert found.holds(keys + 1).mean() < 0.02
