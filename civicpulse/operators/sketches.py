@@ -15,9 +15,9 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,23 +35,32 @@ def approx_distinct_terms(bags: DataFrame, terms_col: str = "terms", rsd: float
 
 def _partition_counter(error: float):
     def run(batches):
-        counts: Counter = Counter()
+        counts: dict[str, int] = {}
         missed: dict[str, int] = {}  # how often a term may have been counted and forgotten
         rows, step, width = 0, 0, math.ceil(2 / error)
-        for pdf in batches:
-            for start in range(0, len(pdf), width):
-                part = pdf["t"].iloc[start : start + width]
+        for batch in batches:
+            for start in range(0, batch.num_rows, width):
+                part = batch.column(0).slice(start, width)
                 rows += len(part)
-                found = part.explode().dropna().value_counts().to_dict()
-                missed.update((t, step) for t in found if t not in counts)
-                counts.update(found)
+                found = pc.value_counts(part.flatten().drop_null())
+                terms, times = found.field("values"), found.field("counts")
+                # Terms that would be forgotten right after this step never become Python objects.
+                kept = pc.greater(times, rows // width - step)
+                if counts:
+                    kept = pc.or_(kept, pc.is_in(terms, value_set=pa.array(counts, terms.type)))
+                for t, c in zip(terms.filter(kept).to_pylist(), times.filter(kept).to_pylist(), strict=True):
+                    missed.setdefault(t, step)
+                    counts[t] = counts.get(t, 0) + c
                 if rows // width > step:
                     step = rows // width
                     for t in [t for t, c in counts.items() if c + missed[t] <= step]:
                         del counts[t], missed[t]
         floor = error * rows / 2
         kept = [(t, c) for t, c in counts.items() if c >= floor]
-        yield pd.DataFrame({"term": [t for t, _ in kept], "df_local": [c for _, c in kept]})
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([t for t, _ in kept], pa.string()), pa.array([c for _, c in kept], pa.int64())],
+            names=["term", "df_local"],
+        )
 
     return run
 
@@ -61,7 +70,7 @@ def frequent_terms(bags: DataFrame, terms_col: str = "terms", error: float = DEF
     # Counting rows needs no term bags, so Catalyst prunes the text work from this job.
     n = bags.count()
     distinct = bags.select(F.array_distinct(F.col(terms_col)).alias("t"))
-    partial = distinct.mapInPandas(_partition_counter(error), "term string, df_local bigint")
+    partial = distinct.mapInArrow(_partition_counter(error), "term string, df_local bigint")
     return (
         partial.groupBy("term")
         .agg(F.sum("df_local").cast("bigint").alias("df_estimate"))
