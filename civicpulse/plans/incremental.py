@@ -103,8 +103,8 @@ def apply_comment_batch(spark: SparkSession, root: str, version: int, batch: Dat
     """Upsert one crawl batch into the current-comment table as one atomic commit.
 
     An unknown id is inserted; a stored row is replaced only by a strictly later crawl.
-    Only the id blocks the batch touches are read and rewritten: new comments and
-    re-crawls of recent ones fall into the newest blocks, so older blocks are left alone.
+    The batch becomes a new piece of each id block that it touches.  Now and then the newest pieces
+    are merged, so the work doesn't grow with all that is stored, wherever a batch's ids lie.
     Returns False (a no-op) when this batch of `source` was already merged.
     """
     table = BlockTable(spark, root)
@@ -112,10 +112,12 @@ def apply_comment_batch(spark: SparkSession, root: str, version: int, batch: Dat
         return False
     incoming = batch.select(*columns)
     # One entry per touched block; bounded by the number of blocks, not by rows.
-    touched = {r[0] for r in incoming.select(id_block(key)).distinct().collect()}
-    stored = table.read(schema=incoming.schema, blocks=touched)
+    due = table.due({r[0] for r in incoming.select(id_block(key)).distinct().collect()})
+    stored = table.read_pieces([piece for pieces in due.values() for piece in pieces], incoming.schema)
     merged = latest_per_id(incoming if stored is None else stored.unionByName(incoming), key)
-    return table.commit(version, merged.withColumn("_block", id_block(key)), "_block", source)
+    # A block's rows come together, so it gets one file unless it is large.
+    merged = merged.withColumn("_block", id_block(key)).hint("rebalance", F.col("_block"))
+    return table.commit(version, merged, "_block", source, merged=due)
 
 
 def current_table(spark: SparkSession, root: str) -> DataFrame | None:
@@ -123,9 +125,10 @@ def current_table(spark: SparkSession, root: str) -> DataFrame | None:
     return VersionedTable(spark, root).read()
 
 
-def current_comments(spark: SparkSession, root: str) -> DataFrame | None:
+def current_comments(spark: SparkSession, root: str, key: str = "id") -> DataFrame | None:
     """The current rows of a table kept by :func:`apply_comment_batch`."""
-    return BlockTable(spark, root).read()
+    stored = BlockTable(spark, root).read()
+    return None if stored is None else latest_per_id(stored, key)
 
 
 # What the current-comment table keeps of a comment for scoring and for its report groups.

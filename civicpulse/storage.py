@@ -160,29 +160,57 @@ class VersionedTable(CommittedTable):
         return self._commit(batch, source, df.write.parquet, str)
 
 
+# So many pieces of a block that merge equally many commits are merged into one.
+MERGED_PIECES = 4
+
+
 class BlockTable(CommittedTable):
-    """A keyed table stored in blocks, where each commit rewrites only the blocks it touches."""
+    """A keyed table stored in blocks, where each commit writes only to the blocks it touches.
+
+    A commit replaces these blocks, or adds a piece to each of them.  Then a key may have a
+    row in several pieces, and readers choose the current one.  With a new piece the newest old ones
+    are merged, as :meth:`due` says, so a row is rewritten a few times only, however many commits follow.
+    """
 
     def manifest(self) -> dict:
-        """The folder that holds the current rows of each block."""
+        """For each block its pieces, oldest first: the folder, and how many commits it merges."""
         return {int(k): v for k, v in json.loads(self._current() or "{}").items()}
 
+    def due(self, blocks) -> dict:
+        """The pieces of each of `blocks` that its next piece replaces."""
+        found = {}
+        for block, pieces in self.manifest().items():
+            if block in blocks:
+                size, left = 1, len(pieces)
+                while left >= MERGED_PIECES - 1 and all(n == size for _, n in pieces[left - MERGED_PIECES + 1 : left]):
+                    left, size = left - MERGED_PIECES + 1, size * MERGED_PIECES
+                found[block] = pieces[left:]
+        return found
+
     def read(self, schema=None, blocks=None):
         """Current rows (of `blocks` only, if given); None when nothing matches."""
         manifest = self.manifest()
-        paths = [p for b, p in manifest.items() if blocks is None or b in blocks]
+        return self.read_pieces([piece for b, pieces in manifest.items() if blocks is None or b in blocks for piece in pieces], schema)
+
+    def read_pieces(self, pieces: list, schema=None):
+        """The rows of `pieces`; None if there are none."""
+        paths = [path for path, _ in pieces]
         if not paths:
             return None
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*paths)
 
-    def commit(self, batch: int, df, block_col: str, source: str = "batches") -> bool:
-        """Replace the blocks present in `df` (column `block_col`)."""
+    def commit(self, batch: int, df, block_col: str, source: str = "batches", merged: dict | None = None) -> bool:
+        """Replace the blocks present in `df` (column `block_col`), or only their pieces in `merged`."""
         def describe(data: str) -> str:
             manifest, prefix = self.manifest(), f"{block_col}="
             for name in list_names(self.spark, data):
                 if name.startswith(prefix):
-                    manifest[int(name[len(prefix):])] = f"{data}/{name}"
+                    block = int(name[len(prefix):])
+                    old = manifest.get(block, [])
+                    replaced = old if merged is None else merged.get(block, [])
+                    size = 1 if merged is None else 1 + sum(n for _, n in replaced)
+                    manifest[block] = [*old[: len(old) - len(replaced)], [f"{data}/{name}", size]]
             return json.dumps({str(k): v for k, v in sorted(manifest.items())})
 
         return self._commit(batch, source, df.write.partitionBy(block_col).parquet, describe)

@@ -75,3 +75,20 @@ def test_every_subject_covers_the_whole_corpus(spark, small_dir, scratch):
         f"SELECT state, count(*) FROM ({X.FILTERED_CORPUS}) GROUP BY state").fetchall()}
     assert all(found == states for found in groups.values())
     assert all(storage.exists(spark, f"{scratch}/{s}") for s in scored.SUBJECTS)
+
+
+def test_later_batches_leave_most_stored_rows_alone(spark, scratch):
+    root, rewritten = f"{scratch}/table", 0
+    for batch in range(17):
+        # Every batch has new comments, and a new crawl of an old one, in the same block.
+        rows = [(f"aaaa{batch:02d}{i:03d}", batch, f"{batch}") for i in range(10)] + [("aaaa00000", batch, f"{batch}")]
+        before = storage.BlockTable(spark, root).manifest()
+        assert incremental.apply_comment_batch(
+            spark, root, batch, spark.createDataFrame(rows, "id string, retrieved_on bigint, body string"), ["id", "retrieved_on", "body"])
+        (pieces,) = storage.BlockTable(spark, root).manifest().values()
+        assert sum(n for _, n in pieces) == batch + 1 and len(pieces) < 7
+        rewritten += sum(n for piece in before.values() for path, n in piece if path not in [p for p, _ in pieces])
+    # Rewriting the whole block each time would make this 136.
+    assert rewritten <= 2 * 17
+    found = {r.id: r.body for r in incremental.current_comments(spark, root).collect()}
+    assert len(found) == 170 and found["aaaa00000"] == "16" and found["aaaa03001"] == "3"
