@@ -36,13 +36,12 @@ SCORED_SCHEMA = T.StructType(
 )
 
 
-def comment_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Comments arriving as Parquet files in `source`, oldest file first."""
-    return (
-        spark.readStream.schema(schemas.COMMENTS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+def comment_stream(spark: SparkSession, source: str) -> DataFrame:
+    """Comments arriving as Parquet files in `source`; a batch takes all files that have arrived.
+
+    So an arrival written as many files is read by many tasks, and costs one batch.
+    """
+    return spark.readStream.schema(schemas.COMMENTS).parquet(source)
 
 
 def stream_id(spark: SparkSession, checkpoint: str) -> str:

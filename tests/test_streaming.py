@@ -5,6 +5,7 @@ from civicpulse.operators import quality as Q
 from civicpulse.operators import reports as R
 from civicpulse.operators.prepare import story_join
 from civicpulse.plans.given_weights import given_models, scored_with_given_weights
+from civicpulse.storage import BlockTable
 from civicpulse.streaming import jobs
 from civicpulse.tables import Tables
 from tests.compare import rows_of
@@ -116,3 +117,12 @@ def test_second_stream_adds_to_the_tables_of_the_first(spark, small_dir, scratch
     expected = scored_with_given_weights(spark, small_dir)
     same(scored, expected)
     assert {r.day: r.rows for r in daily.collect()} == {r.day: r.rows for r in R.daily_rates(expected).collect()}
+
+
+def test_arrival_of_many_files_is_one_batch(spark, small_dir, scratch):
+    comments = Tables(spark, small_dir).comments
+    comments.repartition(6).write.parquet(f"{scratch}/src/p0")
+    cols = ["id", "link_id", "body", "retrieved_on"]
+    found = jobs.stream_comment_snapshot(spark, f"{scratch}/src/*", f"{scratch}/c", f"{scratch}/cc", cols)
+    same(found, Q.latest_per_id(comments.select(*cols)))
+    assert len(BlockTable(spark, f"{scratch}/c").commits()) == 1
