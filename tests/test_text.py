@@ -105,3 +105,10 @@ def test_laws(spark):
     assert rows[0].terms == rows[1].terms
     for term in rows[0].terms:
         assert " " not in term and not (set(term) & set(".!?,;:"))
+
+
+def test_term_bag_cleans_a_text_once(spark):
+    bags = spark.createDataFrame([("a b. c",)], "body string").select(tx.term_bag("body").alias("terms"))
+    plan = bags._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(tx.URL) == 1
+    assert bags.first().terms == ["a", "b", "c", "a_b"]
