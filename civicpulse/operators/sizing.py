@@ -39,6 +39,18 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
+# So many texts a task can count by their terms in a few hundred megabytes.
+TEXTS_PER_TASK = 100_000
+
+
+def even_tasks(df: DataFrame, rows: int, most: int = TEXTS_PER_TASK) -> DataFrame:
+    """Deal the `rows` rows of `df` evenly to tasks of about `most` rows at most, and to every core.
+
+    So a task's memory doesn't grow with the table, however large the pieces are in which it is read.
+    """
+    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // most)))
+
+
 # A key with more rows than this many average partitions hold is treated as hot.
 HOT_PARTITIONS = 3
 

@@ -14,7 +14,7 @@ from civicpulse.operators.features import (
     term_frequencies,
     vocabulary_terms,
 )
-from civicpulse.operators.sizing import spread
+from civicpulse.operators.sizing import even_tasks, spread
 from civicpulse.operators.sketches import DEFAULT_ERROR, approx_distinct_terms, frequent_terms
 from civicpulse.tables import Tables
 
@@ -99,7 +99,7 @@ def daily_distinctive_terms(spark: SparkSession, folder: str, n: int = 20, min_r
     corpus = filtered_corpus(spark, folder).select(utc_day("time_created").alias("day"), "comments_body")
     days = corpus.groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
     total = days.agg(F.sum("rows")).first()[0] or 0
-    bags = tx.with_term_bag(spread(corpus), "comments_body")
+    bags = tx.with_term_bag(even_tasks(corpus, total), "comments_body")
     per_day = (
         bags.select("day", F.explode_outer(F.array_distinct("terms")).alias("term"))
         .where("term is not null").groupBy("term", "day").agg(F.count(F.lit(1)).alias("day_rows"))

@@ -295,3 +295,16 @@ def test_local_day_follows_daylight_saving(spark):
     got = [r[0] for r in df.select(S.local_day("t", "America/New_York")).collect()]
     # 04:30 UTC is 00:30 under daylight saving (UTC-4) but 23:30 the day before in winter (UTC-5).
     assert got == [datetime.date(2025, 7, 1), datetime.date(2025, 11, 30)]
+
+
+def test_even_tasks_bound_the_rows_of_a_task(spark):
+    from pyspark.sql import functions as F
+
+    from civicpulse.operators.sizing import even_tasks
+
+    cores = spark.sparkContext.defaultParallelism
+    rows = 100 * cores
+    dealt = even_tasks(spark.range(0, rows, 1, 2), rows, most=20)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == rows and max(sizes) <= 40
+    assert even_tasks(spark.range(3), 3).rdd.getNumPartitions() == cores
