@@ -4,21 +4,21 @@ A model is an intercept, a decision threshold and a weight per term.  For a comm
 ``z = intercept + sum(weight of each distinct bag term the model lists)``,
 ``p = 1 / (1 + exp(-z))`` and the flag is ``p > threshold``.
 
-The terms of a row are looked up by a vectoriser over the models' terms, which every task
-holds; weights are multiplied and added within the row, so scoring needs no shuffle.
+The terms of a row are looked up among the models' terms, which every task holds, and their weights
+are added within the row, so scoring needs no shuffle.  That is done for a whole Arrow batch at once,
+right where its term bags are made, so the many terms that no model lists are never copied.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.linalg import Vectors
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicpulse.operators.features import non_null_bag, vectorizer
-
 POLARITIES = ("positive", "negative")
 SHORT = {"positive": "pos", "negative": "neg"}
 
@@ -55,6 +55,23 @@ def linear_models(model_terms: DataFrame, model_heads: DataFrame) -> LinearModel
 MAX_LOCAL_TERMS = 1_000_000
 
 
+def weight_adder(terms: list[str], weights: dict[str, list[float]]):
+    """A function from an array of term bags to the sums of their distinct terms' weights, by name."""
+    dictionary, by_name = pa.array(terms, pa.string()), {name: np.array(w, float) for name, w in weights.items()}
+
+    def sums(bags: pa.Array) -> pa.Array:
+        found = pc.index_in(bags.flatten(), value_set=dictionary)
+        known = found.is_valid()
+        rows = pc.list_parent_indices(bags).filter(known).to_numpy(zero_copy_only=False).astype(np.int64)
+        # Sorted, so a row's weights are always added in the same order.
+        ordered = np.sort(rows * len(dictionary) + found.filter(known).to_numpy(zero_copy_only=False))
+        row, term = np.divmod(ordered[np.diff(ordered, prepend=-1) > 0], len(dictionary))
+        added = [pa.array(np.bincount(row, w[term], len(bags)), pa.float64()) for w in by_name.values()]
+        return pa.StructArray.from_arrays(added, names=list(by_name))
+
+    return sums
+
+
 def term_sums(df: DataFrame, terms_col: str, models: LinearModels, keep: list[str],
               max_local_terms: int = MAX_LOCAL_TERMS) -> DataFrame:
     """``keep`` columns plus ``_sum_pos``/``_sum_neg``: weight sums over each row's distinct terms.
@@ -68,20 +85,12 @@ def term_sums(df: DataFrame, terms_col: str, models: LinearModels, keep: list[st
         return _joined_term_sums(df, terms_col, weights, keep)
     if not known:
         return df.select(*keep, F.lit(0.0).alias("_sum_pos"), F.lit(0.0).alias("_sum_neg"))
-    found = vectorizer([r["term"] for r in known], terms_col, "_found").transform(
-        non_null_bag(df.select(*keep, terms_col), terms_col))
-    for short in SHORT.values():
-        scale = ElementwiseProduct(
-            scalingVec=Vectors.dense([r[f"w_{short}"] or 0.0 for r in known]),
-            inputCol="_found", outputCol=f"_weights_{short}",
-        )
-        found = scale.transform(found)
-
-    def total(short: str):
-        values = F.unwrap_udt(f"_weights_{short}").getField("values")
-        return F.aggregate(values, F.lit(0.0), lambda x, w: x + w).alias(f"_sum_{short}")
-
-    return found.select(*keep, total("pos"), total("neg"))
+    adder = weight_adder(
+        [r["term"] for r in known],
+        {f"_sum_{short}": [r[f"w_{short}"] or 0.0 for r in known] for short in SHORT.values()},
+    )
+    sums = F.arrow_udf(adder, "_sum_pos double, _sum_neg double")(terms_col)
+    return df.select(*keep, sums.alias("_sums")).select(*keep, "_sums.*")
 
 
 def _joined_term_sums(df: DataFrame, terms_col: str, weights: DataFrame, keep: list[str]) -> DataFrame:

@@ -138,3 +138,9 @@ def test_scoring_and_vectors_need_no_shuffle(spark, small_dir):
 
     for made in (score_terms(comments, "terms", models, ["id"]), active_indices(comments, "terms", ["x"], ["id"])):
         assert "Exchange" not in made._jdf.queryExecution().executedPlan().toString()
+
+
+def test_term_bags_are_not_copied_out_of_the_task_that_scores_them(spark, small_dir):
+    scored = given_weights.scored_with_given_weights(spark, small_dir)
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("+- ArrowEvalPython") == 1 and "sums(bags(" in plan
