@@ -11,7 +11,7 @@ from civicpulse.functions.scalar import class_probability
 from civicpulse.functions.text import with_term_bag
 from civicpulse.operators import model as M
 from civicpulse.operators import reports as R
-from civicpulse.operators.features import non_null_bag
+from civicpulse.operators.features import known_terms
 from civicpulse.operators.prepare import binarize_labels, filtered_corpus
 from civicpulse.operators.sizing import spread
 from civicpulse.plans.given_weights import CONTEXT, scored_with_given_weights
@@ -25,14 +25,16 @@ from civicpulse.tables import Tables
 def corpus_with_terms(corpus: DataFrame) -> DataFrame:
     narrow = spread(corpus).select(
         F.col("comments_id").alias("id"),
-        "time_created", "title", "state", "comments_score", "story_score", "comments_body",
+        "time_created", "title", "state", "comments_score", "story_score",
+        # A NULL text has an empty bag: vectorisers reject NULL.
+        F.coalesce("comments_body", F.lit("")).alias("comments_body"),
     )
-    return non_null_bag(with_term_bag(narrow, "comments_body"))
+    return with_term_bag(narrow, "comments_body")
 
 
 def vectorise(bundle, bags: DataFrame) -> DataFrame:
     vec, _ = M.bundle_parts(bundle)
-    return vec.transform(bags).drop("terms")
+    return vec.transform(bags.withColumn("terms", known_terms("terms", vec.vocabulary))).drop("terms")
 
 
 def score_vectors(bundle, vectors: DataFrame) -> DataFrame:
@@ -112,7 +114,8 @@ def publish_sentiment_reports(spark: SparkSession, folder: str) -> DataFrame:
 def bundle_differences(bags: DataFrame, one, other) -> DataFrame:
     """Per model: rows scored, and rows whose probability differs by more than 1e-12 between
     two bundles or whose flag differs.  Each bundle vectorises the term bags itself."""
-    both, parts = bags, []
+    vocabulary = sorted({term for bundle in (one, other) for term in M.bundle_parts(bundle)[0].vocabulary})
+    both, parts = bags.select(known_terms("terms", vocabulary).alias("terms")), []
     for name, bundle in (("one", one), ("other", other)):
         vec, models = M.bundle_parts(bundle.copy())
         both = vec.setOutputCol(f"{name}_features").transform(both)
@@ -192,7 +195,8 @@ def compare_subject_sentiment(spark: SparkSession, folder: str, out_dir: str | N
     if train_half.isEmpty():
         raise ValueError(f"{folder} has no labelled comments to train on")
     t = Tables(spark, folder)
-    scored = corpus_with_terms(filtered_corpus(t.comments, t.submissions)).select("state", "terms")
+    scored = corpus_with_terms(filtered_corpus(t.comments, t.submissions)).select(
+        "state", known_terms("terms", prepared.terms).alias("terms"))
     scored, rates = M.vectorizer(prepared.terms).transform(scored), []
     for subject in SUBJECTS:
         labelled = binarize_labels(train_half, subject)

@@ -144,3 +144,12 @@ def test_term_bags_are_not_copied_out_of_the_task_that_scores_them(spark, small_
     scored = given_weights.scored_with_given_weights(spark, small_dir)
     plan = scored._jdf.queryExecution().executedPlan().toString()
     assert plan.count("+- ArrowEvalPython") == 1 and "sums(bags(" in plan
+
+
+def test_known_terms_keep_their_order_and_repeats(spark):
+    from civicpulse.operators.features import known_terms
+
+    bags = [["b", "x", "a", "b"], None, [], ["x"], ["a"]]
+    df = spark.createDataFrame([(i, bag) for i, bag in enumerate(bags)], "i int, terms array<string>").coalesce(1)
+    got = df.select("i", known_terms("terms", ["a", "b"]).alias("terms")).orderBy("i").collect()
+    assert [r.terms for r in got] == [["b", "a", "b"], None, [], [], ["a"]]
