@@ -22,23 +22,34 @@ MIN_DF = 10
 MAX_TERMS = 262_144
 
 
+def term_counts(terms_col: str) -> Column:
+    """Each distinct term of a bag with how often it occurs there, as ``term`` and ``occ``."""
+
+    def count(bags: pa.Array) -> pa.Array:
+        terms = bags.flatten().dictionary_encode()
+        present = terms.is_valid()
+        rows = pc.list_parent_indices(bags).filter(present).to_numpy(zero_copy_only=False).astype(np.int64)
+        codes = terms.indices.filter(present).to_numpy(zero_copy_only=False)
+        width = max(len(terms.dictionary), 1)
+        ordered = np.sort(rows * width + codes)
+        first = np.flatnonzero(np.diff(ordered, prepend=-1))
+        row, code = np.divmod(ordered[first], width)
+        counts = pa.array(np.diff(np.append(first, len(ordered))), pa.int32())
+        found = pa.StructArray.from_arrays([terms.dictionary.take(pa.array(code)), counts], names=["term", "occ"])
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(bags) + 1)), pa.int32()), found)
+
+    return F.arrow_udf(count, "array<struct<term: string, occ: int>>")(terms_col)
+
+
 def term_frequencies(bags: DataFrame, terms_col: str = "terms") -> DataFrame:
     """(term, tf, df) over all rows of `bags`; NULL bags contribute nothing."""
-    t = F.col(terms_col)
-    occurrences = F.transform(
-        t, lambda x: F.struct(x.alias("term"), F.lit(1).alias("occ"), F.lit(0).alias("doc"))
-    )
-    documents = F.transform(
-        F.array_distinct(t),
-        lambda x: F.struct(x.alias("term"), F.lit(0).alias("occ"), F.lit(1).alias("doc")),
-    )
     # An outer generator: for an inner one Spark infers a non-empty-array filter and
     # pushes it below the projections, re-running the whole term-bag computation there.
     return (
-        bags.select(F.inline_outer(F.concat(occurrences, documents)))
+        bags.select(F.inline_outer(term_counts(terms_col)))
         .where(F.col("term").isNotNull())
         .groupBy("term")
-        .agg(F.sum("occ").cast("bigint").alias("tf"), F.sum("doc").cast("bigint").alias("df"))
+        .agg(F.sum("occ").cast("bigint").alias("tf"), F.count(F.lit(1)).alias("df"))
     )
 
 

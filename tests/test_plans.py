@@ -153,3 +153,11 @@ def test_known_terms_keep_their_order_and_repeats(spark):
     df = spark.createDataFrame([(i, bag) for i, bag in enumerate(bags)], "i int, terms array<string>").coalesce(1)
     got = df.select("i", known_terms("terms", ["a", "b"]).alias("terms")).orderBy("i").collect()
     assert [r.terms for r in got] == [["b", "a", "b"], None, [], [], ["a"]]
+
+
+def test_a_term_is_one_row_per_text_that_holds_it(spark):
+    from civicpulse.operators.features import term_counts, term_frequencies
+
+    df = spark.createDataFrame([(["b", "a", "b", None],), (None,), ([],), (["a"],)], "terms array<string>").coalesce(1)
+    assert sorted(map(tuple, df.select(F.inline(term_counts("terms"))).collect())) == [("a", 1), ("a", 1), ("b", 2)]
+    assert sorted(map(tuple, term_frequencies(df).collect())) == [("a", 2, 2), ("b", 2, 1)]
