@@ -5,7 +5,6 @@
 * :func:`fit_vocabulary` keeps terms with df >= min_df, at most `max_terms` of them by tf,
   numbered by tf descending then term.  The kept list is bounded by `max_terms`, so only
   it ever reaches the driver (to build the MLlib vectoriser).
-* :func:`known_terms` leaves a vocabulary's terms in a term bag, before vectorisers copy all of it.
 * :func:`active_indices` lists the vocabulary indices present in each row.
 """
 
@@ -80,24 +79,6 @@ def vectorizer(terms: list[str], input_col: str = "terms", output_col: str = "fe
     )
 
 
-def known_terms(terms_col: str, terms: list[str]) -> Column:
-    """The terms of a bag that `terms` lists, in their order, repeats kept; NULL gives NULL.
-
-    Most terms of a text are in no vocabulary, and this drops them where the bag is made.
-    """
-    dictionary = pa.array(terms, pa.string())
-
-    def known(bags: pa.Array) -> pa.Array:
-        values = bags.flatten()
-        kept = pc.is_in(values, value_set=dictionary)
-        before = np.append(0, np.cumsum(kept.to_numpy(zero_copy_only=False)))
-        sizes = pc.fill_null(pc.list_value_length(bags), 0).to_numpy(zero_copy_only=False)
-        offsets = pa.array(before[np.append(0, np.cumsum(sizes))], pa.int32())
-        return pa.ListArray.from_arrays(offsets, values.filter(kept), mask=bags.is_null() if bags.null_count else None)
-
-    return F.arrow_udf(known, "array<string>")(terms_col)
-
-
 def non_null_bag(df: DataFrame, terms_col: str = "terms") -> DataFrame:
     """Replace a NULL bag by an empty one (MLlib vectorisers reject NULL)."""
     return df.withColumn(

@@ -68,7 +68,8 @@ def corpus_bags(spark: SparkSession, folder: str) -> DataFrame:
 
 def corpus_term_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """tf and df of every term found in the filtered corpus."""
-    return term_frequencies(corpus_bags(spark, folder))
+    bodies = spread(filtered_corpus(spark, folder).select("comments_body"))
+    return term_frequencies(bodies.select(tx.batched_term_bag("comments_body").alias("terms")))
 
 
 def approx_distinct_terms_job(spark: SparkSession, folder: str) -> DataFrame:
