@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A join side up to this many bytes is shipped whole to every task: the join then needs no
@@ -51,6 +53,22 @@ def even_tasks(df: DataFrame, rows: int, most: int = TEXTS_PER_TASK) -> DataFram
     return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // most)))
 
 
+@contextmanager
+def shuffles_for(spark: SparkSession, rows: int, most: int = TEXTS_PER_TASK):
+    """Within this block, shuffles of what `rows` texts hold have a partition for each `most` texts, or more.
+
+    So a task's memory after a shuffle doesn't grow with the table either.  Queries are planned
+    when they run: write the result within the block.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(max(int(before), -(-rows // most))))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 # A key with more rows than this many average partitions hold is treated as hot.
 HOT_PARTITIONS = 3
 

@@ -14,8 +14,10 @@ from civicpulse.operators.features import (
     term_frequencies,
     vocabulary_terms,
 )
-from civicpulse.operators.sizing import even_tasks, spread
+from civicpulse.operators.sizing import TEXTS_PER_TASK, even_tasks, shuffles_for, spread
 from civicpulse.operators.sketches import DEFAULT_ERROR, approx_distinct_terms, frequent_terms
+from civicpulse.sources.snapshots import snapshot
+from civicpulse.storage import scratch_dir
 from civicpulse.tables import Tables
 
 
@@ -92,15 +94,17 @@ def vectorize_comments(spark: SparkSession, folder: str) -> DataFrame:
     return active_indices(corpus_bags(spark, folder), "terms", terms, ["comments_id"])
 
 
-def daily_distinctive_terms(spark: SparkSession, folder: str, n: int = 20, min_rows: int = 10) -> DataFrame:
+def daily_distinctive_terms(spark: SparkSession, folder: str, n: int = 20, min_rows: int = 10,
+                            texts_per_task: int = TEXTS_PER_TASK) -> DataFrame:
     """Per UTC day, the `n` terms whose share of the day's comments exceeds their overall share most.
 
-    Terms in fewer than `min_rows` of a day's comments don't count for that day.
+    Terms in fewer than `min_rows` of a day's comments don't count for that day.  A task counts the terms
+    of about `texts_per_task` comments.
     """
     corpus = filtered_corpus(spark, folder).select(utc_day("time_created").alias("day"), "comments_body")
     days = corpus.groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
     total = days.agg(F.sum("rows")).first()[0] or 0
-    bags = tx.with_term_bag(even_tasks(corpus, total), "comments_body")
+    bags = tx.with_term_bag(even_tasks(corpus, total, texts_per_task), "comments_body")
     per_day = (
         bags.select("day", F.explode_outer(F.array_distinct("terms")).alias("term"))
         .where("term is not null").groupBy("term", "day").agg(F.count(F.lit(1)).alias("day_rows"))
@@ -109,6 +113,8 @@ def daily_distinctive_terms(spark: SparkSession, folder: str, n: int = 20, min_r
     listed = F.when(F.col("day_rows") >= min_rows, F.struct("day", "day_rows"))
     terms = per_day.groupBy("term").agg(F.sum("day_rows").alias("total_rows"), F.collect_list(listed).alias("days"))
     frequent = terms.select("term", "total_rows", F.inline_outer("days")).where("day is not null")
+    with shuffles_for(spark, total, texts_per_task):
+        frequent = snapshot(frequent, scratch_dir(spark, "daily_terms"))
     order = [(F.col("day_rows") / F.col("total_rows")).desc(), F.col("day_rows").desc(), F.col("term").asc()]
     top = frequent.withColumn("place", F.row_number().over(Window.partitionBy("day").orderBy(*order)))
     lift = (F.col("day_rows") / F.col("rows")) / (F.col("total_rows") / F.lit(total))

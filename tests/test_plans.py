@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from civicpulse import schemas
 from civicpulse.operators import reports as R
 from civicpulse.plans import corpus, given_weights, quality, scored, training
+from civicpulse.sources.snapshots import snapshot
 from civicpulse.tables import TABLES, Tables
 from tests.conftest import data_dir
 
@@ -154,3 +155,20 @@ def test_batched_term_bags_equal_the_native_ones(spark, odd_dir):
     texts = spark.read.parquet(f"{odd_dir}/comments.parquet").select("body")
     bags = texts.select(batched_term_bag("body").alias("a"), term_bag("body").alias("b"))
     assert bags.where("not (a <=> b)").isEmpty() and not bags.where("size(a) > 9").isEmpty()
+
+
+def test_daily_terms_of_more_comments_are_counted_in_more_partitions(spark, small_dir, monkeypatch):
+    setting, seen = "spark.sql.shuffle.partitions", []
+    before = spark.conf.get(setting)
+
+    def write(df, path):
+        seen.append(int(spark.conf.get(setting)))
+        return snapshot(df, path)
+
+    monkeypatch.setattr(corpus, "snapshot", write)
+    few = corpus.daily_distinctive_terms(spark, small_dir, min_rows=2, texts_per_task=20)
+    many = corpus.daily_distinctive_terms(spark, small_dir, min_rows=2)
+    assert few.count() and sorted(few.collect()) == sorted(many.collect())
+    rows = corpus.filtered_corpus(spark, small_dir).count()
+    assert seen == [max(int(before), -(-rows // 20)), int(before)] and seen[0] > seen[1]
+    assert spark.conf.get(setting) == before
