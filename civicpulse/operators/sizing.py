@@ -29,16 +29,13 @@ def broadcast_if_bounded(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-row work at least one partition per core.
+    """Deal the rows of `df` evenly to as many tasks as it has partitions, and to every core.
 
-    A large input already has many splits and is returned as it is; an input that
-    arrives in fewer partitions than the session's default parallelism (a single Parquet
-    row group, say) is shuffled round-robin first so the work is not serialised.
+    For CPU-heavy work on each row.  Partitions of a file may hold very different numbers of rows: a
+    Parquet row group is read by one task, and the other pieces into which it is cut are empty.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    return df.repartition(max(cores, df.rdd.getNumPartitions()))
 
 
 # So many texts a task can count by their terms in a few hundred megabytes.

@@ -3,10 +3,12 @@ from contextlib import redirect_stdout
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from civicpulse.functions import text as tx
 from civicpulse.operators.model import assign_split
 from civicpulse.operators.prepare import filtered_corpus
+from civicpulse.operators.sizing import spread
 from civicpulse.plans import given_weights, scored
 from tests.textspec import SEPS, ngrams, tokens
 from tests.textspec import term_bag as spec_term_bag
@@ -78,3 +80,11 @@ def test_hot_paths_run_without_python_workers(spark, small_dir):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "Not(StringContains(body,/s))" in plan and "Not(StringStartsWith(body,&gt))" in plan
+
+
+def test_heavy_work_is_spread_evenly_whatever_the_partitions_hold(spark):
+    cores = spark.sparkContext.defaultParallelism
+    # As many partitions as cores, but all rows are in the first one.
+    rows = spark.range(0, 100 * cores * cores, 1, cores).where(F.col("id") < 100 * cores)
+    sizes = [r["count"] for r in spread(rows).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 100 * cores and len(sizes) == cores and max(sizes) <= 110
